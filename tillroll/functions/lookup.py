@@ -1,0 +1,43 @@
+"""Lookups against small, size-checked dimension tables.
+
+Recipe and topping catalogs hold a handful of rows. Turning such a catalog into a literal map
+lets every fact row resolve ids with ``element_at`` inside its own projection: no join, no
+shuffle of the fact table. The catalog's size is checked first; when it exceeds the bound the
+helper returns ``None`` and the caller falls back to a join plan.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ENTRIES = 5000
+
+
+def bounded_lookup(
+    dim: DataFrame,
+    key: str,
+    value: Column | str,
+    max_entries: int = DEFAULT_MAX_ENTRIES,
+) -> Column | None:
+    """A literal ``map<key, value>`` of ``dim``, or ``None`` if it has more than ``max_entries`` keys.
+
+    NULL keys are skipped; on a repeated key the first row read wins.
+    """
+    val = F.col(value) if isinstance(value, str) else value
+    rows = dim.where(F.col(key).isNotNull()).select(F.col(key).alias("k"), val.alias("v"))
+    sample = rows.limit(max_entries + 1).collect()
+    if len(sample) > max_entries:
+        return None
+    entries: dict = {}
+    for row in sample:
+        entries.setdefault(row["k"], row["v"])
+    if not entries:
+        key_type = dim.schema[key].dataType.simpleString()
+        value_type = rows.schema["v"].dataType.simpleString()
+        return F.create_map().cast(f"map<{key_type},{value_type}>")
+    parts: list[Column] = []
+    for k, v in entries.items():
+        parts.append(F.lit(k))
+        parts.append(F.lit(v))
+    return F.create_map(*parts)
