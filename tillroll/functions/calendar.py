@@ -53,4 +53,4 @@ def day_mod_7_label(c: Column | str) -> Column:
 
 def short_day_first_date(c: Column | str) -> Column:
     """A ``d/m/yy`` text (``'6/4/20'``) as a date in 2000-2099; NULL if unreadable."""
-    return F.try_to_date(F.trim(_col(c)), F.lit("d/M/yy"))
+    return F.try_to_date(F.trim(_col(c)), "d/M/yy")
