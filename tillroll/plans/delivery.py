@@ -476,19 +476,45 @@ def _lines_with_names(t: DeliveryTables, lines: DataFrame) -> DataFrame:
     )
 
 
-def item_label(t: DeliveryTables) -> DataFrame:
-    """Per line with a recipe: 'Meat Lovers - Exclude a, b - Extra c' in list order."""
-    lines = _lines_with_names(t, clean_lines(t.lines))
+def _per_choice(t: DeliveryTables, lines: DataFrame, text: Column, out: str) -> DataFrame:
+    """``lines`` with ``out``, a text computed once per distinct (pizza, exclusions, extras).
+
+    The array work behind the text runs on the distinct choices, a small frame, and reaches the
+    lines by an equi-join on the choice (NULL matching NULL); Spark broadcasts the choices when
+    their measured size allows and otherwise shuffles, splitting hot choices adaptively.
+    """
+    choices = lines.select("pizza_id", "exclusions", "extras").distinct()
+    named = _lines_with_names(t, choices)
+    texts = named.select(
+        F.col("pizza_id").alias("_pizza"),
+        F.col("exclusions").alias("_excl"),
+        F.col("extras").alias("_extra"),
+        text.alias(out),
+    )
+    same = (
+        (F.col("pizza_id") == F.col("_pizza"))
+        & F.col("exclusions").eqNullSafe(F.col("_excl"))
+        & F.col("extras").eqNullSafe(F.col("_extra"))
+    )
+    return lines.join(texts, same, "inner").drop("_pizza", "_excl", "_extra")
+
+
+def _label_text() -> Column:
     excl = names_of(id_list("exclusions"))
     extra = names_of(id_list("extras"))
     base = F.when(F.col("pizza_name") == PREMIUM_PIZZA, F.lit(PREMIUM_LABEL)).otherwise(F.lit(OTHER_LABEL))
-    label = F.concat_ws(
+    return F.concat_ws(
         "",
         base,
         F.when(F.size(excl) > 0, F.concat(F.lit(" - Exclude "), F.array_join(excl, ", "))),
         F.when(F.size(extra) > 0, F.concat(F.lit(" - Extra "), F.array_join(extra, ", "))),
     )
-    return lines.select("order_id", label.alias("detailed_order"))
+
+
+def item_label(t: DeliveryTables) -> DataFrame:
+    """Per line with a recipe: 'Meat Lovers - Exclude a, b - Extra c' in list order."""
+    labelled = _per_choice(t, clean_lines(t.lines), _label_text(), "detailed_order")
+    return labelled.select("order_id", "detailed_order")
 
 
 def item_label_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -500,9 +526,7 @@ def _topping_counts() -> Column:
     return multiset_counts(recipe, id_list("exclusions"), known(id_list("extras")))
 
 
-def ingredient_list(t: DeliveryTables) -> DataFrame:
-    """Per line with a recipe: 'Name: 2*Bacon, BBQ Sauce, Beef', sorted by lower-cased name."""
-    lines = _lines_with_names(t, clean_lines(t.lines))
+def _ingredient_text() -> Column:
     names = F.col(NAME_MAP)
     entries = F.transform(
         _topping_counts(),
@@ -518,8 +542,13 @@ def ingredient_list(t: DeliveryTables) -> DataFrame:
             e["name"]
         ),
     )
-    text = F.concat(F.col("pizza_name"), F.lit(": "), F.array_join(shown, ", "))
-    return lines.select("order_id", text.alias("full_ingredients_list"))
+    return F.concat(F.col("pizza_name"), F.lit(": "), F.array_join(shown, ", "))
+
+
+def ingredient_list(t: DeliveryTables) -> DataFrame:
+    """Per line with a recipe: 'Name: 2*Bacon, BBQ Sauce, Beef', sorted by lower-cased name."""
+    listed = _per_choice(t, clean_lines(t.lines), _ingredient_text(), "full_ingredients_list")
+    return listed.select("order_id", "full_ingredients_list")
 
 
 def ingredient_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
