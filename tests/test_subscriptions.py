@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -151,7 +152,15 @@ def test_approx_customer_count_within_five_percent(spark):
     assert abs(approx.total_customers_estimate - exact.total_customers) <= 0.05 * exact.total_customers
 
 
-def test_distinct_events_share_the_customer_partitioning(spark):
+def test_repeated_loads_are_removed_before_the_customer_shuffle(spark):
     path = data_dir("sf0.01")
     plan = S.with_next_plan(S.load(spark, path))._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 1
+    lines = plan.splitlines()
+    # The distinct is aggregated map-side (a partial HashAggregate under its exchange), and the
+    # window's exchange by customer moves only the deduplicated events.
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2
+    by_customer = lines[exchanges[0]]
+    assert re.search(r"hashpartitioning\(customer_id#\d+L, \d+\)", by_customer)
+    below = "\n".join(lines[exchanges[1] + 1 :])
+    assert "HashAggregate" in below

@@ -5,11 +5,11 @@ file in date order, not customer order).
 
 Plan shape: questions about a customer's sequence of plans (what follows the trial, how long
 until the annual plan, downgrades) need the customer's events together. ``distinct_events``
-hash-partitions the events by customer once and removes the repeated loads inside those
-partitions; the successor and first-event windows that follow are partitioned by the same key,
-so Spark reuses that partitioning instead of shuffling again. A customer's history is a handful
-of rows, so per-customer windows stay small. Counts, snapshots and shares are plain aggregates
-combined map-side.
+first removes repeated loads with a grouped distinct over (customer, plan, date), which Spark
+combines map-side and shuffles by all three columns, so even a customer holding a large share
+of the raw rows is spread over many tasks. After that, a customer has at most one event per plan
+and day, and the successor and first-event windows partitioned by customer run over those few
+rows. Counts, snapshots and shares are plain aggregates combined map-side.
 """
 
 from __future__ import annotations
@@ -60,8 +60,8 @@ def known_plan() -> Column:
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """Events with repeated loads removed, hash-partitioned by customer for the windows after."""
-    return events.repartition(KEY).dropDuplicates([KEY, "plan_id", "start_date"])
+    """Events with repeated loads removed (combined map-side before the shuffle)."""
+    return events.select(KEY, "plan_id", "start_date").distinct()
 
 
 def with_next_plan(events: DataFrame) -> DataFrame:
