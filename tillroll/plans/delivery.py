@@ -18,9 +18,10 @@ Plan shape:
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import (
@@ -51,6 +52,8 @@ EXTRA_PRICE = 1
 CHEESE = "Cheese"
 CHEESE_EXTRA_PRICE = 2
 PAY_PER_KM = "0.30"
+# Joins a repeat count to a topping name in ingredient lists: 2*Bacon.
+REPEAT_MARKER = "*"
 # Display names used by the order label: the premium pizza's label and the label of any other.
 PREMIUM_LABEL = "Meat Lovers"
 OTHER_LABEL = "Vegetarian"
@@ -256,7 +259,13 @@ def customer_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_mix(load(spark, data_dir))
 
 
-def largest_order(lines: DataFrame) -> DataFrame:
+def largest_order(lines: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+    """The order with the most pizzas, ties to the smaller id.
+
+    All orders count, cancelled ones included; pass ``runs`` to count delivered orders only.
+    """
+    if runs is not None:
+        lines = lines.join(delivered_orders(runs), "order_id", "left_semi")
     counts = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("maximum_num_of_pizzas"))
     return top_k(counts, [F.desc("maximum_num_of_pizzas"), F.asc("order_id")], 1)
 
@@ -310,9 +319,17 @@ def weekday_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekday_volume(load(spark, data_dir).lines)
 
 
-def weekly_signups(couriers: DataFrame) -> DataFrame:
-    """Registrations per week number taken from the day of month alone (months merge)."""
-    return couriers.groupBy(day_of_month_week("registration_date").alias("week_number")).agg(
+def weekly_signups(couriers: DataFrame, anchor: dt.date | None = None) -> DataFrame:
+    """Registrations per week number taken from the day of month alone (months merge).
+
+    With ``anchor``, weeks are instead 7-day blocks counted from that date (week 1 holds the
+    anchor and the six days after it).
+    """
+    if anchor is None:
+        week = day_of_month_week("registration_date")
+    else:
+        week = (F.floor(F.datediff("registration_date", F.lit(anchor)) / 7) + 1).cast("int")
+    return couriers.groupBy(week.alias("week_number")).agg(
         F.count(F.lit(1)).alias("runners_registered")
     )
 
@@ -347,9 +364,13 @@ def prep_by_size_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return prep_by_size(load(spark, data_dir))
 
 
-def customer_distance(t: DeliveryTables) -> DataFrame:
-    """Mean km per customer over lines (an order of n pizzas counts n times), 2 decimals."""
-    per_order = t.lines.groupBy("order_id", "customer_id").agg(F.count(F.lit(1)).alias("n"))
+def customer_distance(t: DeliveryTables, per_order: bool = False) -> DataFrame:
+    """Mean km per customer over lines (an order of n pizzas counts n times), 2 decimals.
+
+    ``per_order=True`` weighs every delivered order once, whatever its size.
+    """
+    weight = F.lit(1) if per_order else F.count(F.lit(1))
+    per_order = t.lines.groupBy("order_id", "customer_id").agg(weight.alias("n"))
     runs = typed_runs(t.runs).where(F.col("distance_dec").isNotNull())
     micro_km = (F.col("distance_dec") * F.lit(1_000_000)).cast("decimal(38,0)")
     joined = per_order.join(runs.select("order_id", micro_km.alias("micro_km")), "order_id")
@@ -526,7 +547,7 @@ def _topping_counts() -> Column:
     return multiset_counts(recipe, id_list("exclusions"), known(id_list("extras")))
 
 
-def _ingredient_text() -> Column:
+def _ingredient_text(marker: str = REPEAT_MARKER) -> Column:
     names = F.col(NAME_MAP)
     entries = F.transform(
         _topping_counts(),
@@ -538,16 +559,19 @@ def _ingredient_text() -> Column:
     )
     shown = F.transform(
         F.array_sort(entries),
-        lambda e: F.when(e["n"] >= 2, F.concat(e["n"].cast("string"), F.lit("*"), e["name"])).otherwise(
+        lambda e: F.when(e["n"] >= 2, F.concat(e["n"].cast("string"), F.lit(marker), e["name"])).otherwise(
             e["name"]
         ),
     )
     return F.concat(F.col("pizza_name"), F.lit(": "), F.array_join(shown, ", "))
 
 
-def ingredient_list(t: DeliveryTables) -> DataFrame:
-    """Per line with a recipe: 'Name: 2*Bacon, BBQ Sauce, Beef', sorted by lower-cased name."""
-    listed = _per_choice(t, clean_lines(t.lines), _ingredient_text(), "full_ingredients_list")
+def ingredient_list(t: DeliveryTables, marker: str = REPEAT_MARKER) -> DataFrame:
+    """Per line with a recipe: 'Name: 2*Bacon, BBQ Sauce, Beef', sorted by lower-cased name.
+
+    ``marker`` joins a repeat count to its topping (``'x'`` gives ``2xBacon``).
+    """
+    listed = _per_choice(t, clean_lines(t.lines), _ingredient_text(marker), "full_ingredients_list")
     return listed.select("order_id", "full_ingredients_list")
 
 
@@ -626,15 +650,23 @@ def revenue_premium_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_premium(load(spark, data_dir))
 
 
-def net_revenue(t: DeliveryTables) -> DataFrame:
-    """Delivered revenue less the courier's pay per km, paid once per pizza, exactly, as '$ N.NN'."""
-    per_order = counted(t.lines, ["order_id", "pizza_id"], "lines")
+def net_revenue(t: DeliveryTables, per_order: bool = False) -> DataFrame:
+    """Delivered revenue less the courier's pay per km, paid once per pizza, exactly, as '$ N.NN'.
+
+    ``per_order=True`` pays each delivered order's distance once instead of once per pizza.
+    """
+    per_order_lines = counted(t.lines, ["order_id", "pizza_id"], "lines")
     runs = typed_runs(t.runs).where(F.col("distance_dec").isNotNull()).select("order_id", "distance_dec")
-    rows = _with_recipes(per_order.join(runs, "order_id"), t.recipes)
-    line_value = _base_price().cast("decimal(20,6)") - F.lit(PAY_PER_KM).cast("decimal(4,2)") * F.col(
-        "distance_dec"
-    )
-    total = F.coalesce(F.sum(line_value * F.col("lines")), F.lit(0).cast("decimal(38,6)"))
+    rows = _with_recipes(per_order_lines.join(runs, "order_id"), t.recipes)
+    pay = F.lit(PAY_PER_KM).cast("decimal(4,2)") * F.col("distance_dec")
+    if per_order:
+        # The pizzas of an order share one distance; pay it on the order's first pizza row only.
+        first = F.row_number().over(Window.partitionBy("order_id").orderBy("pizza_id")) == 1
+        rows = rows.withColumn("_pay", F.when(first, pay).otherwise(F.lit(0)))
+        line_value = _base_price().cast("decimal(20,6)") * F.col("lines") - F.col("_pay")
+    else:
+        line_value = (_base_price().cast("decimal(20,6)") - pay) * F.col("lines")
+    total = F.coalesce(F.sum(line_value), F.lit(0).cast("decimal(38,6)"))
     return rows.agg(_dollars(F.round(total, 2).cast("decimal(38,2)")).alias("restaurant_earnings"))
 
 

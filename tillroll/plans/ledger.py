@@ -367,9 +367,19 @@ FROM c
 """
 
 
-def monthly_type_counts(txns: DataFrame) -> DataFrame:
-    """Postings with an amount per month name (years merged), customer and stored type."""
-    return txns.groupBy(month_name("txn_date").alias("month_name"), KEY, "txn_type").agg(
+def _month_keys(by_year: bool) -> list[Column]:
+    keys = [month_name("txn_date").alias("month_name")]
+    if by_year:
+        keys.insert(0, F.year("txn_date").cast("int").alias("year"))
+    return keys
+
+
+def monthly_type_counts(txns: DataFrame, by_year: bool = False) -> DataFrame:
+    """Postings with an amount per month name (years merged), customer and stored type.
+
+    ``by_year=True`` keeps years apart with a leading ``year`` column.
+    """
+    return txns.groupBy(*_month_keys(by_year), KEY, "txn_type").agg(
         F.count("txn_amount").cast("long").alias("num_of_txn")
     )
 
@@ -385,11 +395,11 @@ FROM account_txns GROUP BY 1, 2, 3
 """
 
 
-def active_customers(txns: DataFrame) -> DataFrame:
+def active_customers(txns: DataFrame, by_year: bool = False) -> DataFrame:
     """Per month name: customers with 2+ deposits and a purchase or withdrawal.
 
     One grouping to (month, customer) with conditional counts, one to month; a month appears
-    when any customer in it has two or more deposits.
+    when any customer in it has two or more deposits. ``by_year=True`` keeps years apart.
     """
     amount = F.col("txn_amount")
     kind = F.col("txn_type")
@@ -397,12 +407,14 @@ def active_customers(txns: DataFrame) -> DataFrame:
     def n(t: str) -> Column:
         return F.count(F.when(kind == t, amount))
 
-    per_customer = txns.groupBy(month_name("txn_date").alias("month_name"), KEY).agg(
+    keys = _month_keys(by_year)
+    names = ["year", "month_name"] if by_year else ["month_name"]
+    per_customer = txns.groupBy(*keys, KEY).agg(
         n("deposit").alias("d"), n("purchase").alias("p"), n("withdrawal").alias("w")
     )
     wanted = (F.col("d") >= 2) & ((F.col("p") >= 1) | (F.col("w") >= 1))
     return (
-        per_customer.groupBy("month_name")
+        per_customer.groupBy(*names)
         .agg(
             F.max("d").alias("_most_deposits"),
             F.count_if(wanted).cast("long").alias("customers_with_desired_txns"),
@@ -452,13 +464,28 @@ FROM account_txns GROUP BY 1, 2
 """
 
 
-def month_end_balance(txns: DataFrame) -> DataFrame:
+def month_end_balance(txns: DataFrame, fill_gaps: bool = False, until: dt.date | None = None) -> DataFrame:
     """Cumulative balance per customer at the end of each month with activity.
 
     The running window runs over per-(customer, month) totals, at most one row per month per
-    customer, so even the busiest account is a short partition.
+    customer, so even the busiest account is a short partition. ``fill_gaps=True`` adds the
+    months without postings between a customer's first and last active month (or through the
+    month of ``until``), carrying the balance forward.
     """
     monthly = monthly_net_flow(txns)
+    if fill_gaps:
+        span = monthly.groupBy(KEY).agg(
+            F.min("end_of_month").alias("_first"),
+            (F.max("end_of_month") if until is None else month_end(F.lit(until))).alias("_last"),
+        )
+        months = span.select(
+            KEY,
+            F.explode(F.sequence(F.trunc("_first", "month"), F.trunc("_last", "month"), F.expr("INTERVAL 1 MONTH")))
+            .alias("_start"),
+        ).select(KEY, month_end("_start").alias("end_of_month"))
+        monthly = months.join(monthly, [KEY, "end_of_month"], "left").select(
+            KEY, "end_of_month", F.coalesce("monthly_activities", F.lit(0)).alias("monthly_activities")
+        )
     upto = Window.partitionBy(KEY).orderBy("end_of_month").rowsBetween(Window.unboundedPreceding, 0)
     return monthly.select(
         KEY, "end_of_month", F.sum("monthly_activities").over(upto).cast("long").alias("balance")
@@ -710,12 +737,12 @@ FROM r WHERE mn BETWEEN 1 AND 4
 """
 
 
-def alloc_interest(txns: DataFrame) -> DataFrame:
+def alloc_interest(txns: DataFrame, by_year: bool = False) -> DataFrame:
     """Month's bank-wide net flow plus simple interest on the positive month-to-date flow.
 
     Each day with postings earns ``round(max(mtd, 0) * 6 / 36500)``, computed on whole numbers
     and rounded half up. Postings reduce to daily totals first; the month-to-date window runs
-    over at most 31 rows per month.
+    over at most 31 rows per month. Months merge across years unless ``by_year=True``.
     """
     daily = txns.groupBy("txn_date").agg(_sum0(flow()).alias("flow"))
     month = F.trunc("txn_date", "month")
@@ -723,12 +750,18 @@ def alloc_interest(txns: DataFrame) -> DataFrame:
     earning = F.greatest(F.col("mtd"), F.lit(0))
     interest = ratio_half_up(earning * F.lit(INTEREST_PERCENT), F.lit(100 * DAYS_PER_YEAR), scale=0)
     days = daily.withColumn("mtd", mtd).withColumn("interest", interest.cast("long"))
+    keys = [F.month("txn_date").cast("int").alias("month")]
+    leading = []
+    if by_year:
+        keys.insert(0, F.year("txn_date").cast("int").alias("year"))
+        leading = ["year"]
     return (
-        days.groupBy(F.month("txn_date").cast("int").alias("month"))
+        days.groupBy(*keys)
         .agg(
             (F.sum("flow") + F.sum("interest")).cast("long").alias("monthly_data_allocation_including_interest")
         )
         .select(
+            *leading,
             "month",
             month_name(F.make_date(F.lit(2000), F.col("month"), F.lit(1))).alias("month_name"),
             "monthly_data_allocation_including_interest",

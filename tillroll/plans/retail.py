@@ -17,7 +17,14 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions import day_mod_7_label, month_name, ratio_half_up, short_day_first_date, trunc_div
+from tillroll.functions import (
+    day_mod_7_label,
+    month_name,
+    null_if_missing,
+    ratio_half_up,
+    short_day_first_date,
+    trunc_div,
+)
 from tillroll.operators import before_after, missing_periods, share_of_total, top_k
 from tillroll.sources import read_table, replace_table, replace_with_quarantine
 
@@ -74,22 +81,29 @@ def demographic(segment: Column) -> Column:
     return _code_lookup(DEMOGRAPHICS, F.substring(segment, 1, 1))
 
 
-def typed_sales(raw: DataFrame) -> DataFrame:
+def typed_sales(raw: DataFrame, week: str = "iso", clean_segment: bool = False) -> DataFrame:
     """Raw rows with the date read and calendar fields, bands and sales per transaction added.
 
-    Rows whose date cannot be read keep a NULL ``week_date``; ``clean_sales_job`` sets them aside.
+    ``week`` is ``'iso'`` (ISO week number) or ``'ordinal'`` (7-day blocks from 1 January).
+    ``clean_segment=True`` turns the missing-segment markers ('null', '') into NULL; by default
+    the segment text is kept as stored. Rows whose date cannot be read keep a NULL
+    ``week_date``; ``clean_sales_job`` sets them aside.
     """
+    if week not in ("iso", "ordinal"):
+        raise ValueError(f"week must be 'iso' or 'ordinal', not {week!r}")
     day = short_day_first_date("week_date")
+    week_number = F.weekofyear(day) if week == "iso" else F.floor((F.dayofyear(day) - 1) / 7) + 1
+    segment = null_if_missing("segment") if clean_segment else F.col("segment")
     return raw.select(
         day.alias("week_date"),
-        F.weekofyear(day).cast("int").alias("week_number"),
+        week_number.cast("int").alias("week_number"),
         F.month(day).cast("int").alias("month_number"),
         F.year(day).cast("int").alias("calendar_year"),
         "region",
         "platform",
-        "segment",
-        age_band(F.col("segment")).alias("age_band"),
-        demographic(F.col("segment")).alias("demographic"),
+        segment.alias("segment"),
+        age_band(segment).alias("age_band"),
+        demographic(segment).alias("demographic"),
         "customer_type",
         "transactions",
         "sales",
@@ -224,9 +238,10 @@ SELECT calendar_year, CAST(SUM(transactions) AS BIGINT) AS total_transactions FR
 """
 
 
-def region_month_sales(sales: DataFrame) -> DataFrame:
-    """Sales per region and month number, years merged."""
-    return sales.groupBy("region", "month_number").agg(_total("sales", "total_sales"))
+def region_month_sales(sales: DataFrame, by_year: bool = False) -> DataFrame:
+    """Sales per region and month number, years merged unless ``by_year=True``."""
+    keys = ["region", "calendar_year", "month_number"] if by_year else ["region", "month_number"]
+    return sales.groupBy(*keys).agg(_total("sales", "total_sales"))
 
 
 def region_month_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,10 +268,15 @@ FROM weekly_sales_raw GROUP BY platform
 """
 
 
-def platform_share(sales: DataFrame) -> DataFrame:
-    """Each platform's percent of a month's sales (month name, years merged), 2 decimals."""
-    totals = sales.groupBy(month_name("week_date").alias("month_name"), "platform").agg(F.sum("sales").alias("_s"))
-    shared = share_of_total(totals, "_s", within=["month_name"], out="percentage_of_sales")
+def platform_share(sales: DataFrame, by_year: bool = False) -> DataFrame:
+    """Each platform's percent of a month's sales (month name, years merged unless
+    ``by_year=True``), 2 decimals."""
+    month = [F.col("calendar_year"), month_name("week_date").alias("month_name")] if by_year else [
+        month_name("week_date").alias("month_name")
+    ]
+    within = ["calendar_year", "month_name"] if by_year else ["month_name"]
+    totals = sales.groupBy(*month, "platform").agg(F.sum("sales").alias("_s"))
+    shared = share_of_total(totals, "_s", within=within, out="percentage_of_sales")
     return shared.drop("_s")
 
 
@@ -312,10 +332,12 @@ GROUP BY 1, 2 ORDER BY total_sales DESC, age_band, demographic LIMIT 1
 """
 
 
-def transaction_size(sales: DataFrame) -> DataFrame:
-    """Sum of sales over sum of transactions per year and platform, truncated."""
+def transaction_size(sales: DataFrame, exact: bool = False) -> DataFrame:
+    """Sum of sales over sum of transactions per year and platform, truncated to a whole number;
+    ``exact=True`` gives the ratio rounded half up to 2 decimals instead."""
     totals = sales.groupBy("calendar_year", "platform").agg(F.sum("sales").alias("_s"), F.sum("transactions").alias("_t"))
-    return totals.select("calendar_year", "platform", trunc_div("_s", "_t").alias("avg_transaction_size"))
+    size = ratio_half_up("_s", "_t", scale=2) if exact else trunc_div("_s", "_t")
+    return totals.select("calendar_year", "platform", size.alias("avg_transaction_size"))
 
 
 def transaction_size_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -149,13 +149,22 @@ def customer_count_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_count_approx(load(spark, data_dir))
 
 
-def monthly_trials(events: DataFrame) -> DataFrame:
-    """Trial starts per month of the year, years merged, repeats counted."""
+def monthly_trials(events: DataFrame, by_year: bool = False) -> DataFrame:
+    """Trial starts per month of the year, years merged, repeats counted.
+
+    ``by_year=True`` keeps years apart with a leading ``year`` column.
+    """
+    keys = [F.month("start_date").cast("int").alias("month")]
+    leading = []
+    if by_year:
+        keys.insert(0, F.year("start_date").cast("int").alias("year"))
+        leading = ["year"]
     return (
         events.where(F.col("plan_id") == TRIAL)
-        .groupBy(F.month("start_date").cast("int").alias("month"))
+        .groupBy(*keys)
         .agg(F.count(F.lit(1)).cast("long").alias("num_of_trials"))
         .select(
+            *leading,
             "month",
             month_name(F.make_date(F.lit(2000), F.col("month"), F.lit(1))).alias("month_name"),
             "num_of_trials",
