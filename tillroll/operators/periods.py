@@ -55,6 +55,7 @@ def before_after(
     spans: Sequence[int],
     years: Sequence[int] | None = None,
     by: Sequence[str] = (),
+    periods_in_year: int = 53,
 ) -> DataFrame:
     """Totals of ``value`` in the ``k`` periods before and from ``event_period``, per year and span.
 
@@ -62,9 +63,19 @@ def before_after(
     ``event_period .. event_period + k - 1`` of the same year. One scan: the rows are reduced to
     per-period totals (map-side combined), each total is fanned out to the spans it falls in,
     and a second small aggregate gives ``year, span, *by, before, after``.
+
+    Spans must stay inside periods ``1..periods_in_year``: a span that would reach into the
+    previous or next year is rejected rather than silently cut short.
     """
+    if not spans or min(spans) < 1:
+        raise ValueError(f"spans must be positive, got {list(spans)}")
     widest = max(spans)
     lo, hi = event_period - widest, event_period + widest - 1
+    if lo < 1 or hi > periods_in_year:
+        raise ValueError(
+            f"a {widest}-period span around period {event_period} covers {lo}..{hi}, "
+            f"outside 1..{periods_in_year}"
+        )
     rows = df.where(F.col(period).between(lo, hi))
     if years is not None:
         rows = rows.where(F.col(year).isin(*years))
