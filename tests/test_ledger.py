@@ -26,6 +26,7 @@ ORACLES = [
     (B.monthly_type_counts_job, B.MONTHLY_TYPE_COUNTS_SQL),
     (B.active_customers_job, B.ACTIVE_CUSTOMERS_SQL),
     (B.month_end_balance_job, B.MONTH_END_BALANCE_SQL),
+    (B.month_end_balance_filled_job, B.MONTH_END_BALANCE_FILLED_SQL),
     (B.closing_balance_job, B.CLOSING_BALANCE_SQL),
     (B.opening_balance_job, B.OPENING_BALANCE_SQL),
     (B.growth_share_job, B.GROWTH_SHARE_SQL),

@@ -28,6 +28,7 @@ ORACLES = [
     (S.days_to_annual_range_job, S.DAYS_TO_ANNUAL_RANGE_SQL),
     (S.upgrade_buckets_job, S.UPGRADE_BUCKETS_SQL),
     (S.downgrades_job, S.DOWNGRADES_SQL),
+    (S.plan_transitions_job, S.PLAN_TRANSITIONS_SQL),
 ]
 
 

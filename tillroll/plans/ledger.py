@@ -507,6 +507,31 @@ FROM m
 """
 
 
+def month_end_balance_filled_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-end balances with the quiet months between a customer's first and last active
+    month filled in, carrying the balance forward."""
+    return month_end_balance(load(spark, data_dir).txns, fill_gaps=True)
+
+
+MONTH_END_BALANCE_FILLED_SQL = f"""
+WITH m AS (
+  SELECT customer_id, last_day(txn_date) AS end_of_month, COALESCE(SUM({_SQL_FLOW}), 0) AS f
+  FROM account_txns GROUP BY 1, 2
+), span AS (
+  SELECT customer_id, MIN(end_of_month) AS lo, MAX(end_of_month) AS hi FROM m GROUP BY customer_id
+), months AS (
+  SELECT customer_id, CAST(last_day(CAST(s AS DATE)) AS DATE) AS end_of_month
+  FROM span, LATERAL unnest(generate_series(date_trunc('month', lo), date_trunc('month', hi), INTERVAL 1 MONTH)) AS t(s)
+), filled AS (
+  SELECT months.customer_id, months.end_of_month, COALESCE(m.f, 0) AS f
+  FROM months LEFT JOIN m USING (customer_id, end_of_month)
+)
+SELECT customer_id, end_of_month,
+       CAST(SUM(f) OVER (PARTITION BY customer_id ORDER BY end_of_month) AS BIGINT) AS balance
+FROM filled
+"""
+
+
 def closing_balance(txns: DataFrame) -> DataFrame:
     """Per customer: the month end of the latest posting and the sum of all flow."""
     return txns.groupBy(KEY).agg(

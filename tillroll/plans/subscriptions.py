@@ -365,6 +365,44 @@ FROM n
 """
 
 
+def plan_transitions(events: DataFrame) -> DataFrame:
+    """How often each plan is followed directly by each other plan, over all customers.
+
+    Repeated loads count once; a customer's events are ordered by (date, plan). The matrix
+    behind the trial, downgrade and upgrade reports: one row per observed (from, to) pair.
+    """
+    nexts = with_next_plan(events).where(F.col("next_plan").isNotNull())
+    return nexts.groupBy(
+        F.col("plan_id").cast("int").alias("from_plan"), F.col("next_plan").cast("int").alias("to_plan")
+    ).agg(
+        F.count(F.lit(1)).cast("long").alias("transitions"),
+        F.count_distinct(KEY).cast("long").alias("customers"),
+    ).select(
+        "from_plan",
+        plan_name("from_plan").alias("from_plan_name"),
+        "to_plan",
+        plan_name("to_plan").alias("to_plan_name"),
+        "transitions",
+        "customers",
+    )
+
+
+def plan_transitions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan_transitions(load(spark, data_dir))
+
+
+PLAN_TRANSITIONS_SQL = _SQL_NEXT.format(where="") + f"""
+SELECT CAST(n.plan_id AS INTEGER) AS from_plan, a.plan_name AS from_plan_name,
+       CAST(n.next_plan AS INTEGER) AS to_plan, b.plan_name AS to_plan_name,
+       CAST(COUNT(*) AS BIGINT) AS transitions, CAST(COUNT(DISTINCT n.customer_id) AS BIGINT) AS customers
+FROM n
+LEFT JOIN {_SQL_PLANS.replace(" AS p(", " AS a(")} ON n.plan_id = a.plan_id
+LEFT JOIN {_SQL_PLANS.replace(" AS p(", " AS b(")} ON n.next_plan = b.plan_id
+WHERE n.next_plan IS NOT NULL
+GROUP BY 1, 2, 3, 4
+"""
+
+
 # --- upgrades to the annual plan ---------------------------------------------------------------
 
 
