@@ -725,18 +725,18 @@ def order_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def runner_report(t: DeliveryTables) -> DataFrame:
     """One row per courier (registered or seen on a run) combining the courier measures."""
-    runners = t.couriers.select("runner_id").unionByName(t.runs.select("runner_id")).distinct()
-    delivered = orders_by_runner(t.runs).withColumnRenamed("num_of_orders_delivered", "orders_delivered")
-    success = success_rate(t.runs).withColumnRenamed("percentage_of_successful_delivery", "success_pct")
+    # One pass over the runs for the run-based measures (courier_runs holds one row per order).
+    delivered = F.col("distance_dec").isNotNull()
+    per_runner = typed_runs(t.runs).groupBy("runner_id").agg(
+        F.count(F.when(delivered, F.lit(1))).alias("orders_delivered"),
+        percent(F.count("distance_dec"), F.count(F.lit(1))).alias("success_pct"),
+        round_half_up(F.avg(F.when(delivered, _speed())), 2).alias("speed_km_h"),
+    )
     wait = pickup_wait(t).withColumnRenamed("avg_pickup_time", "avg_pickup_min")
-    speed = runner_speed(t.runs).select("runner_id", F.col("runner_speed_km_h").alias("speed_km_h"))
     rating = ratings(t).groupBy("runner_id").agg(F.avg("rating").alias("avg_rating"))
     report = (
-        runners.join(t.couriers, "runner_id", "left")
-        .join(delivered, "runner_id", "left")
-        .join(success, "runner_id", "left")
+        t.couriers.join(per_runner, "runner_id", "full")
         .join(wait, "runner_id", "left")
-        .join(speed, "runner_id", "left")
         .join(rating, "runner_id", "left")
     )
     return report.select(
