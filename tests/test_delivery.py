@@ -45,6 +45,7 @@ ORACLES = [
     (D.ratings_table_job, D.RATINGS_TABLE_SQL),
     (D.order_summary_job, D.ORDER_SUMMARY_SQL),
     (D.runner_report_job, D.RUNNER_REPORT_SQL),
+    (D.weekly_signups_by_date_job, D.WEEKLY_SIGNUPS_BY_DATE_SQL),
 ]
 
 

@@ -129,4 +129,4 @@ def test_every_job_is_checked():
     per_module = defaultdict(int)
     for name in JOBS:
         per_module[name.split(".")[0]] += 1
-    assert per_module == {"loyalty": 15, "delivery": 34, "subscriptions": 18, "ledger": 26, "retail": 18}
+    assert per_module == {"loyalty": 16, "delivery": 35, "subscriptions": 18, "ledger": 26, "retail": 19}

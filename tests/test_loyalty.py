@@ -27,6 +27,7 @@ ORACLES = [
     (L.member_flag_job, L.MEMBER_FLAG_SQL),
     (L.member_rank_job, L.MEMBER_RANK_SQL),
     (L.customer_report_job, L.CUSTOMER_REPORT_SQL),
+    (L.monthly_points_job, L.MONTHLY_POINTS_SQL),
 ]
 
 

@@ -29,6 +29,7 @@ ORACLES = [
     (R.impact_years_4w_job, R.IMPACT_YEARS_4W_SQL),
     (R.impact_years_12w_job, R.IMPACT_YEARS_12W_SQL),
     (R.impact_by_dimension_job, R.IMPACT_BY_DIMENSION_SQL),
+    (R.impact_ordinal_week_job, R.IMPACT_ORDINAL_WEEK_SQL),
 ]
 
 

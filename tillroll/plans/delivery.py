@@ -338,6 +338,27 @@ def weekly_signups_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly_signups(load(spark, data_dir).couriers)
 
 
+def weekly_signups_by_date(couriers: DataFrame) -> DataFrame:
+    """Registrations per 7-day block counted from 1 January of the registration year."""
+    day = F.col("registration_date")
+    return couriers.groupBy(
+        F.year(day).cast("int").alias("registration_year"),
+        (F.floor((F.dayofyear(day) - 1) / 7) + 1).cast("int").alias("week_number"),
+    ).agg(F.count(F.lit(1)).cast("long").alias("runners_registered"))
+
+
+def weekly_signups_by_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weekly_signups_by_date(load(spark, data_dir).couriers)
+
+
+WEEKLY_SIGNUPS_BY_DATE_SQL = """
+SELECT CAST(year(registration_date) AS INTEGER) AS registration_year,
+       CAST((dayofyear(registration_date) - 1) // 7 + 1 AS INTEGER) AS week_number,
+       CAST(COUNT(*) AS BIGINT) AS runners_registered
+FROM couriers GROUP BY 1, 2
+"""
+
+
 # --- timing and speed --------------------------------------------------------------------------
 
 

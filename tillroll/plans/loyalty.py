@@ -360,6 +360,31 @@ GROUP BY p.customer_id
 """
 
 
+def monthly_points(tables: LoyaltyTables) -> DataFrame:
+    """Members' points per calendar month under the promotion rules: 20 per dollar for the
+    bonus product or in the first week after joining, else 10; no cut-off date."""
+    rows = _compact(tables.purchases).join(tables.members, KEY).join(tables.menu, "product_id")
+    earned = F.col("price") * F.col("n") * _rate(_in_promo_week())
+    return rows.groupBy(KEY, F.trunc("order_date", "month").alias("month")).agg(
+        F.sum(earned).cast("long").alias("points")
+    )
+
+
+def monthly_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly_points(load(spark, data_dir))
+
+
+MONTHLY_POINTS_SQL = """
+SELECT p.customer_id, CAST(date_trunc('month', p.order_date) AS DATE) AS month,
+       CAST(SUM(m.price * CASE WHEN m.product_name = 'sushi' THEN 20
+                              WHEN p.order_date BETWEEN mb.join_date AND mb.join_date + 6 THEN 20
+                              ELSE 10 END) AS BIGINT) AS points
+FROM diner_purchases p JOIN diner_members mb ON p.customer_id = mb.customer_id
+JOIN diner_menu m ON p.product_id = m.product_id
+GROUP BY 1, 2
+"""
+
+
 # --- member flag and rank ----------------------------------------------------------------------
 
 

@@ -438,6 +438,43 @@ IMPACT_YEARS_4W_SQL = _sql_years("(4)")
 IMPACT_YEARS_12W_SQL = _sql_years("(12)")
 
 
+def impact_ordinal_week(raw: DataFrame, years=IMPACT_YEARS, spans=SPANS) -> DataFrame:
+    """The all-years before/after table with weeks as 7-day blocks from 1 January.
+
+    The change falls in ordinal week ``(day of year - 1) div 7 + 1`` of its date (24 for
+    2020-06-15); each year is compared around that week, after minus before.
+    """
+    typed = typed_sales(raw, week="ordinal").where(F.col("week_date").isNotNull())
+    change_week = (CHANGE_DATE.timetuple().tm_yday - 1) // 7 + 1
+    table = before_after(typed, "calendar_year", "week_number", "sales", change_week, list(spans), years=list(years))
+    return table.select(
+        F.col("calendar_year").cast("int").alias("year"),
+        F.col("span").cast("int").alias("time_period_weeks"),
+        *_change(after_minus_before=True),
+    )
+
+
+def impact_ordinal_week_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return impact_ordinal_week(load(spark, data_dir))
+
+
+IMPACT_ORDINAL_WEEK_SQL = f"""
+WITH raw AS (SELECT *, CAST(try_strptime(trim(week_date), '%d/%m/%y') AS DATE) AS d FROM weekly_sales_raw),
+w AS (SELECT year(d) AS y, (dayofyear(d) - 1) // 7 + 1 AS wk, sales FROM raw WHERE d IS NOT NULL),
+k AS (SELECT * FROM (VALUES (4), (12)) v(k)),
+t AS (
+  SELECT y, k,
+         SUM(CASE WHEN wk BETWEEN 24 - k AND 23 THEN sales ELSE 0 END) AS b,
+         SUM(CASE WHEN wk BETWEEN 24 AND 23 + k THEN sales ELSE 0 END) AS a
+  FROM w, k WHERE y IN (2018, 2019, 2020) AND wk BETWEEN 24 - k AND 23 + k
+  GROUP BY 1, 2
+)
+SELECT CAST(y AS INTEGER) AS year, CAST(k AS INTEGER) AS time_period_weeks, CAST(a - b AS BIGINT) AS absolute_change,
+       {_sql_half_up("a - b", "b", 2, 100)} AS percent_change
+FROM t
+"""
+
+
 def impact_by_dimension(sales: DataFrame, weeks: int = 12, year: int = CHANGE_YEAR) -> DataFrame:
     """Before/after sales of ``year`` per value of each business dimension, after minus before.
 
