@@ -34,13 +34,16 @@ def stored_path(spark: SparkSession, name: str) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder: ``spark.checkpoint.dir`` (or the context's checkpoint
+    directory) as the cluster names it; a session that names none gets ``_checkpoints`` under
+    its warehouse directory, which is registered as the context's checkpoint directory."""
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage before running "
-            "streaming or checkpointing jobs"
-        )
+        root = f"{warehouse_root(spark)}/_checkpoints"
+        sc.setCheckpointDir(root)
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.sources import checkpoint_root
+
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 64
 
@@ -41,6 +43,7 @@ def read_current(spark: SparkSession, path: str, columns: Sequence[str] | None =
 def upsert(batch: DataFrame, path: str, key: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> None:
     """Replace the rows of ``path`` whose key appears in ``batch`` with the batch rows."""
     spark = batch.sparkSession
+    checkpoint_root(spark)
     updates = _bucketed(batch, key, buckets)
     try:
         current = spark.read.schema(updates.schema).parquet(path)
