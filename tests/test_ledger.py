@@ -35,6 +35,8 @@ ORACLES = [
     (B.balance_stats_job, B.BALANCE_STATS_SQL),
     (B.alloc_prior_month_job, B.ALLOC_PRIOR_MONTH_SQL),
     (B.alloc_trailing_job, B.ALLOC_TRAILING_SQL),
+    (B.alloc_prior_balance_job, B.ALLOC_PRIOR_BALANCE_SQL),
+    (B.alloc_trailing_balance_job, B.ALLOC_TRAILING_BALANCE_SQL),
     (B.alloc_realtime_job, B.ALLOC_REALTIME_SQL),
     (B.alloc_interest_job, B.ALLOC_INTEREST_SQL),
 ]
@@ -214,3 +216,47 @@ def test_scan_fails_on_wrong_type(spark, tmp_root):
         os.path.join(folder, "node_allocations.parquet"))
     with pytest.raises(SchemaMismatch):
         B.scan(spark, folder)
+
+
+def test_trailing_balance_matches_day_by_day_means(spark):
+    # Made-up postings: one account going negative, one posting on the anchor day (not counted),
+    # one exactly at the window's first day and one long before it.
+    rows = [
+        (1, 1, D(2019, 12, 1), "deposit", 300),
+        (2, 1, D(2020, 1, 2), "deposit", 60),
+        (3, 1, D(2020, 1, 31), "purchase", 90),
+        (4, 1, D(2020, 2, 1), "deposit", 1000),
+        (5, 2, D(2020, 1, 10), "withdrawal", 500),
+        (6, 2, D(2020, 1, 20), "deposit", 200),
+        (7, 3, D(2020, 1, 15), "deposit", None),
+    ]
+    anchor = D(2020, 2, 1)
+    got = B.alloc_trailing_balance(_txns(spark, rows), anchors=(anchor,), days=30).collect()
+    held = 0
+    for cust in (1, 2, 3):
+        mine = [r for r in rows if r[1] == cust]
+        total = 0
+        for k in range(1, 31):
+            day = anchor - dt.timedelta(days=k)
+            sign = {"purchase": -1, "withdrawal": -1}
+            total += sum(sign.get(r[3], 1) * (r[4] or 0) for r in mine if r[2] <= day)
+        held += max(total, 0)
+    assert [(r.month_num, r.data_allocation) for r in got] == [(2, round(held / 30, 2))]
+
+
+def test_prior_balance_carries_quiet_months(spark):
+    # Made-up postings: customer 1 is quiet in February, customer 2 goes negative in March.
+    rows = [
+        (1, 1, D(2020, 1, 5), "deposit", 100),
+        (2, 1, D(2020, 3, 5), "purchase", 30),
+        (3, 2, D(2020, 2, 5), "deposit", 50),
+        (4, 2, D(2020, 3, 9), "withdrawal", 80),
+        (5, 2, D(2020, 4, 1), "deposit", 10),
+    ]
+    got = B.alloc_prior_balance(_txns(spark, rows)).orderBy("month_start").collect()
+    assert [(r.month, r.data_allocated) for r in got] == [
+        ("January", None),
+        ("February", 100),
+        ("March", 150),
+        ("April", 70),
+    ]

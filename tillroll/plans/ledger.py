@@ -728,6 +728,110 @@ FROM a
 """
 
 
+def alloc_prior_balance(txns: DataFrame) -> DataFrame:
+    """Each month's data allocation from the money customers held at the end of the previous month.
+
+    A customer's balance carries through months without postings, from their first active month
+    to the bank's last active month; a negative balance allocates nothing. The first month has
+    no previous month and gets NULL.
+
+    Postings reduce to per-(customer, month) totals first, so the fill and the running window
+    see one row per customer and month however busy the account is; the bank's last month is a
+    scalar subquery, not a join.
+    """
+    month = F.trunc("txn_date", "month")
+    monthly = txns.groupBy(KEY, month.alias("month_start")).agg(_sum0(flow()).alias("_flow"))
+    bank_last = monthly.select(F.max("month_start")).scalar()
+    months = monthly.groupBy(KEY).agg(F.min("month_start").alias("_first")).select(
+        KEY, F.explode(F.sequence("_first", bank_last, F.expr("INTERVAL 1 MONTH"))).alias("month_start")
+    )
+    filled = months.join(monthly, [KEY, "month_start"], "left")
+    upto = Window.partitionBy(KEY).orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
+    balances = filled.select("month_start", F.sum(F.coalesce("_flow", F.lit(0))).over(upto).alias("balance"))
+    held = balances.groupBy("month_start").agg(F.sum(F.greatest("balance", F.lit(0))).alias("held"))
+    prev = F.lag("held").over(Window.orderBy("month_start"))
+    return held.select(
+        "month_start", month_name("month_start").alias("month"), prev.cast("long").alias("data_allocated")
+    )
+
+
+def alloc_prior_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alloc_prior_balance(load(spark, data_dir).txns)
+
+
+ALLOC_PRIOR_BALANCE_SQL = f"""
+WITH m AS (
+  SELECT customer_id, CAST(date_trunc('month', txn_date) AS DATE) AS month_start,
+         COALESCE(SUM({_SQL_FLOW}), 0) AS f
+  FROM account_txns GROUP BY 1, 2
+), firsts AS (
+  SELECT customer_id, MIN(month_start) AS lo FROM m GROUP BY 1
+), months AS (
+  SELECT customer_id, CAST(s AS DATE) AS month_start
+  FROM firsts, LATERAL unnest(generate_series(lo, (SELECT MAX(month_start) FROM m), INTERVAL 1 MONTH)) AS t(s)
+), bal AS (
+  SELECT months.month_start,
+         SUM(COALESCE(m.f, 0)) OVER (PARTITION BY months.customer_id ORDER BY months.month_start) AS b
+  FROM months LEFT JOIN m USING (customer_id, month_start)
+), held AS (
+  SELECT month_start, SUM(GREATEST(b, 0)) AS h FROM bal GROUP BY 1
+)
+SELECT month_start, strftime(month_start, '%B') AS month,
+       CAST(LAG(h) OVER (ORDER BY month_start) AS BIGINT) AS data_allocated
+FROM held
+"""
+
+
+def alloc_trailing_balance(
+    txns: DataFrame, anchors=TRAILING_ANCHORS, days: int = TRAILING_DAYS
+) -> DataFrame:
+    """For each anchor month start m: the sum over customers of their mean end-of-day balance
+    over the ``days`` days before m, a negative mean counting as nothing; 2 decimals.
+
+    The mean needs no per-day fill: a day's flow f at day d < m is in the balance of the
+    ``m - d`` window days from d on (all ``days`` of them if d is before the window), so the mean
+    is ``sum(f * min(m - d, days)) / days``. Postings reduce to per-(customer, day) totals, each
+    of which feeds the listed anchors after it, and then to one row per customer and anchor.
+    """
+    daily = txns.groupBy(KEY, "txn_date").agg(_sum0(flow()).alias("_flow"))
+    spread = daily.select(
+        KEY, "txn_date", "_flow", F.explode(F.array(*[F.lit(a) for a in anchors])).alias("anchor")
+    ).where(F.col("txn_date") < F.col("anchor"))
+    weight = F.least(F.datediff("anchor", "txn_date"), F.lit(days))
+    weighted = spread.groupBy(KEY, "anchor").agg(F.sum(F.col("_flow") * weight).alias("_w"))
+    held = weighted.groupBy("anchor").agg(F.sum(F.greatest("_w", F.lit(0))).alias("_held"))
+    anchor_df = txns.sparkSession.createDataFrame([(a,) for a in anchors], "anchor date")
+    return anchor_df.join(held, "anchor", "left").select(
+        F.month("anchor").cast("int").alias("month_num"),
+        month_name("anchor").alias("month"),
+        ratio_half_up(F.coalesce("_held", F.lit(0)), F.lit(days), scale=2).alias("data_allocation"),
+    )
+
+
+def alloc_trailing_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alloc_trailing_balance(load(spark, data_dir).txns)
+
+
+ALLOC_TRAILING_BALANCE_SQL = f"""
+WITH a(m) AS (VALUES (DATE '2020-02-01'), (DATE '2020-03-01'), (DATE '2020-04-01'), (DATE '2020-05-01')),
+d AS (
+  SELECT customer_id, txn_date, COALESCE(SUM({_SQL_FLOW}), 0) AS f FROM account_txns GROUP BY 1, 2
+), days AS (
+  SELECT a.m, d.customer_id, CAST(a.m - INTERVAL (k) DAY AS DATE) AS day
+  FROM a, (SELECT DISTINCT customer_id FROM d) d, range(1, 31) AS r(k)
+), eod AS (
+  SELECT days.m, days.customer_id, days.day,
+         (SELECT COALESCE(SUM(f), 0) FROM d WHERE d.customer_id = days.customer_id AND d.txn_date <= days.day) AS bal
+  FROM days
+), mean AS (
+  SELECT m, customer_id, SUM(bal) AS total FROM eod GROUP BY 1, 2
+)
+SELECT CAST(month(a.m) AS INTEGER) AS month_num, strftime(a.m, '%B') AS month,
+       {_sql_half_up("COALESCE(SUM(GREATEST(mean.total, 0)), 0)", "30", 2)} AS data_allocation
+FROM a LEFT JOIN mean ON mean.m = a.m GROUP BY a.m
+"""
+
+
 def alloc_realtime(txns: DataFrame, months=REALTIME_MONTHS) -> DataFrame:
     """Bank-wide cumulative net flow at the end of each listed month number (years merged)."""
     monthly = txns.groupBy(F.month("txn_date").alias("month_num")).agg(_sum0(flow()).alias("total"))
