@@ -53,6 +53,11 @@ def test_distance_and_pay_per_order(spark):
     (net_order,) = Dl.net_revenue(t, per_order=True).collect()
     # revenue 3 * 12 + 10 = 46; pay 0.30 per km per pizza = 9 + 6 = 15, per order = 3 + 6 = 9
     assert (net.restaurant_earnings, net_order.restaurant_earnings) == ("$ 31.00", "$ 37.00")
+    (plain,) = Dl.net_revenue(t, formatted=False).collect()
+    assert str(plain.restaurant_earnings) == "31.00"
+    (revenue,) = Dl.revenue(t, formatted=False).collect()
+    (extras,) = Dl.revenue_extras(t, formatted=False).collect()
+    assert (revenue.total_earnings, extras.restaurant_earnings) == (46, 46)
 
 
 def test_ingredient_marker(spark):

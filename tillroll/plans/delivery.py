@@ -206,8 +206,9 @@ def _base_price() -> Column:
     )
 
 
-def _dollars(total: Column) -> Column:
-    return F.concat(F.lit("$ "), total.cast("string"))
+def _dollars(total: Column, formatted: bool = True) -> Column:
+    """Money as the reports print it, '$ ' and the number; ``formatted=False`` keeps the number."""
+    return F.concat(F.lit("$ "), total.cast("string")) if formatted else total
 
 
 # --- volumes -----------------------------------------------------------------------------------
@@ -631,17 +632,17 @@ def _delivered_choices(t: DeliveryTables) -> DataFrame:
     return _with_recipes(choices, t.recipes)
 
 
-def revenue(t: DeliveryTables) -> DataFrame:
-    """Delivered revenue, 12 for the premium pizza and 10 for others, as '$ N'."""
+def revenue(t: DeliveryTables, formatted: bool = True) -> DataFrame:
+    """Delivered revenue, 12 for the premium pizza and 10 for others, as '$ N' (or the number)."""
     total = F.sum(_base_price() * F.col("lines"))
-    return _delivered_choices(t).agg(_dollars(total.cast("long")).alias("total_earnings"))
+    return _delivered_choices(t).agg(_dollars(total.cast("long"), formatted).alias("total_earnings"))
 
 
 def revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue(load(spark, data_dir))
 
 
-def _extras_revenue(t: DeliveryTables, cheese_price: int) -> DataFrame:
+def _extras_revenue(t: DeliveryTables, cheese_price: int, formatted: bool = True) -> DataFrame:
     rows = with_name_map(_delivered_choices(t), t.toppings, "topping_id", "topping_name", ["extras"])
     names = names_of(id_list("extras"))
     extra = F.aggregate(
@@ -650,31 +651,32 @@ def _extras_revenue(t: DeliveryTables, cheese_price: int) -> DataFrame:
         lambda acc, n: acc + F.when(n == CHEESE, F.lit(cheese_price)).otherwise(F.lit(EXTRA_PRICE)),
     )
     total = F.sum((_base_price() + extra) * F.col("lines"))
-    return rows.agg(_dollars(total.cast("long")).alias("restaurant_earnings"))
+    return rows.agg(_dollars(total.cast("long"), formatted).alias("restaurant_earnings"))
 
 
-def revenue_extras(t: DeliveryTables) -> DataFrame:
-    """Delivered revenue plus 1 per known extra topping, as '$ N'."""
-    return _extras_revenue(t, EXTRA_PRICE)
+def revenue_extras(t: DeliveryTables, formatted: bool = True) -> DataFrame:
+    """Delivered revenue plus 1 per known extra topping, as '$ N' (or the number)."""
+    return _extras_revenue(t, EXTRA_PRICE, formatted)
 
 
 def revenue_extras_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_extras(load(spark, data_dir))
 
 
-def revenue_premium(t: DeliveryTables) -> DataFrame:
+def revenue_premium(t: DeliveryTables, formatted: bool = True) -> DataFrame:
     """As ``revenue_extras`` but extra Cheese costs 2."""
-    return _extras_revenue(t, CHEESE_EXTRA_PRICE)
+    return _extras_revenue(t, CHEESE_EXTRA_PRICE, formatted)
 
 
 def revenue_premium_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_premium(load(spark, data_dir))
 
 
-def net_revenue(t: DeliveryTables, per_order: bool = False) -> DataFrame:
+def net_revenue(t: DeliveryTables, per_order: bool = False, formatted: bool = True) -> DataFrame:
     """Delivered revenue less the courier's pay per km, paid once per pizza, exactly, as '$ N.NN'.
 
-    ``per_order=True`` pays each delivered order's distance once instead of once per pizza.
+    ``per_order=True`` pays each delivered order's distance once instead of once per pizza;
+    ``formatted=False`` returns the amount as ``decimal(38,2)``.
     """
     per_order_lines = counted(t.lines, ["order_id", "pizza_id"], "lines")
     runs = typed_runs(t.runs).where(F.col("distance_dec").isNotNull()).select("order_id", "distance_dec")
@@ -688,7 +690,7 @@ def net_revenue(t: DeliveryTables, per_order: bool = False) -> DataFrame:
     else:
         line_value = (_base_price().cast("decimal(20,6)") - pay) * F.col("lines")
     total = F.coalesce(F.sum(line_value), F.lit(0).cast("decimal(38,6)"))
-    return rows.agg(_dollars(F.round(total, 2).cast("decimal(38,2)")).alias("restaurant_earnings"))
+    return rows.agg(_dollars(F.round(total, 2).cast("decimal(38,2)"), formatted).alias("restaurant_earnings"))
 
 
 def net_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
