@@ -420,17 +420,22 @@ LEFT JOIN diner_members mb ON p.customer_id = mb.customer_id
 
 
 def member_rank(tables: LoyaltyTables) -> DataFrame:
-    """Flagged rows plus the rank, with gaps, of the date among the customer's member rows."""
+    """Flagged rows plus the rank, with gaps, of the date among the customer's member rows.
+
+    The rank is one plus the member rows on earlier days: a range window over the compacted
+    purchases (one row per customer, day and product), so one shuffle by customer serves it and
+    a busy customer's partition is bounded by days and products, not by purchases.
+    """
     flagged = _flagged_compact(tables)
-    member_days = (
-        flagged.where(F.col("member") == "Y").groupBy(KEY, "order_date").agg(F.sum("n").alias("_yn"))
-    )
-    earlier = Window.partitionBy(KEY).orderBy("order_date").rowsBetween(Window.unboundedPreceding, -1)
-    ranks = member_days.select(
-        KEY, "order_date", (F.coalesce(F.sum("_yn").over(earlier), F.lit(0)) + 1).alias("_rank")
+    is_member = F.col("member") == "Y"
+    earlier = (
+        Window.partitionBy(KEY)
+        .orderBy(F.unix_date("order_date"))
+        .rangeBetween(Window.unboundedPreceding, -1)
     )
-    ranked = flagged.join(ranks, [KEY, "order_date"], "left").withColumn(
-        "ranking", F.when(F.col("member") == "Y", F.col("_rank")).cast("long")
+    before = F.sum(F.when(is_member, F.col("n")).otherwise(F.lit(0))).over(earlier)
+    ranked = flagged.withColumn(
+        "ranking", F.when(is_member, F.coalesce(before, F.lit(0)) + 1).cast("long")
     )
     return expand_counts(ranked, "n").select(*FLAG_COLUMNS, "ranking")
 
