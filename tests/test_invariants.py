@@ -73,7 +73,14 @@ def test_labels_and_ingredient_lists_keep_the_line_count(spark):
 def test_repartitioning_changes_no_result(spark):
     t = ledger.load(spark, data_dir("odd"))
     shuffled = t.txns.repartition(7, "txn_date")
-    for fn in (ledger.running_balance, ledger.balance_stats, ledger.month_end_balance, ledger.alloc_interest):
+    for fn in (
+        ledger.running_balance,
+        ledger.balance_stats,
+        ledger.month_end_balance,
+        ledger.alloc_interest,
+        ledger.alloc_prior_balance,
+        ledger.alloc_trailing_balance,
+    ):
         a = sorted(map(tuple, fn(t.txns).collect()))
         b = sorted(map(tuple, fn(shuffled).collect()))
         assert a == b, fn.__name__
@@ -97,7 +104,8 @@ PASS_THROUGH = ("Project", "Filter", "Sort")
 
 
 def _op(line: str) -> str:
-    return line.strip().lstrip(":").strip().lstrip("+-").strip()
+    """The operator of a plan line, without the tree drawing (nested subqueries add more)."""
+    return line.lstrip(" :+-").strip()
 
 
 def single_partition_inputs(plan: str) -> list[str]:
@@ -129,4 +137,4 @@ def test_every_job_is_checked():
     per_module = defaultdict(int)
     for name in JOBS:
         per_module[name.split(".")[0]] += 1
-    assert per_module == {"loyalty": 16, "delivery": 35, "subscriptions": 18, "ledger": 26, "retail": 19}
+    assert per_module == {"loyalty": 16, "delivery": 35, "subscriptions": 18, "ledger": 28, "retail": 19}
