@@ -778,7 +778,7 @@ def runner_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(runner_report(load(spark, data_dir)), "delivery_runner_report")
 
 
-# --- reference statements (DuckDB) -------------------------------------------------------------
+# --- DuckDB statements of the same results ---------------------------------------------------
 # Written independently of the plans above, over the raw tables registered under their names.
 
 
