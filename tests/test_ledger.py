@@ -37,6 +37,7 @@ ORACLES = [
     (B.alloc_trailing_job, B.ALLOC_TRAILING_SQL),
     (B.alloc_prior_balance_job, B.ALLOC_PRIOR_BALANCE_SQL),
     (B.alloc_trailing_balance_job, B.ALLOC_TRAILING_BALANCE_SQL),
+    (B.alloc_realtime_balance_job, B.ALLOC_REALTIME_BALANCE_SQL),
     (B.alloc_realtime_job, B.ALLOC_REALTIME_SQL),
     (B.alloc_interest_job, B.ALLOC_INTEREST_SQL),
 ]
@@ -260,3 +261,5 @@ def test_prior_balance_carries_quiet_months(spark):
         ("March", 150),
         ("April", 70),
     ]
+    held = B.alloc_realtime_balance(_txns(spark, rows)).orderBy("month_start").collect()
+    assert [r.data_allocated for r in held] == [100, 150, 70, 70]

@@ -19,7 +19,6 @@ Plan shape:
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,7 +40,7 @@ from tillroll.functions import (
 )
 from tillroll.operators import counted, top_k
 from tillroll.operators.bom import NAME_MAP, known, multiset_counts, names_of, with_name_map
-from tillroll.sources import read_table, replace_table, replace_with_quarantine, stored_path
+from tillroll.sources import TableSet, replace_table, replace_with_quarantine, stored_path
 
 # Prices: the premium pizza and its price, the price of any other pizza, extras, and the
 # courier's pay per km.
@@ -59,24 +58,25 @@ PREMIUM_LABEL = "Meat Lovers"
 OTHER_LABEL = "Vegetarian"
 
 
-@dataclass
-class DeliveryTables:
+class DeliveryTables(TableSet):
     lines: DataFrame
     runs: DataFrame
     couriers: DataFrame
     recipes: DataFrame
     toppings: DataFrame
 
+    TABLES = {
+        "lines": "pizza_order_lines",
+        "runs": "courier_runs",
+        "couriers": "couriers",
+        "recipes": "pizza_recipes",
+        "toppings": "pizza_toppings",
+    }
+
 
 def load(spark: SparkSession, data_dir: str) -> DeliveryTables:
-    """Read the delivery inputs with their declared schemas."""
-    return DeliveryTables(
-        lines=read_table(spark, data_dir, "pizza_order_lines"),
-        runs=read_table(spark, data_dir, "courier_runs"),
-        couriers=read_table(spark, data_dir, "couriers"),
-        recipes=read_table(spark, data_dir, "pizza_recipes"),
-        toppings=read_table(spark, data_dir, "pizza_toppings"),
-    )
+    """The delivery inputs, each read with its declared schema when a job first uses it."""
+    return DeliveryTables.read(spark, data_dir)
 
 
 # --- cleaning ----------------------------------------------------------------------------------

@@ -15,14 +15,13 @@ windows run over a few hundred rows, never over transactions.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import month_end, month_name, ratio_half_up, round_half_up
 from tillroll.operators import running_sum, top_k, trailing_total
-from tillroll.sources import read_table, replace_with_quarantine
+from tillroll.sources import TableSet, replace_with_quarantine
 
 KEY = "customer_id"
 # Transaction types a clean ledger accepts; money leaves the account on the last two.
@@ -46,18 +45,19 @@ PERCENTILES = (0.5, 0.8, 0.95)
 APPROX_ACCURACY = 10000
 
 
-@dataclass
-class LedgerTables:
+class LedgerTables(TableSet):
     nodes: DataFrame
     txns: DataFrame
 
+    TABLES = {
+        "nodes": "node_allocations",
+        "txns": "account_txns",
+    }
+
 
 def load(spark: SparkSession, data_dir: str) -> LedgerTables:
-    """Read both ledger inputs with their declared schemas."""
-    return LedgerTables(
-        nodes=read_table(spark, data_dir, "node_allocations"),
-        txns=read_table(spark, data_dir, "account_txns"),
-    )
+    """The ledger inputs, each read with its declared schema when a job first uses it."""
+    return LedgerTables.read(spark, data_dir)
 
 
 def flow() -> Column:
@@ -728,16 +728,14 @@ FROM a
 """
 
 
-def alloc_prior_balance(txns: DataFrame) -> DataFrame:
-    """Each month's data allocation from the money customers held at the end of the previous month.
+def month_end_holdings(txns: DataFrame) -> DataFrame:
+    """Per month: the money customers hold at its end, ``month_start, held``.
 
     A customer's balance carries through months without postings, from their first active month
-    to the bank's last active month; a negative balance allocates nothing. The first month has
-    no previous month and gets NULL.
-
-    Postings reduce to per-(customer, month) totals first, so the fill and the running window
-    see one row per customer and month however busy the account is; the bank's last month is a
-    scalar subquery, not a join.
+    to the bank's last active month; a negative balance holds nothing. Postings reduce to
+    per-(customer, month) totals first, so the fill and the running window see one row per
+    customer and month however busy the account is; the bank's last month is a scalar subquery,
+    not a join.
     """
     month = F.trunc("txn_date", "month")
     monthly = txns.groupBy(KEY, month.alias("month_start")).agg(_sum0(flow()).alias("_flow"))
@@ -748,9 +746,15 @@ def alloc_prior_balance(txns: DataFrame) -> DataFrame:
     filled = months.join(monthly, [KEY, "month_start"], "left")
     upto = Window.partitionBy(KEY).orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
     balances = filled.select("month_start", F.sum(F.coalesce("_flow", F.lit(0))).over(upto).alias("balance"))
-    held = balances.groupBy("month_start").agg(F.sum(F.greatest("balance", F.lit(0))).alias("held"))
+    return balances.groupBy("month_start").agg(F.sum(F.greatest("balance", F.lit(0))).alias("held"))
+
+
+def alloc_prior_balance(txns: DataFrame) -> DataFrame:
+    """Each month's data allocation from the money customers held at the end of the previous
+    month (see ``month_end_holdings``); the first month has no previous month and gets NULL.
+    The window runs over one row per month."""
     prev = F.lag("held").over(Window.orderBy("month_start"))
-    return held.select(
+    return month_end_holdings(txns).select(
         "month_start", month_name("month_start").alias("month"), prev.cast("long").alias("data_allocated")
     )
 
@@ -759,7 +763,7 @@ def alloc_prior_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return alloc_prior_balance(load(spark, data_dir).txns)
 
 
-ALLOC_PRIOR_BALANCE_SQL = f"""
+_SQL_HOLDINGS = f"""
 WITH m AS (
   SELECT customer_id, CAST(date_trunc('month', txn_date) AS DATE) AS month_start,
          COALESCE(SUM({_SQL_FLOW}), 0) AS f
@@ -776,10 +780,34 @@ WITH m AS (
 ), held AS (
   SELECT month_start, SUM(GREATEST(b, 0)) AS h FROM bal GROUP BY 1
 )
-SELECT month_start, strftime(month_start, '%B') AS month,
+"""
+
+ALLOC_PRIOR_BALANCE_SQL = (
+    _SQL_HOLDINGS
+    + """SELECT month_start, strftime(month_start, '%B') AS month,
        CAST(LAG(h) OVER (ORDER BY month_start) AS BIGINT) AS data_allocated
 FROM held
 """
+)
+
+def alloc_realtime_balance(txns: DataFrame) -> DataFrame:
+    """Each month's data allocation kept equal to the money customers hold, read at the month's
+    end (see ``month_end_holdings``): the balance reading of the real-time option."""
+    return month_end_holdings(txns).select(
+        "month_start", month_name("month_start").alias("month"), F.col("held").cast("long").alias("data_allocated")
+    )
+
+
+def alloc_realtime_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alloc_realtime_balance(load(spark, data_dir).txns)
+
+
+ALLOC_REALTIME_BALANCE_SQL = (
+    _SQL_HOLDINGS
+    + """SELECT month_start, strftime(month_start, '%B') AS month, CAST(h AS BIGINT) AS data_allocated
+FROM held
+"""
+)
 
 
 def alloc_trailing_balance(

@@ -13,13 +13,12 @@ a customer holding a large share of all purchases never lands whole in one task.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators import counted, expand_counts, keep_group_max, nearest_event_day, top_k
-from tillroll.sources import read_table, replace_table
+from tillroll.sources import TableSet, replace_table
 
 PROMO_CUTOFF = dt.date(2021, 2, 1)
 # Points per dollar: the bonus product and rate, and the base rate.
@@ -31,20 +30,21 @@ PROMO_DAYS = 7
 KEY = "customer_id"
 
 
-@dataclass
-class LoyaltyTables:
+class LoyaltyTables(TableSet):
     purchases: DataFrame
     menu: DataFrame
     members: DataFrame
 
+    TABLES = {
+        "purchases": "diner_purchases",
+        "menu": "diner_menu",
+        "members": "diner_members",
+    }
+
 
 def load(spark: SparkSession, data_dir: str) -> LoyaltyTables:
-    """Read the three loyalty inputs with their declared schemas."""
-    return LoyaltyTables(
-        purchases=read_table(spark, data_dir, "diner_purchases"),
-        menu=read_table(spark, data_dir, "diner_menu"),
-        members=read_table(spark, data_dir, "diner_members"),
-    )
+    """The three loyalty inputs, each read with its declared schema when a job first uses it."""
+    return LoyaltyTables.read(spark, data_dir)
 
 
 def _compact(purchases: DataFrame) -> DataFrame:

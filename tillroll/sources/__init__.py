@@ -8,11 +8,12 @@ from tillroll.sources.sinks import (
     replace_with_quarantine,
     stored_path,
 )
-from tillroll.sources.tables import SchemaMismatch, check_schema, read_table, read_tables, table_path
+from tillroll.sources.tables import SchemaMismatch, TableSet, check_schema, read_table, read_tables, table_path
 
 __all__ = [
     "SCHEMAS",
     "SchemaMismatch",
+    "TableSet",
     "check_schema",
     "checkpoint_root",
     "read_stored",
