@@ -58,3 +58,18 @@ def test_missing_column_is_rejected(spark, tmp_root):
     )
     with pytest.raises(SchemaMismatch, match="missing column 'txn_date'"):
         read_table(spark, folder, "account_txns")
+
+
+def test_checkpoint_root_is_the_folder_not_the_application_subfolder(spark):
+    from tillroll.sources import checkpoint_root
+
+    root = checkpoint_root(spark)
+    current = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        assert root == configured.rstrip("/")
+    else:
+        # Spark files each application's checkpoints in a fresh subfolder; streams keep their
+        # progress under the stable folder above it.
+        assert current.startswith(root + "/")
+        assert "/" not in current[len(root) + 1 :].strip("/")

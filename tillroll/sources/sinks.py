@@ -34,15 +34,22 @@ def stored_path(spark: SparkSession, name: str) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder: ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory) as the cluster names it; a session that names none gets ``_checkpoints`` under
-    its warehouse directory, which is registered as the context's checkpoint directory."""
+    """The shared checkpoint folder as the cluster names it.
+
+    That is ``spark.checkpoint.dir``, else the folder given to ``setCheckpointDir`` (Spark keeps
+    each application's checkpointed data in a fresh subfolder of it; the folder itself stays the
+    same across applications, which is what a restarted stream needs to find its progress). A
+    session that names neither gets ``_checkpoints`` under its warehouse directory. The context
+    gets a checkpoint directory if it has none, so ``DataFrame.checkpoint`` works.
+    """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and current:
+        root = current.rstrip("/").rsplit("/", 1)[0]
     if not root:
         root = f"{warehouse_root(spark)}/_checkpoints"
-        sc.setCheckpointDir(root)
-    elif not sc.getCheckpointDir():
+    if not current:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
