@@ -159,3 +159,28 @@ def test_name_lookup_fallback_join_matches_literal_map(spark):
     expected = [(1, ("Cheese", "Bacon"), ("Mushrooms",)), (2, ("Cheese", "Bacon"), ()), (3, (), ())]
     assert names(small) == names(large) == expected
     assert "_names" in large.columns and F is not None
+
+
+def test_runner_report_edges(spark):
+    # Made-up runs: a cancelled run, a rated run whose order has no lines, an unregistered
+    # courier with an out-of-range rating, and a registered courier without runs.
+    t = _tables(
+        spark,
+        [(1, 5, 1, None, None, T0), (2, 5, 2, None, None, T0), (4, 6, 1, None, None, T0)],
+        runs=[
+            (1, 1, "2021-01-01 18:10:00", "10km", "20 mins", None, 4),
+            (2, 1, "null", "null", "null", "Restaurant Cancellation", None),
+            (3, 2, "2021-01-01 18:05:00", "5 km", "10", None, 5),
+            (4, 9, "2021-01-01 18:30:00", "12", "30", None, 7),
+        ],
+        couriers=[(1, dt.date(2021, 1, 1)), (2, dt.date(2021, 1, 2)), (3, dt.date(2021, 1, 3))],
+    )
+    rows = {r.runner_id: r for r in D.runner_report(t).collect()}
+    assert sorted(rows) == [1, 2, 3, 9]
+    one, two, three, nine = rows[1], rows[2], rows[3], rows[9]
+    assert (one.orders_delivered, one.success_pct, one.avg_pickup_min, one.speed_km_h, one.avg_rating) == (
+        1, 50.0, 10, 30.0, 4.0
+    )
+    assert (two.orders_delivered, two.avg_pickup_min, two.avg_rating) == (1, None, None)
+    assert (three.orders_delivered, three.success_pct, three.avg_pickup_min, three.avg_rating) == (0, None, None, None)
+    assert (nine.registration_date, nine.avg_pickup_min, nine.speed_km_h, nine.avg_rating) == (None, 30, 24.0, None)

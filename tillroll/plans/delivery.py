@@ -711,11 +711,6 @@ def _rating_problem() -> Column:
     return F.when((F.col("rating") < 1) | (F.col("rating") > 5), F.lit("rating_out_of_range"))
 
 
-def ratings(t: DeliveryTables) -> DataFrame:
-    """Ratings 1-5 of delivered orders that have lines."""
-    return _rated_runs(t).where(_rating_problem().isNull())
-
-
 def ratings_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store ``delivery_ratings`` (replaced on rerun) with out-of-range ratings quarantined in the
     same pass, and return the stored ratings read back."""
@@ -724,10 +719,15 @@ def ratings_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_summary(t: DeliveryTables) -> DataFrame:
-    """One row per rated delivered order with timing, speed and size."""
-    facts = order_facts(t.lines).select("order_id", "order_time", "pizzas")
-    runs = typed_runs(t.runs).select("order_id", "pickup_time", "distance_km", "duration_min")
-    rows = ratings(t).join(facts, "order_id").join(runs, "order_id")
+    """One row per rated delivered order with timing, speed and size.
+
+    The rated runs are the rows of ``ratings``; they meet the per-order facts (time, customer,
+    size) in one join, so the lines are aggregated once and the runs read once.
+    """
+    rated = typed_runs(t.runs).where(
+        F.col("distance_dec").isNotNull() & F.col("rating").isNotNull() & _rating_problem().isNull()
+    )
+    rows = rated.join(order_facts(t.lines), "order_id")
     return rows.select(
         "customer_id",
         "order_id",
@@ -747,27 +747,33 @@ def order_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def runner_report(t: DeliveryTables) -> DataFrame:
-    """One row per courier (registered or seen on a run) combining the courier measures."""
-    # One pass over the runs for the run-based measures (courier_runs holds one row per order).
+    """One row per courier (registered or seen on a run) combining the courier measures.
+
+    Each run meets its order's facts in one join (both one row per order), and one aggregate
+    per courier yields every measure: the run-based ones over all runs, the pickup wait over
+    picked-up orders with lines, the rating over rated delivered orders with lines.
+    """
+    facts = order_facts(t.lines).select("order_id", "order_time", F.lit(True).alias("_has_lines"))
+    runs = typed_runs(t.runs).join(facts, "order_id", "left")
     delivered = F.col("distance_dec").isNotNull()
-    per_runner = typed_runs(t.runs).groupBy("runner_id").agg(
+    has_lines = F.col("_has_lines").isNotNull()
+    wait = F.when(has_lines, _wait_minutes(F.col("order_time"), F.col("pickup_time")))
+    rated = delivered & has_lines & F.col("rating").isNotNull() & _rating_problem().isNull()
+    per_runner = runs.groupBy("runner_id").agg(
         F.count(F.when(delivered, F.lit(1))).alias("orders_delivered"),
         percent(F.count("distance_dec"), F.count(F.lit(1))).alias("success_pct"),
         round_half_up(F.avg(F.when(delivered, _speed())), 2).alias("speed_km_h"),
+        F.sum(wait).alias("_wait_sum"),
+        F.count(wait).alias("_wait_count"),
+        F.avg(F.when(rated, F.col("rating"))).alias("avg_rating"),
     )
-    wait = pickup_wait(t).withColumnRenamed("avg_pickup_time", "avg_pickup_min")
-    rating = ratings(t).groupBy("runner_id").agg(F.avg("rating").alias("avg_rating"))
-    report = (
-        t.couriers.join(per_runner, "runner_id", "full")
-        .join(wait, "runner_id", "left")
-        .join(rating, "runner_id", "left")
-    )
+    report = t.couriers.join(per_runner, "runner_id", "full")
     return report.select(
         "runner_id",
         "registration_date",
         F.coalesce("orders_delivered", F.lit(0)).cast("long").alias("orders_delivered"),
         "success_pct",
-        "avg_pickup_min",
+        trunc_div("_wait_sum", "_wait_count").alias("avg_pickup_min"),
         "speed_km_h",
         "avg_rating",
     )

@@ -42,8 +42,13 @@ def stream_table(
 def stream_locations(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
     """Output table and checkpoint folder of stream ``name`` over ``data_dir``.
 
-    Both are keyed by the source folder, so two sources never share progress or results: the
-    output lives with the stored tables, the progress under the cluster's checkpoint folder.
+    The output lives with the stored tables, keyed by the source folder, so two sources never
+    share results. The progress lives under the cluster's checkpoint folder, keyed by the source
+    folder and the output table together: a stream's progress only means something for the table
+    it was written into, so a new table (another warehouse, say) starts from the beginning
+    instead of resuming past rows it never received.
     """
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return stored_path(spark, f"{name}_{tag}"), f"{checkpoint_root(spark)}/streams/{name}_{tag}"
+    output = stored_path(spark, f"{name}_{tag}")
+    run = hashlib.sha1(f"{data_dir.rstrip('/')}|{output}".encode()).hexdigest()[:12]
+    return output, f"{checkpoint_root(spark)}/streams/{name}_{run}"
