@@ -587,12 +587,17 @@ def growth_share(txns: DataFrame, measure: str = "of_opening") -> DataFrame:
 
     ``measure='growth'`` tests growth instead: closing minus opening above 5% of opening.
     The ratio is rounded exactly, half up, to 2 decimals; NULL or zero openings never qualify.
+    Opening deposit (as ``opening_balance``) and closing balance (as ``closing_balance``) come
+    from one aggregate per customer, so the postings are read and shuffled once.
     """
-    opening = opening_balance(txns)
-    closing = closing_balance(txns)
-    both = opening.join(closing, KEY, "left")
-    end = F.coalesce(F.col("ending_balance"), F.lit(0))
-    start = F.col("opening_balance")
+    deposit = F.when(F.col("txn_type") == DEPOSIT, F.struct("txn_date", "txn_id", "txn_amount"))
+    both = (
+        txns.groupBy(KEY)
+        .agg(F.min(deposit).alias("_first"), _sum0(flow()).alias("ending_balance"))
+        .where(F.col("_first").isNotNull())
+    )
+    end = F.col("ending_balance")
+    start = F.col("_first.txn_amount").cast("long")
     top = end - start if measure == "growth" else end
     ratio = ratio_half_up(top, start, scale=2, factor=100)
     qualifies = F.coalesce((start != 0) & (ratio > F.lit(GROWTH_PERCENT)), F.lit(False))
