@@ -263,3 +263,24 @@ def test_prior_balance_carries_quiet_months(spark):
     ]
     held = B.alloc_realtime_balance(_txns(spark, rows)).orderBy("month_start").collect()
     assert [r.data_allocated for r in held] == [100, 150, 70, 70]
+
+
+def test_running_sum_spreads_a_hot_customer_over_tasks(spark):
+    # Made-up postings: customer 1 holds most rows, all on one day; chunks of 16 rows must land
+    # in several partitions, and the sums must still follow the posting order.
+    rows = [(i, 1 if i % 10 else 2, D(2020, 1, 1), "deposit", 1) for i in range(1, 401)]
+    flows = _txns(spark, rows).select("txn_id", "customer_id", "txn_date", B.flow().alias("flow"))
+    out = B.running_sum(flows, "customer_id", "txn_date", "txn_id", "flow", out="cum", chunk_size=16)
+    hot = out.where(F.col("customer_id") == 1)
+    # Adaptive execution would merge these tiny partitions into one; the partitioning itself is
+    # what is checked here.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        spread = hot.select(F.spark_partition_id().alias("p")).distinct().count()
+        got = sorted((r.txn_id, r.cum) for r in hot.collect())
+    finally:
+        spark.conf.set(key, before)
+    assert spread > 1
+    assert [c for _, c in got] == list(range(1, len(got) + 1))
