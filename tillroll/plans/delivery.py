@@ -463,8 +463,11 @@ def recipe_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _top_listed(t: DeliveryTables, col: str, name_col: str, count_col: str) -> DataFrame:
-    ids = t.lines.select(F.explode(id_list(col)).alias("topping_id"))
-    counts = ids.groupBy("topping_id").agg(F.count(F.lit(1)).alias(count_col))
+    """Most listed topping in ``col``. Lines first collapse to one row per distinct list text
+    with its line count (combined map-side), so the list parsing runs once per text."""
+    per_text = counted(t.lines, [col], "_lines")
+    ids = per_text.select(F.explode(id_list(col)).alias("topping_id"), "_lines")
+    counts = ids.groupBy("topping_id").agg(F.sum("_lines").cast("long").alias(count_col))
     named = counts.join(t.toppings, "topping_id").select(F.col("topping_name").alias(name_col), count_col)
     return top_k(named, [F.desc(count_col), F.lower(name_col), F.col(name_col)], 1)
 
