@@ -215,6 +215,7 @@ def _dollars(total: Column, formatted: bool = True) -> Column:
 
 
 def item_count(lines: DataFrame) -> DataFrame:
+    """Pizzas ordered: every order line counts, cancelled orders included."""
     return lines.agg(F.count("pizza_id").alias("num_of_pizza_ordered"))
 
 
@@ -223,6 +224,7 @@ def item_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_count(lines: DataFrame) -> DataFrame:
+    """Distinct customer orders among the lines."""
     return lines.agg(F.count_distinct("order_id").alias("unique_customer_orders"))
 
 
@@ -243,6 +245,7 @@ def orders_by_runner_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def items_by_type(t: DeliveryTables) -> DataFrame:
+    """Delivered pizzas per pizza id."""
     return delivered_lines(t).groupBy("pizza_id").agg(F.count(F.lit(1)).alias("num_of_pizzas"))
 
 
@@ -290,6 +293,7 @@ def change_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def both_changes(t: DeliveryTables) -> DataFrame:
+    """Delivered pizzas that carry both exclusions and extras."""
     both = F.col("exclusions").isNotNull() & F.col("extras").isNotNull()
     return delivered_lines(t).agg(
         F.count(F.when(both, F.lit(1))).alias("pizzas_delivered_with_exclusions_and_extras")
@@ -301,6 +305,7 @@ def both_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_volume(lines: DataFrame) -> DataFrame:
+    """Pizzas ordered per hour of the day (0-23), days merged."""
     return lines.groupBy(F.hour("order_time").alias("hour_of_day")).agg(
         F.count(F.lit(1)).alias("num_of_pizzas")
     )
@@ -311,6 +316,7 @@ def hourly_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekday_volume(lines: DataFrame) -> DataFrame:
+    """Distinct orders per weekday name of the order time."""
     return lines.groupBy(weekday_name("order_time").alias("day_of_week")).agg(
         F.count_distinct("order_id").alias("num_of_orders")
     )

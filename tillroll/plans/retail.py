@@ -372,10 +372,12 @@ def impact(sales: DataFrame, weeks: int, year: int = CHANGE_YEAR, after_minus_be
 
 
 def impact_4w_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """2020 sales in the 4 weeks before the change week against the 4 weeks from it."""
     return impact(_sales(spark, data_dir), 4)
 
 
 def impact_12w_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """2020 sales in the 12 weeks before the change week against the 12 weeks from it."""
     return impact(_sales(spark, data_dir), 12)
 
 
@@ -410,10 +412,12 @@ def impact_all_years_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impact_years_4w_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 4-week rows of the year-by-span impact table, by year."""
     return impact_all_years(_sales(spark, data_dir), spans=(4,)).orderBy("year")
 
 
 def impact_years_12w_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 12-week rows of the year-by-span impact table, by year."""
     return impact_all_years(_sales(spark, data_dir), spans=(12,)).orderBy("year")
 
 
