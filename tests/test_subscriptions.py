@@ -165,3 +165,25 @@ def test_repeated_loads_are_removed_before_the_customer_shuffle(spark):
     assert re.search(r"hashpartitioning\(customer_id#\d+L, \d+\)", by_customer)
     below = "\n".join(lines[exchanges[1] + 1 :])
     assert "HashAggregate" in below
+
+
+def test_repeated_loads_of_a_hot_customer_are_spread_over_tasks(spark):
+    # Made-up events: customer 1 holds nearly every row, each loaded three times.
+    from pyspark.sql import functions as F
+
+    rows = [(1, i % 5, D(2020, 1, 1) + dt.timedelta(days=i)) for i in range(200)] * 3
+    rows += [(2, 0, D(2020, 1, 1))]
+    events = S.distinct_events(_events(spark, rows))
+    # Adaptive execution would merge these tiny partitions into one; the partitioning itself is
+    # what is checked here.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        hot = events.where(F.col("customer_id") == 1)
+        spread = hot.select(F.spark_partition_id().alias("p")).distinct().count()
+        n = hot.count()
+    finally:
+        spark.conf.set(key, before)
+    assert spread > 1
+    assert n == 200
