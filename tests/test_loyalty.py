@@ -131,3 +131,25 @@ def test_hot_customer_plans_have_no_row_level_window(spark):
     plan = L.member_rank(t)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert F is not None
+
+
+def test_member_rank_spreads_a_hot_buyer_before_ranking(spark):
+    # Made-up purchases: customer 1 buys every day, several times a day, and joins mid-way.
+    rows = [(1, D(2021, 1, 1) + dt.timedelta(days=i), 1 + i % 3) for i in range(60)] * 4
+    t = _tables(spark, rows + [(2, D(2021, 1, 5), 2)], [(1, D(2021, 1, 31))])
+    compact = L._flagged_compact(t)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    # Adaptive execution would merge these tiny partitions into one; the partitioning itself is
+    # what is checked here.
+    spark.conf.set(key, "false")
+    try:
+        spread = compact.where(F.col("customer_id") == 1).select(F.spark_partition_id()).distinct().count()
+        ranked = L.member_rank(t).where(F.col("customer_id") == 1).collect()
+    finally:
+        spark.conf.set(key, before)
+    assert spread > 1
+    ranks = sorted((r.order_date, r.ranking) for r in ranked if r.member == "Y")
+    # 30 member days (31 Jan to 1 Mar), 4 rows each: day k's rows rank 4 * k + 1.
+    assert [r for _, r in ranks] == [4 * (i // 4) + 1 for i in range(120)]
+    assert all(r.ranking is None for r in ranked if r.member == "N")
