@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import re
 from collections import defaultdict
 
 import pytest
@@ -138,3 +139,25 @@ def test_every_job_is_checked():
     for name in JOBS:
         per_module[name.split(".")[0]] += 1
     assert per_module == {"loyalty": 16, "delivery": 35, "subscriptions": 18, "ledger": 29, "retail": 19}
+
+
+@pytest.mark.parametrize(
+    "job,read_schema,pushed",
+    [
+        (ledger.unique_nodes_job, "struct<node_id:int>", "IsNotNull(node_id)"),
+        (
+            subscriptions.annual_upgrades_job,
+            "struct<customer_id:bigint,plan_id:int,start_date:date>",
+            "EqualTo(plan_id,3)",
+        ),
+        (delivery.hourly_volume_job, "struct<order_time:timestamp_ntz>", None),
+        (loyalty.visit_days_job, "struct<customer_id:bigint,order_date:date>", None),
+    ],
+    ids=["unique_nodes", "annual_upgrades", "hourly_volume", "visit_days"],
+)
+def test_scans_read_only_needed_columns_and_push_filters(spark, job, read_schema, pushed):
+    plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan)
+    assert schemas == [read_schema]
+    if pushed:
+        assert pushed in plan
