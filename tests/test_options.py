@@ -88,6 +88,10 @@ def test_ledger_by_year_keeps_years_apart(spark):
     assert active == {(2021, "January"): 1}
     interest = {(r.year, r.month): r.monthly_data_allocation_including_interest for r in B.alloc_interest(txns, by_year=True).collect()}
     assert set(interest) == {(2020, 1), (2021, 1)}
+    merged_rt = [(r.month_num, r.real_time_balance) for r in B.alloc_realtime(txns).collect()]
+    assert merged_rt == [(1, 29)]
+    split_rt = sorted((r.year, r.month_num, r.real_time_balance) for r in B.alloc_realtime(txns, by_year=True).collect())
+    assert split_rt == [(2020, 1, 10), (2021, 1, 29)]
 
 
 def test_month_end_balance_fill_gaps(spark):

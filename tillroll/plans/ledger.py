@@ -865,17 +865,29 @@ FROM a LEFT JOIN mean ON mean.m = a.m GROUP BY a.m
 """
 
 
-def alloc_realtime(txns: DataFrame, months=REALTIME_MONTHS) -> DataFrame:
-    """Bank-wide cumulative net flow at the end of each listed month number (years merged)."""
-    monthly = txns.groupBy(F.month("txn_date").alias("month_num")).agg(_sum0(flow()).alias("total"))
-    upto = Window.orderBy("month_num").rowsBetween(Window.unboundedPreceding, 0)
+def alloc_realtime(txns: DataFrame, months=REALTIME_MONTHS, by_year: bool = False) -> DataFrame:
+    """Bank-wide cumulative net flow at the end of each listed month number.
+
+    Months merge across years (the flow of every January is one month); ``by_year=True`` keeps
+    calendar months apart, accumulates them in calendar order and adds a ``year`` column. The
+    running window runs over one row per month.
+    """
+    keys = [F.month("txn_date").cast("int").alias("month_num")]
+    leading = []
+    if by_year:
+        keys.insert(0, F.year("txn_date").cast("int").alias("year"))
+        leading = ["year"]
+    monthly = txns.groupBy(*keys).agg(_sum0(flow()).alias("total"))
+    upto = Window.orderBy(*leading, "month_num").rowsBetween(Window.unboundedPreceding, 0)
     return (
         monthly.select(
-            F.col("month_num").cast("int"),
+            *leading,
+            "month_num",
             F.sum("total").over(upto).cast("long").alias("real_time_balance"),
         )
         .where(F.col("month_num").isin(*months))
         .select(
+            *leading,
             "month_num",
             month_name(F.make_date(F.lit(2000), F.col("month_num"), F.lit(1))).alias("month_name"),
             "real_time_balance",
