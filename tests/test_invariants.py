@@ -161,3 +161,14 @@ def test_scans_read_only_needed_columns_and_push_filters(spark, job, read_schema
     assert schemas == [read_schema]
     if pushed:
         assert pushed in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    [delivery.order_summary_job, delivery.top_extra_job, ledger.growth_share_job, loyalty.member_rank_job],
+    ids=["order_summary", "top_extra", "growth_share", "member_rank"],
+)
+def test_reports_read_each_input_once(spark, job):
+    plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    tables = re.findall(r"Location: [^\n]*?/(\w+)\.parquet\]", plan)
+    assert tables and len(tables) == len(set(tables)), tables
