@@ -121,3 +121,13 @@ def test_weekday_uses_day_of_month_rule(spark):
     assert got == {dt.date(2020, 4, 7): "Sunday", dt.date(2020, 4, 8): "Monday"}
     real = {r.week_date: r.day_of_week for r in R.weekday(R.clean_sales(raw), calendar=True).collect()}
     assert real == {dt.date(2020, 4, 7): "Tuesday", dt.date(2020, 4, 8): "Wednesday"}
+
+
+def test_reports_over_stored_sales_prune_years_and_agree(spark):
+    path = data_dir("sf0.01")
+    stored = R.clean_sales_job(spark, path)
+    report = R.impact(stored, 12)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    partition_filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert "calendar_year" in partition_filters
+    assert [tuple(r) for r in report.collect()] == [tuple(r) for r in R.impact_12w_job(spark, path).collect()]
