@@ -1,0 +1,13 @@
+"""Column names that a frame does not have yet."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def unused_prefix(df: DataFrame, start: str = "_") -> str:
+    """A prefix that no column of ``df`` begins with, whatever the case of its letters."""
+    taken = [c.lower() for c in df.columns]
+    while any(c.startswith(start) for c in taken):
+        start += "_"
+    return start
