@@ -16,16 +16,14 @@ import hashlib
 import heapq
 import os
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import ahocorasick
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillroll.llm.frames import map_texts
 from tillroll.sources import table_path
 
 BLANK = "▁"
@@ -180,37 +178,32 @@ def encode_and_decode(docs: DataFrame, model: bytes, text: str, keep: Sequence[s
     joined by commas) and ``decoded_sha256`` (of the decoded text). ``with_ids`` adds the ids
     themselves as ``token_ids``. A null text has no ids.
     """
-    results = {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
+    results = pa.schema([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())])
     if with_ids:
-        results["token_ids"] = pa.list_(pa.int32())
+        results = results.append(pa.field("token_ids", pa.list_(pa.int32())))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def coded(texts: pa.Array) -> list[pa.Array]:
         coder, known = _coder(model)
-        for batch in batches:
-            out: list[list] = [[] for _ in results]
-            for value in batch.column(0).to_pylist():
-                words = words_of(value)
-                if len(known) > CACHED_WORDS:
-                    known.clear()
-                    coder.forget()
-                for word in set(words).difference(known):
-                    ids = coder.encode_word(word)
-                    known[word] = (",".join(map(str, ids)), coder.decode_bytes(ids))
-                coded = [known[word] for word in words]
-                joined = ",".join([ids for ids, _ in coded])
-                decoded = b"".join([spelled for _, spelled in coded])
-                out[0].append(joined.count(",") + 1 if words else 0)
-                out[1].append(hashlib.sha256(joined.encode()).hexdigest())
-                out[2].append(hashlib.sha256(decoded.removeprefix(b" ")).hexdigest())
-                if with_ids:
-                    out[3].append([int(i) for i in joined.split(",")] if words else [])
-            columns = [pa.array(x, kind) for x, kind in zip(out, results.values(), strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], *columns], names=[*keep, *results])
-
-    schema = T.StructType(
-        [*(docs.schema[c] for c in keep), *from_arrow_schema(pa.schema([*results.items()])).fields]
-    )
-    return docs.select(F.col(text).alias("text"), *keep).mapInArrow(run, schema)
+        out: list[list] = [[] for _ in results]
+        for value in texts.to_pylist():
+            words = words_of(value)
+            if len(known) > CACHED_WORDS:
+                known.clear()
+                coder.forget()
+            for word in set(words).difference(known):
+                ids = coder.encode_word(word)
+                known[word] = (",".join(map(str, ids)), coder.decode_bytes(ids))
+            pairs = [known[word] for word in words]
+            joined = ",".join([ids for ids, _ in pairs])
+            decoded = b"".join([spelled for _, spelled in pairs])
+            out[0].append(joined.count(",") + 1 if words else 0)
+            out[1].append(hashlib.sha256(joined.encode()).hexdigest())
+            out[2].append(hashlib.sha256(decoded.removeprefix(b" ")).hexdigest())
+            if with_ids:
+                out[3].append([int(i) for i in joined.split(",")] if words else [])
+        return [pa.array(x, kind) for x, kind in zip(out, results.types, strict=True)]
+
+    return map_texts(docs, text, keep, results, coded)
 
 
 def read_model(path: str | None = None) -> bytes:

@@ -1,9 +1,9 @@
 """Document quality by weak supervision: rules vote, their accuracies are learned, nothing is hand-weighted.
 
-Each rule looks at one property of a text and votes good, votes bad or abstains. No rule is
-trusted: expectation-maximisation over the votes of the whole corpus estimates how often each
-rule is right on good and on bad documents, and the share of good documents. A document's
-verdict is the posterior probability that it is good given its votes.
+Each rule looks at one property of a text and votes good, votes bad or abstains. No rule decides
+alone: expectation-maximisation over the votes of the whole corpus estimates how often each rule
+votes bad on good documents and on those with each kind of defect, and how common these are. A
+document's verdict is the posterior probability that it is good given its votes.
 
 Only the number of documents per combination of votes leaves the cluster. There are at most
 ``3 ** len(RULES)`` combinations, whatever the size of the corpus.
@@ -11,18 +11,19 @@ Only the number of documents per combination of votes leaves the cluster. There
 
 from __future__ import annotations
 
+import functools
 import math
+import operator
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tillroll.llm.names import unused_prefix
+from tillroll.llm.frames import map_texts, unused_prefix
 from tillroll.llm.words import TextChunk, mix, sequence_hashes, text_chunks
 from tillroll.sources import checkpoint_root, table_path
 
@@ -31,6 +32,7 @@ REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 KEEP_PROBABILITY = 0.5
+MOST_FALSE_ALARMS = 0.01
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_stutters"]
 
@@ -95,31 +97,25 @@ def measure(docs: DataFrame, text: str, keep: Sequence[str], prefix: str = "") -
     """
     is_symbol = np.zeros(256, dtype=bool)
     is_symbol[list(SYMBOLS.encode())] = True
-    names = [*keep, *(prefix + m for m in MEASURES)]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.zeros((len(MEASURES), 0), np.int64)]
-            for chunk in text_chunks(batch.column(0)):
-                found.append(
-                    np.stack(
-                        [
-                            np.diff(chunk.bounds),
-                            chunk.per_text(chunk.in_word & ((chunk.data & 0xC0) != 0x80)),
-                            chunk.per_text(is_symbol[chunk.data]),
-                            duplicate_lines(chunk),
-                            chunk.words_per_text(repeated_words(chunk)),
-                            chunk.words_per_text(stutters(chunk)),
-                        ]
-                    )
+
+    def measured(texts: pa.Array) -> list[pa.Array]:
+        found = [np.zeros((len(MEASURES), 0), np.int64)]
+        for chunk in text_chunks(texts):
+            found.append(
+                np.stack(
+                    [
+                        np.diff(chunk.bounds),
+                        chunk.per_text(chunk.in_word & ((chunk.data & 0xC0) != 0x80)),
+                        chunk.per_text(is_symbol[chunk.data]),
+                        duplicate_lines(chunk),
+                        chunk.words_per_text(repeated_words(chunk)),
+                        chunk.words_per_text(stutters(chunk)),
+                    ]
                 )
-            measured = [pa.array(x) for x in np.concatenate(found, axis=1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], *measured], names=names)
+            )
+        return [pa.array(x) for x in np.concatenate(found, axis=1)]
 
-    schema = T.StructType(
-        [*(docs.schema[c] for c in keep), *(T.StructField(prefix + m, T.LongType(), False) for m in MEASURES)]
-    )
-    return docs.select(F.col(text).alias("text"), *keep).mapInArrow(run, schema)
+    return map_texts(docs, text, keep, pa.schema([(prefix + m, pa.int64()) for m in MEASURES]), measured)
 
 
 def _votes(prefix: str = "") -> list[Column]:
@@ -138,50 +134,62 @@ def _votes(prefix: str = "") -> list[Column]:
 class VoteModel:
     """What the votes are worth.
 
-    ``good_share`` is the share of good documents; rule ``j`` votes good on a good document with
-    probability ``right_on_good[j]`` and bad on a bad one with ``right_on_bad[j]``, if it votes.
+    A document is good or has a defect; there is one kind of defect for each rule, which that rule
+    is the first to notice. ``shares`` has the share of good documents, then of each kind of
+    defect. ``says_bad[c][j]`` is how often rule ``j`` votes bad on documents of kind ``c``, if it
+    votes.
     """
 
-    good_share: float
-    right_on_good: tuple[float, ...]
-    right_on_bad: tuple[float, ...]
+    shares: tuple[float, ...]
+    says_bad: tuple[tuple[float, ...], ...]
 
-    def log_odds(self, votes: np.ndarray) -> np.ndarray:
-        """Log odds of being good for each row of votes."""
-        g, b = np.array(self.right_on_good), np.array(self.right_on_bad)
-        for_good, for_bad = np.log(g / (1 - b)), np.log((1 - g) / b)
-        return np.log(self.good_share / (1 - self.good_share)) + (votes == 1) @ for_good + (votes == -1) @ for_bad
+    def kinds(self, votes: np.ndarray) -> np.ndarray:
+        """The probability of each kind for each row of votes."""
+        bad = np.array(self.says_bad).T
+        logs = np.log(self.shares) + (votes == -1) @ np.log(bad) + (votes == 1) @ np.log(1 - bad)
+        likely = np.exp(logs - logs.max(axis=1, keepdims=True))
+        return likely / likely.sum(axis=1, keepdims=True)
 
     def probability(self, votes: Sequence[Column]) -> Column:
         """Posterior probability that a document is good."""
-        odds = F.lit(math.log(self.good_share / (1 - self.good_share)))
-        for vote, g, b in zip(votes, self.right_on_good, self.right_on_bad, strict=True):
-            worth = F.when(vote == 1, math.log(g / (1 - b))).when(vote == -1, math.log((1 - g) / b))
-            odds = odds + worth.otherwise(0.0)
-        return 1 / (1 + F.exp(-odds))
+        odds = []
+        for c in range(1, len(self.shares)):
+            log = F.lit(math.log(self.shares[c] / self.shares[0]))
+            for vote, good, bad in zip(votes, self.says_bad[0], self.says_bad[c], strict=True):
+                worth = F.when(vote == -1, math.log(bad / good)).when(vote == 1, math.log((1 - bad) / (1 - good)))
+                log = log + worth.otherwise(0.0)
+            odds.append(F.exp(log))
+        return 1 / (1 + functools.reduce(operator.add, odds))
 
 
-def fit_votes(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) -> VoteModel:
+def fit_votes(votes: np.ndarray, counts: np.ndarray, rounds: int = 300) -> VoteModel:
     """Expectation-maximisation over vote combinations and how many documents cast each.
 
-    It starts from rules that are mostly right and a mostly good corpus. A few imagined
-    documents that agree with this start keep every probability away from 0 and 1, so a rule
-    that never votes, or an empty corpus, leaves it as it was.
+    It starts from a mostly good corpus, on which rules rarely vote bad, and from defects that
+    their own rule mostly notices. Imagined documents that agree with this start, a thousandth of
+    the corpus, keep every probability away from 0 and 1. So a rule that never votes, or an empty
+    corpus, leaves it as it was. Rules vote bad only on what hardly any good text shows; that they
+    do so on at most ``MOST_FALSE_ALARMS`` of the good documents is taken as given, or else a common
+    defect that no other rule sees would pass for normal.
     """
     m = votes.shape[1]
-    model = VoteModel(0.8, (0.9,) * m, (0.6,) * m)
+    start = np.vstack([np.full(m, MOST_FALSE_ALARMS / 2), np.where(np.eye(m) > 0, 0.9, 0.1)])
+    start_shares = np.array([0.9, *[0.1 / m] * m])
     unit = 1.0 + 0.001 * counts.sum()
+
+    def model(shares: np.ndarray, says_bad: np.ndarray) -> VoteModel:
+        return VoteModel(tuple(shares.tolist()), tuple(tuple(row) for row in says_bad.tolist()))
+
+    shares, says_bad = start_shares, start
     for _ in range(rounds):
-        good = counts / (1 + np.exp(-model.log_odds(votes)))
-        bad = counts - good
-        g = (good @ (votes == 1) + 0.9 * unit) / (good @ (votes != 0) + unit)
-        b = (bad @ (votes == -1) + 0.6 * unit) / (bad @ (votes != 0) + unit)
-        share = (good.sum() + 0.8 * unit) / (counts.sum() + unit)
-        fitted = VoteModel(float(share), tuple(map(float, g)), tuple(map(float, b)))
-        if np.allclose(fitted.right_on_good + fitted.right_on_bad, model.right_on_good + model.right_on_bad, atol=1e-7):
-            return fitted
-        model = fitted
-    return model
+        of_kind = model(shares, says_bad).kinds(votes) * counts[:, None]
+        before = says_bad
+        says_bad = (of_kind.T @ (votes == -1) + start * unit) / (of_kind.T @ (votes != 0) + unit)
+        says_bad[0] = np.minimum(says_bad[0], MOST_FALSE_ALARMS)
+        shares = (of_kind.sum(axis=0) + start_shares * unit) / (counts.sum() + unit)
+        if np.allclose(before, says_bad, atol=1e-6):
+            break
+    return model(shares, says_bad)
 
 
 def learn(measured: DataFrame, prefix: str = "") -> VoteModel:
