@@ -1,7 +1,8 @@
 """Web archives: write pages as WARC records, and read archives with a Spark data source.
 
 Writing uses Spark's text writer. A record ends with two line breaks, which is what the writer
-puts after each row, so its files are valid archives and a lost executor leaves nothing behind.
+puts after each row, so its compressed files are valid archives and a lost executor leaves nothing
+behind.
 
 The reader plans a partition per file. It parses a record's headers first and jumps over the
 block of any record that the query's filters on type or headers rule out; payloads are decoded
@@ -97,7 +98,7 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0, date: str =
         records.join(kept, F.col("digest") == F.col("same"), "left")
         .withColumn("block", block)
         .select(F.concat(headers.cast("binary"), F.col("block")).cast("string").alias("value"))
-        .write.option("lineSep", CRLF * 2)
+        .write.options(lineSep=CRLF * 2, compression="gzip")
         .text(path)
     )
 
