@@ -166,16 +166,17 @@ def fit_votes(votes: np.ndarray, counts: np.ndarray, rounds: int = 300) -> VoteM
     """Expectation-maximisation over vote combinations and how many documents cast each.
 
     It starts from a mostly good corpus, on which rules rarely vote bad, and from defects that
-    their own rule mostly notices. Imagined documents that agree with this start, a thousandth of
-    the corpus, keep every probability away from 0 and 1. So a rule that never votes, or an empty
+    their own rule mostly notices. Imagined documents that agree with this start, ten and a thousandth
+    of the corpus for each defect and ten times as many good ones, keep every probability away from 0 and 1. So a rule that never votes, or an empty
     corpus, leaves it as it was. Rules vote bad only on what hardly any good text shows; that they
     do so on at most ``MOST_FALSE_ALARMS`` of the good documents is taken as given, or else a common
     defect that no other rule sees would pass for normal.
     """
     m = votes.shape[1]
-    start = np.vstack([np.full(m, MOST_FALSE_ALARMS / 2), np.where(np.eye(m) > 0, 0.9, 0.1)])
+    start = np.vstack([np.full(m, MOST_FALSE_ALARMS / 5), np.where(np.eye(m) > 0, 0.9, 0.1)])
     start_shares = np.array([0.9, *[0.1 / m] * m])
-    unit = 1.0 + 0.001 * counts.sum()
+    unit = 10 + 0.001 * counts.sum()
+    imagined = unit * np.array([[10.0], *[[1.0]] * m])
 
     def model(shares: np.ndarray, says_bad: np.ndarray) -> VoteModel:
         return VoteModel(tuple(shares.tolist()), tuple(tuple(row) for row in says_bad.tolist()))
@@ -184,7 +185,7 @@ def fit_votes(votes: np.ndarray, counts: np.ndarray, rounds: int = 300) -> VoteM
     for _ in range(rounds):
         of_kind = model(shares, says_bad).kinds(votes) * counts[:, None]
         before = says_bad
-        says_bad = (of_kind.T @ (votes == -1) + start * unit) / (of_kind.T @ (votes != 0) + unit)
+        says_bad = (of_kind.T @ (votes == -1) + start * imagined) / (of_kind.T @ (votes != 0) + imagined)
         says_bad[0] = np.minimum(says_bad[0], MOST_FALSE_ALARMS)
         shares = (of_kind.sum(axis=0) + start_shares * unit) / (counts.sum() + unit)
         if np.allclose(before, says_bad, atol=1e-6):
