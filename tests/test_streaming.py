@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, data_dir, duck
-from tillroll.sources import SCHEMAS
+from tillroll.sources import SCHEMAS, checkpoint_root
 from tillroll.streaming import live
 from tillroll.streaming.upsert import read_current, upsert
 
@@ -74,6 +74,23 @@ def test_upsert_is_idempotent_and_keeps_untouched_keys(spark):
     assert got == want
 
 
+def test_a_batch_is_computed_once_and_leaves_no_copies(spark):
+    root = tempfile.mkdtemp(prefix="upsert-once-")
+    upsert(spark.range(20).selectExpr("id AS k", "id AS v"), f"{root}/t", ["k"], buckets=4)
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(rows):
+        for row in rows:
+            computed.add(1)
+            yield row
+
+    before = {f for f, _, _ in os.walk(checkpoint_root(spark).removeprefix("file:"))}
+    batch = spark.createDataFrame(spark.sparkContext.parallelize([(3, 1), (25, 2)], 1).mapPartitions(count), "k long, v long")
+    upsert(batch, f"{root}/t", ["k"], buckets=4)
+    assert computed.value == 2 and read_current(spark, f"{root}/t").count() == 21
+    assert {f for f, _, _ in os.walk(checkpoint_root(spark).removeprefix("file:"))} == before
+
+
 def test_balance_aggregate_matches_batch_rules(spark):
     txns = spark.createDataFrame(
         [

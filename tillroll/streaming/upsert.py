@@ -8,8 +8,10 @@ those rows into a Parquet table that holds one row per key, replacing each key's
   rewrites the buckets it touched, using dynamic partition overwrite; other buckets are left as
   they are.
 - The rewritten bucket content is (old rows of the touched buckets whose key is not in the
-  batch) plus (the batch rows). It is materialised with a reliable ``checkpoint`` into the
-  session's checkpoint folder before the write, so the write never reads the files it replaces.
+  batch) plus (the batch rows). Spark stages the new files of an overwritten partition and puts
+  them in place only when all are written, so the buckets can be read while they are rewritten.
+- A micro-batch is computed once: it is kept while its buckets are merged. Its rows are grouped by
+  bucket before the write, so a bucket is one file.
 - Replaying a micro-batch after a failure writes the same rows again: the sink is idempotent,
   and with the stream's checkpointed offsets and state each input row is applied exactly once.
 """
@@ -23,8 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.sources import checkpoint_root
-
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 64
 
@@ -41,10 +41,12 @@ def read_current(spark: SparkSession, path: str, columns: Sequence[str] | None =
 
 
 def upsert(batch: DataFrame, path: str, key: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> None:
-    """Replace the rows of ``path`` whose key appears in ``batch`` with the batch rows."""
+    """Replace the rows of ``path`` whose key appears in ``batch`` with the batch rows.
+
+    Choose ``buckets`` for the number of keys expected: a batch rewrites each bucket that it touches.
+    """
     spark = batch.sparkSession
-    checkpoint_root(spark)
-    updates = _bucketed(batch, key, buckets)
+    updates = _bucketed(batch, key, buckets).persist()
     try:
         current = spark.read.schema(updates.schema).parquet(path)
     except AnalysisException:
@@ -54,13 +56,17 @@ def upsert(batch: DataFrame, path: str, key: Sequence[str], buckets: int = DEFAU
     else:
         touched = updates.select(BUCKET).distinct()
         kept = current.join(touched, BUCKET, "left_semi").join(updates.select(*key), list(key), "left_anti")
-        merged = kept.unionByName(updates).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+        merged = kept.unionByName(updates)
+    try:
+        (
+            merged.repartition(BUCKET)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(path)
+        )
+    finally:
+        updates.unpersist()
 
 
 def upsert_sink(path: str, key: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Callable[[DataFrame, int], None]:
