@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, data_dir, duck
+from tillroll.operators import expand_counts
 from tillroll.plans import loyalty as L
 from tillroll.sources import SCHEMAS
 
@@ -153,3 +154,12 @@ def test_member_rank_spreads_a_hot_buyer_before_ranking(spark):
     # 30 member days (31 Jan to 1 Mar), 4 rows each: day k's rows rank 4 * k + 1.
     assert [r for _, r in ranks] == [4 * (i // 4) + 1 for i in range(120)]
     assert all(r.ranking is None for r in ranked if r.member == "N")
+
+
+def test_repeats_are_written_in_blocks_spread_over_tasks(spark):
+    counted = spark.createDataFrame([("hot", 2345), ("one", 1), ("two", 2)], "item string, n long")
+    rows = expand_counts(counted, block=10)
+    assert rows.columns == ["item"]
+    assert dict(rows.groupBy("item").count().collect()) == {"hot": 2345, "one": 1, "two": 2}
+    sizes = rows.where("item = 'hot'").groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) > 4 and max(r["count"] for r in sizes) < 1200
