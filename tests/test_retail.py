@@ -96,7 +96,12 @@ def test_impact_signs_and_zero_before(spark):
     (flipped,) = R.impact(sales, 4, after_minus_before=True).collect()
     assert flipped.absolute_change == 50
     years = {(r.year, r.time_period_weeks): (r.absolute_change, r.percent_change) for r in R.impact_all_years(sales).collect()}
-    assert years == {(2020, 4): (50, 50.0), (2020, 12): (50, 50.0), (2019, 4): (80, None), (2019, 12): (80, None)}
+    assert years == {(2020, 4): (50, 50.0), (2020, 12): (50, 50.0), (2019, 4): (80, None), (2019, 12): (80, None)} | {
+        (2018, 4): (0, None),
+        (2018, 12): (0, None),
+    }
+    (nothing,) = R.impact(sales.where("calendar_year = 2019"), 12).collect()
+    assert (nothing.absolute_change, nothing.percent_change) == (0, None)
 
 
 def test_impact_by_dimension_keeps_null_values(spark):

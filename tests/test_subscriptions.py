@@ -187,3 +187,11 @@ def test_repeated_loads_of_a_hot_customer_are_spread_over_tasks(spark):
         spark.conf.set(key, before)
     assert spread > 1
     assert n == 200
+
+
+def test_churn_is_counted_per_customer_and_defined_without_events(spark):
+    events = spark.createDataFrame([], SCHEMAS["plan_events"])
+    assert tuple(S.churn_rate(events).first()) == (0, None)
+    assert tuple(S.trial_churn(events).first()) == (0, None)
+    for report in (S.churn_rate, S.trial_churn):
+        assert "Expand" not in report(events)._jdf.queryExecution().executedPlan().toString()

@@ -62,7 +62,8 @@ def before_after(
     For span k: before covers periods ``event_period - k .. event_period - 1`` and after covers
     ``event_period .. event_period + k - 1`` of the same year. One scan: the rows are reduced to
     per-period totals (map-side combined), each total is fanned out to the spans it falls in,
-    and a second small aggregate gives ``year, span, *by, before, after``.
+    and a second small aggregate gives ``year, span, *by, before, after``. With ``years`` and
+    without ``by``, every listed year and span has a row, with totals of 0 if nothing falls in it.
 
     Spans must stay inside periods ``1..periods_in_year``: a span that would reach into the
     previous or next year is rejected rather than silently cut short.
@@ -85,7 +86,13 @@ def before_after(
     in_before = (p >= F.lit(event_period) - F.col("span")) & (p < F.lit(event_period))
     in_after = (p >= F.lit(event_period)) & (p < F.lit(event_period) + F.col("span"))
     fanned = fanned.where(in_before | in_after)
-    return fanned.groupBy(year, "span", *by).agg(
+    totals = fanned.groupBy(year, "span", *by).agg(
         F.coalesce(F.sum(F.when(in_before, F.col("_v"))), F.lit(0)).cast("long").alias("before"),
         F.coalesce(F.sum(F.when(in_after, F.col("_v"))), F.lit(0)).cast("long").alias("after"),
     )
+    if years is None or by:
+        return totals
+    listed = df.sparkSession.createDataFrame(
+        [(y, k) for y in years for k in spans], T.StructType([df.schema[year], totals.schema["span"]])
+    )
+    return listed.join(totals, [year, "span"], "left").fillna(0, ["before", "after"])

@@ -76,7 +76,7 @@ def clean_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store distinct events with known plans and their names; unknown plans go to quarantine."""
     events = distinct_events(load(spark, data_dir)).withColumn("plan_name", plan_name())
     reason = F.when(~known_plan(), F.lit("unknown_plan"))
-    valid, _ = replace_with_quarantine(events, "subs_clean_events", reason)
+    valid, _ = replace_with_quarantine(events, "subs_clean_events", reason, data_dir)
     return valid
 
 
@@ -206,9 +206,9 @@ WHERE e.start_date >= DATE '2021-01-01' GROUP BY p.plan_name
 
 def churn_rate(events: DataFrame) -> DataFrame:
     """All customers and the percent who ever churned, rounded half up to 1 decimal."""
-    churned = F.count_distinct(F.when(F.col("plan_id") == CHURN, F.col(KEY)))
-    total = F.count_distinct(KEY)
-    return events.agg(
+    per_customer = events.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.max(F.col("plan_id") == CHURN).alias("churned"))
+    churned, total = F.count_if("churned"), F.count(F.lit(1))
+    return per_customer.agg(
         total.cast("long").alias("customer_count"),
         ratio_half_up(churned, total, scale=1, factor=100).alias("percentage_of_churned_customer"),
     )
@@ -246,14 +246,12 @@ def trial_churn(events: DataFrame, as_percent: bool = False) -> DataFrame:
     """
     nexts = with_next_plan(events)
     churned_now = (F.col("plan_id") == TRIAL) & (F.col("next_plan") == CHURN)
-    counts = nexts.agg(
-        F.count_distinct(F.when(churned_now, F.col(KEY))).alias("churned"),
-        F.count_distinct(KEY).alias("total"),
-    )
+    per_customer = nexts.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.max(churned_now).alias("churned_now"))
+    counts = per_customer.agg(F.count_if("churned_now").alias("churned"), F.count(F.lit(1)).alias("total"))
     if as_percent:
         share = ratio_half_up("churned", "total", scale=0, factor=100).cast("long")
     else:
-        share = F.ceil(F.col("churned").cast("double") / F.col("total").cast("double")).cast("long")
+        share = F.ceil(F.try_divide(F.col("churned").cast("double"), F.col("total").cast("double"))).cast("long")
     return counts.select(
         F.col("churned").cast("long").alias("customers_churned"),
         share.alias("percent_of_customer_straight_after_trial"),
