@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.conftest import assert_same_rows, data_dir, duck
+from tillroll.functions import id_list
+from tillroll.operators.bom import names_of, with_name_map
 from tillroll.plans import delivery as D
 from tillroll.sources import SCHEMAS
 
@@ -140,25 +144,48 @@ def test_net_revenue_is_exact(spark):
     assert row.restaurant_earnings == "$ 27.94"
 
 
-def test_name_lookup_fallback_join_matches_literal_map(spark):
-    from pyspark.sql import functions as F
-
-    from tillroll.functions import id_list
-    from tillroll.operators.bom import names_of, with_name_map
-
+def test_names_come_from_a_catalog_of_any_size(spark):
     t = _tables(spark, [(1, 9, 1, "4, 1", "6, 99", T0), (2, 9, 1, "4, 1", None, T0), (3, 9, 1, None, None, T0)])
     lines = D.clean_lines(t.lines)
-    cols = ["exclusions", "extras"]
-    small = with_name_map(lines, t.toppings, "topping_id", "topping_name", cols)
-    large = with_name_map(lines, t.toppings, "topping_id", "topping_name", cols, max_entries=2)
+    more = spark.range(1000, 7000).selectExpr("CAST(id AS INT) AS topping_id", "CONCAT('Topping ', id) AS topping_name")
+    repeated = spark.createDataFrame([(1, "Zucchini")], t.toppings.schema)  # the first name of an id counts
 
-    def names(df):
-        picked = df.select("order_id", names_of(id_list("exclusions")).alias("a"), names_of(id_list("extras")).alias("b"))
+    def names(catalog):
+        named = with_name_map(lines, catalog, "topping_id", "topping_name", ["exclusions", "extras"])
+        picked = named.select("order_id", names_of(id_list("exclusions")).alias("a"), names_of(id_list("extras")).alias("b"))
         return sorted((r.order_id, tuple(r.a), tuple(r.b)) for r in picked.collect())
 
     expected = [(1, ("Cheese", "Bacon"), ("Mushrooms",)), (2, ("Cheese", "Bacon"), ()), (3, (), ())]
-    assert names(small) == names(large) == expected
-    assert "_names" in large.columns and F is not None
+    assert names(t.toppings) == names(t.toppings.union(more).union(repeated)) == expected
+
+
+def test_ids_are_kept_up_to_the_largest_and_larger_numbers_need_review(spark):
+    t = _tables(spark, [(1, 9, 1, "2147483647, 1234567890", "007", T0), (2, 9, 1, "2147483648, 5", None, T0)])
+    found = {r.order_id: (r.exclusion_ids, r.extra_ids, r.bad_tokens) for r in D.parse_choices(t.lines).collect()}
+    assert found == {1: ([2147483647, 1234567890], [7], 0), 2: ([5], [], 1)}
+
+
+def test_time_range_uses_the_time_of_each_line(spark):
+    # Made-up order whose lines were keyed in at two times: waits of 60 and 10 minutes, ride of 5.
+    later = T0 + dt.timedelta(minutes=50)
+    pickup = (T0 + dt.timedelta(minutes=60)).strftime("%Y-%m-%d %H:%M:%S")
+    t = _tables(spark, [(1, 9, 1, None, None, T0), (1, 8, 1, None, None, later)], [(1, 5, pickup, "1km", "5", None, None)])
+    assert D.time_range(t).first()[0] == 50
+
+
+def test_revenue_is_zero_when_nothing_was_delivered(spark):
+    t = _tables(spark, [(1, 9, 1, None, "1", T0)], [(1, 5, None, None, None, "Customer Cancellation", None)])
+    assert [f(t).first()[0] for f in (D.revenue, D.revenue_extras, D.revenue_premium)] == ["$ 0"] * 3
+
+
+def test_scan_checks_and_names_all_inputs(spark, tmp_root):
+    folder = os.path.join(tmp_root, "delivery_scan")
+    for name in D.DeliveryTables.TABLES.values():
+        with pytest.raises(AnalysisException):
+            D.scan(spark, folder)
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+    assert D.scan(spark, folder).columns == ["runner_id", "registration_date"]
+    assert all(spark.table(name).count() == 0 for name in D.DeliveryTables.TABLES.values())
 
 
 def test_runner_report_edges(spark):
@@ -181,6 +208,6 @@ def test_runner_report_edges(spark):
     assert (one.orders_delivered, one.success_pct, one.avg_pickup_min, one.speed_km_h, one.avg_rating) == (
         1, 50.0, 10, 30.0, 4.0
     )
-    assert (two.orders_delivered, two.avg_pickup_min, two.avg_rating) == (1, None, None)
+    assert (two.orders_delivered, two.avg_pickup_min, two.avg_rating) == (1, None, 5.0)
     assert (three.orders_delivered, three.success_pct, three.avg_pickup_min, three.avg_rating) == (0, None, None, None)
     assert (nine.registration_date, nine.avg_pickup_min, nine.speed_km_h, nine.avg_rating) == (None, 30, 24.0, None)

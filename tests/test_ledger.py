@@ -284,3 +284,11 @@ def test_running_sum_spreads_a_hot_customer_over_tasks(spark):
         spark.conf.set(key, before)
     assert spread > 1
     assert [c for _, c in got] == list(range(1, len(got) + 1))
+
+
+def test_balances_of_large_accounts_and_missing_depositors(spark):
+    large = 4 * 10**18
+    txns = _txns(spark, [(i, 1, D(2020, 1, i), "deposit" if i == 1 else "purchase", large if i == 1 else 1) for i in range(1, 5)])
+    (row,) = B.balance_stats(txns).collect()
+    assert (row.minimum, row.maximum) == (large - 3, large)
+    assert B.growth_share(txns.where("txn_type = 'purchase'")).first()[0] is None

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tillroll.plans import ledger as B
-from tillroll.sources import SCHEMAS, SchemaMismatch, read_table
+from tillroll.sources import SCHEMAS, SchemaMismatch, read_stored, read_table, replace_table
 
 
 def _write_txns(spark, folder):
@@ -73,3 +73,17 @@ def test_checkpoint_root_is_the_folder_not_the_application_subfolder(spark):
         # progress under the stable folder above it.
         assert current.startswith(root + "/")
         assert "/" not in current[len(root) + 1 :].strip("/")
+
+
+def test_stored_tables_are_kept_per_source_and_survive_a_failed_run(spark):
+    one, two = spark.range(3), spark.range(5)
+    first = replace_table(one, "test_versions", "folder/one")
+    second = replace_table(two, "test_versions", "folder/two")
+    assert (first.count(), second.count(), spark.table("test_versions").count()) == (3, 5, 5)
+    with pytest.raises(Exception, match="made up"):
+        replace_table(one.selectExpr("raise_error('made up') AS id"), "test_versions", "folder/one")
+    assert read_stored(spark, "test_versions", "folder/one").count() == 3
+    newer = replace_table(two, "test_versions", "folder/one")
+    assert first.count() == 3 and newer.count() == read_stored(spark, "test_versions", "folder/one/").count() == 5
+    with pytest.raises(FileNotFoundError):
+        read_stored(spark, "test_versions", "folder/three")

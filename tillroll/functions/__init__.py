@@ -8,27 +8,28 @@ from tillroll.functions.calendar import (
     short_day_first_date,
     weekday_name,
 )
-from tillroll.functions.lookup import bounded_lookup
 from tillroll.functions.numeric import percent, ratio_half_up, round_half_up, trunc_div
 from tillroll.functions.text import (
-    bad_token_count,
+    bad_tokens_of,
     clean_text,
     id_list,
+    ids_of,
     is_missing,
     leading_decimal,
     leading_int,
     null_if_missing,
     parse_timestamp,
+    parsed_list,
     tokens,
 )
 
 __all__ = [
-    "bad_token_count",
-    "bounded_lookup",
+    "bad_tokens_of",
     "clean_text",
     "day_mod_7_label",
     "day_of_month_week",
     "id_list",
+    "ids_of",
     "is_missing",
     "leading_decimal",
     "leading_int",
@@ -36,6 +37,7 @@ __all__ = [
     "month_name",
     "null_if_missing",
     "parse_timestamp",
+    "parsed_list",
     "percent",
     "ratio_half_up",
     "round_half_up",

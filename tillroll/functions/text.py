@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # Text that means "no value" once trimmed and lower-cased.
 MISSING_MARKERS = ("", "null")
 
-ID_TOKEN = r"^[0-9]{1,9}$"
+WHOLE_NUMBER = r"^[0-9]+$"
 
 
 def _col(c: Column | str) -> Column:
@@ -62,17 +62,29 @@ def tokens(c: Column | str) -> Column:
     return F.when(is_missing(c), F.array().cast("array<string>")).otherwise(split)
 
 
+def parsed_list(c: Column | str) -> Column:
+    """``array<struct<token, id>>``: each token with the id it names, NULL if it is no whole number
+    or one too large for an id."""
+    return F.transform(
+        tokens(c),
+        lambda t: F.struct(t.alias("token"), F.when(t.rlike(WHOLE_NUMBER), t.try_cast("int")).alias("id")),
+    )
+
+
+def ids_of(parsed: Column) -> Column:
+    """The ids of a parsed list, in written order with repeats."""
+    return F.filter(F.transform(parsed, lambda p: p["id"]), lambda i: i.isNotNull())
+
+
+def bad_tokens_of(parsed: Column) -> Column:
+    """Number of non-empty tokens of a parsed list that name no id."""
+    return F.size(F.filter(parsed, lambda p: (p["token"] != "") & p["id"].isNull()))
+
+
 def id_list(c: Column | str) -> Column:
     """Whole-number ids of a comma-separated list, in written order with repeats.
 
     ``' 1 ,5'`` gives ``[1, 5]``, ``'2, 2'`` gives ``[2, 2]``; words, blanks and missing text
     contribute nothing, so the result is never NULL.
     """
-    ids = F.filter(tokens(c), lambda t: t.rlike(ID_TOKEN))
-    return F.transform(ids, lambda t: t.cast("int"))
-
-
-def bad_token_count(c: Column | str) -> Column:
-    """Number of non-empty tokens of a list text that are not whole-number ids."""
-    bad = F.filter(tokens(c), lambda t: (t != "") & ~t.rlike(ID_TOKEN))
-    return F.size(bad)
+    return ids_of(parsed_list(c))

@@ -24,13 +24,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import (
-    bad_token_count,
+    bad_tokens_of,
     clean_text,
     day_of_month_week,
     id_list,
+    ids_of,
     leading_decimal,
     leading_int,
     null_if_missing,
+    parsed_list,
     parse_timestamp,
     percent,
     ratio_half_up,
@@ -40,7 +42,7 @@ from tillroll.functions import (
 )
 from tillroll.operators import counted, top_k
 from tillroll.operators.bom import NAME_MAP, known, multiset_counts, names_of, with_name_map
-from tillroll.sources import TableSet, replace_table, replace_with_quarantine, stored_path
+from tillroll.sources import TableSet, read_stored, replace_table, replace_with_quarantine
 
 # Prices: the premium pizza and its price, the price of any other pizza, extras, and the
 # courier's pay per km.
@@ -96,7 +98,7 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 
 def clean_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the order lines and store them as table ``delivery_clean_lines``."""
-    return replace_table(clean_lines(load(spark, data_dir).lines), "delivery_clean_lines")
+    return replace_table(clean_lines(load(spark, data_dir).lines), "delivery_clean_lines", data_dir)
 
 
 def typed_runs(runs: DataFrame) -> DataFrame:
@@ -141,20 +143,21 @@ def clean_runs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store cleaned runs as ``delivery_clean_runs``; unreadable measures are reported in the
     stored ``unreadable`` column and listed by ``unreadable_runs``."""
     typed = typed_runs(load(spark, data_dir).runs).select(*RUN_COLUMNS, "unreadable")
-    stored = replace_table(typed, "delivery_clean_runs")
+    stored = replace_table(typed, "delivery_clean_runs", data_dir)
     return stored.select(*RUN_COLUMNS)
 
 
-def unreadable_runs(spark: SparkSession) -> DataFrame:
+def unreadable_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of the stored clean table whose distance, duration or pickup text was unreadable."""
-    return spark.read.parquet(stored_path(spark, "delivery_clean_runs")).where(
-        F.col("unreadable").isNotNull()
-    )
+    return read_stored(spark, "delivery_clean_runs", data_dir).where(F.col("unreadable").isNotNull())
 
 
 def scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every delivery input with its declared schema; return the courier register."""
-    return load(spark, data_dir).couriers.select("runner_id", "registration_date")
+    """Read and check every delivery input, register each under its name, return the courier register."""
+    tables = load(spark, data_dir)
+    for attr, name in tables.TABLES.items():
+        getattr(tables, attr).createOrReplaceTempView(name)
+    return tables.couriers.select("runner_id", "registration_date")
 
 
 # --- shared derived frames ---------------------------------------------------------------------
@@ -414,9 +417,16 @@ def customer_distance_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_range(t: DeliveryTables) -> DataFrame:
-    """Longest minus shortest (wait + ride minutes) over orders with both figures."""
-    total = F.col("wait") + F.col("duration_min")
-    return order_waits(t).agg((F.max(total) - F.min(total)).cast("long").alias("delivery_time_range"))
+    """Longest minus shortest (wait + ride minutes) over order lines with both figures.
+
+    The lines of an order may have several times: its first line waited longest, its last least.
+    """
+    times = t.lines.groupBy("order_id").agg(F.min("order_time").alias("first"), F.max("order_time").alias("last"))
+    runs = times.join(typed_runs(t.runs), "order_id")
+    longest, shortest = (
+        _wait_minutes(F.col(time), F.col("pickup_time")) + F.col("duration_min") for time in ("first", "last")
+    )
+    return runs.agg((F.max(longest) - F.min(shortest)).cast("long").alias("delivery_time_range"))
 
 
 def time_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -498,21 +508,24 @@ def top_exclusion_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_choices(lines: DataFrame) -> DataFrame:
     """Per line: exclusion and extra id lists (never NULL) and the count of unreadable tokens."""
-    return lines.select(
+    parsed = lines.select(
+        "order_id", "pizza_id", parsed_list("exclusions").alias("_out"), parsed_list("extras").alias("_in")
+    )
+    return parsed.select(
         "order_id",
         "pizza_id",
-        id_list("exclusions").alias("exclusion_ids"),
-        id_list("extras").alias("extra_ids"),
-        (bad_token_count("exclusions") + bad_token_count("extras")).cast("int").alias("bad_tokens"),
+        ids_of(F.col("_out")).alias("exclusion_ids"),
+        ids_of(F.col("_in")).alias("extra_ids"),
+        (bad_tokens_of(F.col("_out")) + bad_tokens_of(F.col("_in"))).cast("int").alias("bad_tokens"),
     )
 
 
 def parse_choices_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store parsed lines as ``delivery_parsed_lines``; lines with unreadable tokens go to the
-    ``needs_review=true`` folder of the same table, written in the same pass."""
+    ``row_status=needs_review`` folder of the same table, written in the same pass."""
     parsed = parse_choices(load(spark, data_dir).lines)
     review = F.when(F.col("bad_tokens") > 0, F.lit("needs_review"))
-    valid, rejected = replace_with_quarantine(parsed, "delivery_parsed_lines", review)
+    valid, rejected = replace_with_quarantine(parsed, "delivery_parsed_lines", review, data_dir)
     return valid.unionByName(rejected.drop("reason"))
 
 
@@ -643,7 +656,7 @@ def _delivered_choices(t: DeliveryTables) -> DataFrame:
 
 def revenue(t: DeliveryTables, formatted: bool = True) -> DataFrame:
     """Delivered revenue, 12 for the premium pizza and 10 for others, as '$ N' (or the number)."""
-    total = F.sum(_base_price() * F.col("lines"))
+    total = F.coalesce(F.sum(_base_price() * F.col("lines")), F.lit(0))
     return _delivered_choices(t).agg(_dollars(total.cast("long"), formatted).alias("total_earnings"))
 
 
@@ -659,7 +672,7 @@ def _extras_revenue(t: DeliveryTables, cheese_price: int, formatted: bool = True
         F.lit(0),
         lambda acc, n: acc + F.when(n == CHEESE, F.lit(cheese_price)).otherwise(F.lit(EXTRA_PRICE)),
     )
-    total = F.sum((_base_price() + extra) * F.col("lines"))
+    total = F.coalesce(F.sum((_base_price() + extra) * F.col("lines")), F.lit(0))
     return rows.agg(_dollars(total.cast("long"), formatted).alias("restaurant_earnings"))
 
 
@@ -723,7 +736,9 @@ def _rating_problem() -> Column:
 def ratings_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store ``delivery_ratings`` (replaced on rerun) with out-of-range ratings quarantined in the
     same pass, and return the stored ratings read back."""
-    valid, _ = replace_with_quarantine(_rated_runs(load(spark, data_dir)), "delivery_ratings", _rating_problem())
+    valid, _ = replace_with_quarantine(
+        _rated_runs(load(spark, data_dir)), "delivery_ratings", _rating_problem(), data_dir
+    )
     return valid
 
 
@@ -760,14 +775,14 @@ def runner_report(t: DeliveryTables) -> DataFrame:
 
     Each run meets its order's facts in one join (both one row per order), and one aggregate
     per courier yields every measure: the run-based ones over all runs, the pickup wait over
-    picked-up orders with lines, the rating over rated delivered orders with lines.
+    picked-up orders with lines, the rating over rated delivered runs.
     """
     facts = order_facts(t.lines).select("order_id", "order_time", F.lit(True).alias("_has_lines"))
     runs = typed_runs(t.runs).join(facts, "order_id", "left")
     delivered = F.col("distance_dec").isNotNull()
     has_lines = F.col("_has_lines").isNotNull()
     wait = F.when(has_lines, _wait_minutes(F.col("order_time"), F.col("pickup_time")))
-    rated = delivered & has_lines & F.col("rating").isNotNull() & _rating_problem().isNull()
+    rated = delivered & F.col("rating").isNotNull() & _rating_problem().isNull()
     per_runner = runs.groupBy("runner_id").agg(
         F.count(F.when(delivered, F.lit(1))).alias("orders_delivered"),
         percent(F.count("distance_dec"), F.count(F.lit(1))).alias("success_pct"),
@@ -790,7 +805,7 @@ def runner_report(t: DeliveryTables) -> DataFrame:
 
 def runner_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the courier report and store it as ``delivery_runner_report``."""
-    return replace_table(runner_report(load(spark, data_dir)), "delivery_runner_report")
+    return replace_table(runner_report(load(spark, data_dir)), "delivery_runner_report", data_dir)
 
 
 # --- DuckDB statements of the same results ---------------------------------------------------
@@ -801,11 +816,14 @@ def _sql_missing(col: str) -> str:
     return f"({col} IS NULL OR lower(trim({col})) IN ('', 'null'))"
 
 
+_SQL_IS_ID = "regexp_matches(t, '^[0-9]+$') AND TRY_CAST(t AS INTEGER) IS NOT NULL"
+
+
 def _sql_ids(col: str) -> str:
     return (
         f"CASE WHEN {_sql_missing(col)} THEN []::INTEGER[] ELSE list_transform(list_filter("
         f"list_transform(string_split({col}, ','), lambda t: trim(t)), "
-        f"lambda t: regexp_matches(t, '^[0-9]{{1,9}}$')), lambda t: CAST(t AS INTEGER)) END"
+        f"lambda t: {_SQL_IS_ID}), lambda t: CAST(t AS INTEGER)) END"
     )
 
 
@@ -940,8 +958,11 @@ FROM per_customer
 """
 
 TIME_RANGE_SQL = _SQL_BASE + """
-SELECT CAST(MAX(wait + duration_min) - MIN(wait + duration_min) AS BIGINT) AS delivery_time_range
-FROM waits
+SELECT CAST(MAX(total) - MIN(total) AS BIGINT) AS delivery_time_range
+FROM (
+  SELECT (epoch_us(r.pickup_time) - epoch_us(l.order_time)) // 60000000 + r.duration_min AS total
+  FROM lines l JOIN runs r ON l.order_id = r.order_id
+)
 """
 
 RUNNER_SPEED_SQL = _SQL_BASE + """
@@ -982,10 +1003,10 @@ SELECT order_id, pizza_id, {_sql_ids("exclusions")} AS exclusion_ids, {_sql_ids(
   CAST(
     (CASE WHEN {_sql_missing("exclusions")} THEN 0 ELSE len(list_filter(
        list_transform(string_split(exclusions, ','), lambda t: trim(t)),
-       lambda t: t <> '' AND NOT regexp_matches(t, '^[0-9]{{1,9}}$'))) END) +
+       lambda t: t <> '' AND NOT ({_SQL_IS_ID}))) END) +
     (CASE WHEN {_sql_missing("extras")} THEN 0 ELSE len(list_filter(
        list_transform(string_split(extras, ','), lambda t: trim(t)),
-       lambda t: t <> '' AND NOT regexp_matches(t, '^[0-9]{{1,9}}$'))) END) AS INTEGER) AS bad_tokens
+       lambda t: t <> '' AND NOT ({_SQL_IS_ID}))) END) AS INTEGER) AS bad_tokens
 FROM pizza_order_lines
 """
 

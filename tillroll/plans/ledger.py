@@ -130,7 +130,7 @@ def clean_txns(txns: DataFrame) -> DataFrame:
 def clean_txns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store valid postings and quarantine the rest by reason, in one pass over the input."""
     txns = load(spark, data_dir).txns
-    valid, _ = replace_with_quarantine(with_clean_flow(txns), "ledger_clean_txns", rejection_reason())
+    valid, _ = replace_with_quarantine(with_clean_flow(txns), "ledger_clean_txns", rejection_reason(), data_dir)
     return valid
 
 
@@ -602,7 +602,7 @@ def growth_share(txns: DataFrame, measure: str = "of_opening") -> DataFrame:
     ratio = ratio_half_up(top, start, scale=2, factor=100)
     qualifies = F.coalesce((start != 0) & (ratio > F.lit(GROWTH_PERCENT)), F.lit(False))
     return both.agg(
-        (F.count_if(qualifies).cast("double") / F.count(F.lit(1)).cast("double") * 100.0).alias(
+        (F.try_divide(F.count_if(qualifies).cast("double"), F.count(F.lit(1)).cast("double")) * 100.0).alias(
             "percent_of_customers"
         )
     )
@@ -653,7 +653,7 @@ def balance_stats(txns: DataFrame) -> DataFrame:
     running = running_balance(txns)
     return running.groupBy(KEY).agg(
         F.min("cum_sum").alias("minimum"),
-        ratio_half_up(F.sum("cum_sum"), F.count("cum_sum"), scale=2).alias("average"),
+        ratio_half_up(F.sum(F.col("cum_sum").cast("decimal(38,0)")), F.count("cum_sum"), scale=2).alias("average"),
         F.max("cum_sum").alias("maximum"),
     )
 

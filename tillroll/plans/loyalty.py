@@ -408,7 +408,7 @@ def member_flag(tables: LoyaltyTables) -> DataFrame:
 
 def member_flag_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag purchases and store them as table ``loyalty_member_flag`` (replaced on rerun)."""
-    return replace_table(member_flag(load(spark, data_dir)), "loyalty_member_flag")
+    return replace_table(member_flag(load(spark, data_dir)), "loyalty_member_flag", data_dir)
 
 
 MEMBER_FLAG_SQL = """
@@ -490,7 +490,7 @@ def customer_report(tables: LoyaltyTables, cutoff: dt.date = PROMO_CUTOFF) -> Da
 
 def customer_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the per-buyer report and store it as table ``loyalty_customer_report``."""
-    return replace_table(customer_report(load(spark, data_dir)), "loyalty_customer_report")
+    return replace_table(customer_report(load(spark, data_dir)), "loyalty_customer_report", data_dir)
 
 
 CUSTOMER_REPORT_SQL = """

@@ -120,7 +120,7 @@ def clean_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the typed rows partitioned by year; rows with an unreadable date go to quarantine."""
     typed = typed_sales(load(spark, data_dir))
     reason = F.when(F.col("week_date").isNull(), F.lit("unreadable_date"))
-    valid, _ = replace_with_quarantine(typed, "retail_clean_sales", reason, partition_by=["calendar_year"])
+    valid, _ = replace_with_quarantine(typed, "retail_clean_sales", reason, data_dir, partition_by=["calendar_year"])
     return valid.select(*CLEAN_COLUMNS)
 
 
@@ -408,7 +408,7 @@ def impact_all_years(sales: DataFrame, years=IMPACT_YEARS, spans=SPANS) -> DataF
 
 def impact_all_years_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the year-by-span impact table and store it, replacing an earlier run."""
-    return replace_table(impact_all_years(_sales(spark, data_dir)), "retail_impact_all_years")
+    return replace_table(impact_all_years(_sales(spark, data_dir)), "retail_impact_all_years", data_dir)
 
 
 def impact_years_4w_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -425,10 +425,10 @@ def _sql_years(spans: str) -> str:
     return _SQL_BASE + f""",
 k AS (SELECT * FROM (VALUES {spans}) v(k)),
 t AS (
-  SELECT calendar_year AS y, k,
-         SUM(CASE WHEN week_number BETWEEN 25 - k AND 24 THEN sales ELSE 0 END) AS b,
-         SUM(CASE WHEN week_number BETWEEN 25 AND 24 + k THEN sales ELSE 0 END) AS a
-  FROM clean, k WHERE calendar_year IN (2018, 2019, 2020) AND week_number BETWEEN 25 - k AND 24 + k
+  SELECT y, k,
+         COALESCE(SUM(CASE WHEN week_number BETWEEN 25 - k AND 24 THEN sales ELSE 0 END), 0) AS b,
+         COALESCE(SUM(CASE WHEN week_number BETWEEN 25 AND 24 + k THEN sales ELSE 0 END), 0) AS a
+  FROM (SELECT * FROM (VALUES (2018), (2019), (2020)) v(y)) years CROSS JOIN k LEFT JOIN clean ON calendar_year = y
   GROUP BY 1, 2
 )
 SELECT CAST(y AS INTEGER) AS year, CAST(k AS INTEGER) AS time_period_weeks, CAST(a - b AS BIGINT) AS absolute_change,
