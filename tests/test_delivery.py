@@ -50,6 +50,8 @@ ORACLES = [
     (D.order_summary_job, D.ORDER_SUMMARY_SQL),
     (D.runner_report_job, D.RUNNER_REPORT_SQL),
     (D.weekly_signups_by_date_job, D.WEEKLY_SIGNUPS_BY_DATE_SQL),
+    (D.courier_pay_job, D.COURIER_PAY_SQL),
+    (D.order_audit_job, D.ORDER_AUDIT_SQL),
 ]
 
 

@@ -138,7 +138,7 @@ def test_every_job_is_checked():
     per_module = defaultdict(int)
     for name in JOBS:
         per_module[name.split(".")[0]] += 1
-    assert per_module == {"loyalty": 16, "delivery": 35, "subscriptions": 18, "ledger": 29, "retail": 19}
+    assert per_module == {"loyalty": 17, "delivery": 37, "subscriptions": 20, "ledger": 29, "retail": 19}
 
 
 @pytest.mark.parametrize(

@@ -29,6 +29,7 @@ ORACLES = [
     (L.member_rank_job, L.MEMBER_RANK_SQL),
     (L.customer_report_job, L.CUSTOMER_REPORT_SQL),
     (L.monthly_points_job, L.MONTHLY_POINTS_SQL),
+    (L.product_pairs_job, L.PRODUCT_PAIRS_SQL),
 ]
 
 

@@ -8,7 +8,9 @@ import os
 import pytest
 from pyspark.errors import AnalysisException
 
+from tests.conftest import data_dir
 from tillroll.plans import ledger as B
+from tillroll.plans.named import publish_tables
 from tillroll.sources import SCHEMAS, SchemaMismatch, read_stored, read_table, replace_table
 
 
@@ -87,3 +89,12 @@ def test_stored_tables_are_kept_per_source_and_survive_a_failed_run(spark):
     assert first.count() == 3 and newer.count() == read_stored(spark, "test_versions", "folder/one/").count() == 5
     with pytest.raises(FileNotFoundError):
         read_stored(spark, "test_versions", "folder/three")
+
+
+def test_published_tables_are_read_by_name(spark):
+    folder = data_dir("sf0.001")
+    counts = {r.table_name: r.row_count for r in publish_tables(spark, folder).collect()}
+    assert len(counts) == 7
+    assert counts == {name: spark.table(name).count() for name in counts}
+    assert counts["couriers"] == read_table(spark, folder, "couriers").count()
+    assert spark.table("clean_weekly_sales").columns[:2] == ["week_date", "week_number"]

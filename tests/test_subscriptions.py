@@ -29,6 +29,7 @@ ORACLES = [
     (S.upgrade_buckets_job, S.UPGRADE_BUCKETS_SQL),
     (S.downgrades_job, S.DOWNGRADES_SQL),
     (S.plan_transitions_job, S.PLAN_TRANSITIONS_SQL),
+    (S.cohort_retention_job, S.COHORT_RETENTION_SQL),
 ]
 
 
@@ -195,3 +196,30 @@ def test_churn_is_counted_per_customer_and_defined_without_events(spark):
     assert tuple(S.trial_churn(events).first()) == (0, None)
     for report in (S.churn_rate, S.trial_churn):
         assert "Expand" not in report(events)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_payments_follow_due_dates_and_credit_upgrades(spark):
+    # Made-up histories. 1: monthly from 31 January. 2: upgraded between two due dates. 3: upgraded on
+    # a due date. 4: annual from 2019, then from 2020, with a repeated load. 5: unknown price.
+    events = spark.createDataFrame(
+        [
+            (1, 0, D(2020, 1, 24)), (1, 1, D(2020, 1, 31)), (1, 4, D(2020, 4, 30)),
+            (2, 1, D(2020, 11, 5)), (2, 2, D(2020, 11, 20)),
+            (3, 1, D(2020, 10, 10)), (3, 3, D(2020, 11, 10)),
+            (4, 3, D(2019, 6, 1)), (4, 3, D(2020, 6, 1)), (4, 3, D(2020, 6, 1)), (4, 9, D(2020, 7, 1)),
+        ],
+        SCHEMAS["plan_events"],
+    )
+    prices = [(1, "basic monthly", 990), (2, "pro monthly", 1990), (3, "pro annual", 19900), (4, "churn", None)]
+    plans = spark.createDataFrame(prices, SCHEMAS["plans"])
+    found = sorted((r.customer_id, r.payment_date, r.plan_id, r.amount_cents) for r in S.payments(events, plans).collect())
+    assert found == [
+        (1, D(2020, 1, 31), 1, 990), (1, D(2020, 2, 29), 1, 990), (1, D(2020, 3, 31), 1, 990),
+        (2, D(2020, 11, 5), 1, 990), (2, D(2020, 11, 20), 2, 1000), (2, D(2020, 12, 20), 2, 1990),
+        (3, D(2020, 10, 10), 1, 990), (3, D(2020, 11, 10), 3, 19900),
+        (4, D(2020, 6, 1), 3, 19900),
+    ]
+    unpriced = S.payments(events.where("customer_id = 2"), plans.where("plan_id = 2")).collect()
+    assert sorted((r.payment_date, r.plan_name, r.amount_cents) for r in unpriced)[1:] == [
+        (D(2020, 11, 20), "pro monthly", None), (D(2020, 12, 20), "pro monthly", 1990),
+    ]

@@ -808,6 +808,65 @@ def runner_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(runner_report(load(spark, data_dir)), "delivery_runner_report", data_dir)
 
 
+# --- pay and audit -----------------------------------------------------------------------------
+
+
+def courier_pay(runs: DataFrame) -> DataFrame:
+    """Per courier and month of pickup: delivered runs, their kilometres, and the pay for these.
+
+    A run is delivered if its distance can be read. The pay is rounded once per row, half up. Runs
+    without a readable pickup time are paid in a month of NULL.
+    """
+    delivered = typed_runs(runs).where(F.col("distance_dec").isNotNull())
+    km = F.sum("distance_dec")
+    return delivered.groupBy("runner_id", F.trunc(F.col("pickup_time").cast("date"), "month").alias("pay_month")).agg(
+        F.count(F.lit(1)).alias("orders_delivered"),
+        km.cast("double").alias("distance_km"),
+        F.round(km * F.lit(PAY_PER_KM).cast("decimal(4,2)"), 2).cast("double").alias("pay"),
+    )
+
+
+def courier_pay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return courier_pay(load(spark, data_dir).runs)
+
+
+def order_audit(t: DeliveryTables) -> DataFrame:
+    """Orders whose lines, run, courier and recipes don't fit together: a row per order and problem."""
+    recipes = t.recipes.select("pizza_id", F.lit(True).alias("_known")).distinct()
+    orders = (
+        t.lines.join(recipes, "pizza_id", "left")
+        .groupBy("order_id")
+        .agg(
+            F.min("order_time").alias("ordered"),
+            (F.min("customer_id") != F.max("customer_id")).alias("shared"),
+            F.max(F.col("_known").isNull()).alias("unknown_pizza"),
+        )
+    )
+    couriers = t.couriers.select("runner_id", F.lit(True).alias("_known")).distinct()
+    runs = (
+        t.runs.join(couriers, "runner_id", "left")
+        .groupBy("order_id")
+        .agg(
+            F.min(parse_timestamp(clean_text("pickup_time"))).alias("picked_up"),
+            F.max(F.col("_known").isNull()).alias("unknown_courier"),
+        )
+    )
+    problems = {
+        "no run": F.col("unknown_courier").isNull(),
+        "no lines": F.col("unknown_pizza").isNull(),
+        "unknown courier": F.col("unknown_courier"),
+        "unknown pizza": F.col("unknown_pizza"),
+        "several customers": F.col("shared"),
+        "early pickup": F.col("picked_up") < F.col("ordered"),
+    }
+    found = F.array_compact(F.array(*(F.when(wrong, problem) for problem, wrong in problems.items())))
+    return orders.join(runs, "order_id", "full").select("order_id", F.explode(found).alias("problem"))
+
+
+def order_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_audit(load(spark, data_dir))
+
+
 # --- DuckDB statements of the same results ---------------------------------------------------
 # Written independently of the plans above, over the raw tables registered under their names.
 
@@ -1103,3 +1162,21 @@ SELECT i.runner_id, c.registration_date,
   (SELECT avg(rating) FROM rated q WHERE q.runner_id = i.runner_id) AS avg_rating
 FROM ids i LEFT JOIN couriers c ON i.runner_id = c.runner_id
 """
+
+
+COURIER_PAY_SQL = _SQL_BASE + """
+SELECT runner_id, CAST(date_trunc('month', pickup_time) AS DATE) AS pay_month, COUNT(*) AS orders_delivered,
+       CAST(SUM(distance_dec) AS DOUBLE) AS distance_km,
+       CAST(round(SUM(distance_dec) * CAST(0.30 AS DECIMAL(4,2)), 2) AS DOUBLE) AS pay
+FROM runs WHERE distance_dec IS NOT NULL GROUP BY 1, 2
+"""
+
+ORDER_AUDIT_SQL = _SQL_BASE + """,
+firsts AS (SELECT order_id, MIN(order_time) AS ordered FROM pizza_order_lines GROUP BY 1)
+SELECT order_id, 'no run' AS problem FROM firsts WHERE order_id NOT IN (SELECT order_id FROM courier_runs)
+UNION SELECT order_id, 'no lines' FROM courier_runs WHERE order_id NOT IN (SELECT order_id FROM firsts)
+UNION SELECT order_id, 'unknown courier' FROM courier_runs WHERE runner_id NOT IN (SELECT runner_id FROM couriers)
+UNION SELECT order_id, 'unknown pizza' FROM pizza_order_lines WHERE pizza_id NOT IN (SELECT pizza_id FROM pizza_recipes)
+UNION SELECT order_id, 'several customers' FROM pizza_order_lines GROUP BY order_id HAVING COUNT(DISTINCT customer_id) > 1
+UNION SELECT r.order_id, 'early pickup' FROM runs r JOIN firsts f ON r.order_id = f.order_id WHERE r.pickup_time < f.ordered
+"""

@@ -507,3 +507,47 @@ FROM diner_purchases p LEFT JOIN diner_menu m ON p.product_id = m.product_id
 LEFT JOIN diner_members mb ON p.customer_id = mb.customer_id
 GROUP BY p.customer_id
 """
+
+
+def product_pairs(tables: LoyaltyTables) -> DataFrame:
+    """Menu products bought together on one visit, and how much more often than by chance.
+
+    A visit is a customer's day with at least one menu product. Visits are first counted by what
+    was bought, of which a menu allows few combinations, so pairs are formed from these counts.
+    """
+    menu = tables.menu.select("product_id").distinct()
+    bought = tables.purchases.join(menu, "product_id").groupBy(KEY, "order_date")
+    baskets = bought.agg(F.array_sort(F.collect_set("product_id")).alias("basket")).groupBy("basket").agg(
+        F.count(F.lit(1)).alias("visits")
+    )
+    baskets = baskets.withColumn("all_visits", F.sum("visits").over(Window.partitionBy()))
+    single = baskets.select(F.explode("basket").alias("product"), "visits").groupBy("product").agg(F.sum("visits").alias("visits"))
+    pairs = (
+        baskets.select("basket", "visits", "all_visits", F.explode("basket").alias("product_a"))
+        .select("visits", "all_visits", "product_a", F.explode("basket").alias("product_b"))
+        .where("product_a < product_b")
+        .groupBy("product_a", "product_b")
+        .agg(F.sum("visits").alias("visits_together"), F.max("all_visits").alias("all_visits"))
+    )
+    for side in ("a", "b"):
+        pairs = pairs.join(single.select(F.col("product").alias(f"product_{side}"), F.col("visits").alias(side)), f"product_{side}")
+    lift = F.col("visits_together") * F.col("all_visits").cast("double") / (F.col("a") * F.col("b").cast("double"))
+    return pairs.select("product_a", "product_b", "visits_together", lift.alias("lift"))
+
+
+def product_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return product_pairs(load(spark, data_dir))
+
+
+PRODUCT_PAIRS_SQL = """
+WITH v AS (SELECT DISTINCT customer_id, order_date, product_id FROM diner_purchases
+           WHERE product_id IN (SELECT product_id FROM diner_menu)),
+n AS (SELECT COUNT(*) AS n FROM (SELECT DISTINCT customer_id, order_date FROM v)),
+p AS (SELECT product_id, COUNT(*) AS n FROM v GROUP BY 1),
+t AS (SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(*) AS visits_together
+      FROM v a JOIN v b ON a.customer_id = b.customer_id AND a.order_date = b.order_date AND a.product_id < b.product_id
+      GROUP BY 1, 2)
+SELECT product_a, product_b, visits_together,
+       visits_together * CAST(n.n AS DOUBLE) / (pa.n * CAST(pb.n AS DOUBLE)) AS lift
+FROM t CROSS JOIN n JOIN p pa ON pa.product_id = product_a JOIN p pb ON pb.product_id = product_b
+"""

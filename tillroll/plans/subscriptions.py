@@ -512,3 +512,96 @@ SELECT CAST((b - 1) * 30 AS VARCHAR) || '-' || CAST(b * 30 AS VARCHAR) || ' days
        CAST(CEIL(AVG(days_to_upgrade)) AS BIGINT) AS average_days_to_upgrade
 FROM b GROUP BY b
 """
+
+
+def cohort_retention(events: DataFrame) -> DataFrame:
+    """Of the customers who joined in each month, how many are subscribed at every later month's end.
+
+    A customer joins with their first event other than churn, and is subscribed unless their latest
+    event is churn; on one day the highest plan is the latest. Only changes of state are summed per
+    cohort and month, so quiet customers cost nothing.
+    """
+    month = F.trunc("start_date", "month").alias("month")
+    last = F.max(F.struct("start_date", "plan_id"))["plan_id"] != CHURN
+    joined = F.min(F.when(F.col("plan_id") != CHURN, F.trunc("start_date", "month")))
+    states = events.where(known_plan()).groupBy(KEY, month).agg(last.cast("int").alias("on"), joined.alias("joined"))
+    of_customer = Window.partitionBy(KEY)
+    moves = states.select(
+        "month",
+        F.min("joined").over(of_customer).alias("cohort_month"),
+        (F.col("on") - F.coalesce(F.lag("on").over(of_customer.orderBy("month")), F.lit(0))).alias("move"),
+        (F.row_number().over(of_customer.orderBy("month")) == 1).alias("first"),
+    )
+    summed = moves.groupBy("cohort_month", "month").agg(F.sum("move").alias("move"), F.count_if("first").alias("customers"))
+    latest = F.max("month").over(Window.partitionBy())
+    summed = summed.withColumn("latest", latest).where("cohort_month is not null")
+    months = F.sequence("cohort_month", "latest", F.expr("INTERVAL 1 MONTH"))
+    cohorts = summed.groupBy("cohort_month", "latest").agg(F.sum("customers").alias("customers"))
+    grid = cohorts.select("cohort_month", "customers", F.posexplode(months).alias("months_since_join", "month"))
+    # Churn before joining changes nothing: such customers start at 0.
+    so_far = Window.partitionBy("cohort_month").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    subscribed = F.sum(F.coalesce("move", F.lit(0))).over(so_far)
+    kept = grid.join(summed.select("cohort_month", "month", "move"), ["cohort_month", "month"], "left")
+    return kept.withColumn("subscribed", subscribed).select(
+        "cohort_month",
+        "months_since_join",
+        "customers",
+        "subscribed",
+        ratio_half_up("subscribed", "customers", scale=1, factor=100).alias("retention_pct"),
+    )
+
+
+def cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohort_retention(load(spark, data_dir))
+
+
+COHORT_RETENTION_SQL = f"""
+WITH e AS (SELECT DISTINCT customer_id, plan_id, start_date FROM plan_events WHERE plan_id BETWEEN 0 AND 4),
+c AS (SELECT customer_id, CAST(date_trunc('month', MIN(start_date)) AS DATE) AS cohort FROM e WHERE plan_id <> 4 GROUP BY 1),
+m AS (SELECT DISTINCT cohort, CAST(g AS DATE) AS month FROM c,
+      LATERAL unnest(generate_series(cohort, (SELECT MAX(start_date) FROM e), INTERVAL 1 MONTH)) AS t(g)),
+s AS (SELECT c.customer_id, m.cohort, m.month, arg_max(e.plan_id, epoch_ms(CAST(e.start_date AS TIMESTAMP)) + e.plan_id) AS plan_id
+      FROM c JOIN m ON c.cohort = m.cohort JOIN e ON e.customer_id = c.customer_id AND e.start_date <= last_day(m.month)
+      GROUP BY 1, 2, 3),
+r AS (SELECT cohort, month, COUNT(*) AS n, COUNT(CASE WHEN plan_id <> 4 THEN 1 END) AS k FROM s GROUP BY 1, 2)
+SELECT cohort AS cohort_month,
+       CAST((year(month) - year(cohort)) * 12 + month(month) - month(cohort) AS INTEGER) AS months_since_join,
+       n AS customers, k AS subscribed, {_sql_half_up("k", "n", 1, 100)} AS retention_pct
+FROM r
+"""
+
+
+def payments(events: DataFrame, plans: DataFrame, year: int = 2020) -> DataFrame:
+    """What each customer pays in ``year``, on which day and for which plan.
+
+    Monthly plans are due on their start and every whole month after, the annual plan once; of a
+    customer's events on one day the highest plan counts. The first payment after an upgrade is
+    less by the old plan's price, unless the old plan would have been due again that day.
+    """
+    daily = events.where(known_plan()).groupBy(KEY, "start_date").agg(F.max("plan_id").alias("plan_id"))
+    order = Window.partitionBy(KEY).orderBy("start_date")
+    runs = daily.withColumns(
+        {
+            "until": F.least(F.coalesce(F.lead("start_date").over(order), F.lit(dt.date(year + 1, 1, 1))), F.lit(dt.date(year + 1, 1, 1))),
+            "old_plan": F.lag("plan_id").over(order),
+            "old_start": F.lag("start_date").over(order),
+        }
+    ).where(F.col("plan_id").isin(BASIC_MONTHLY, PRO_MONTHLY, PRO_ANNUAL) & (F.col("start_date") < F.col("until")))
+    months = F.when(F.col("plan_id") == PRO_ANNUAL, 0).otherwise(F.ceil(F.months_between("until", "start_date")).cast("int"))
+    due = runs.select("*", F.explode(F.sequence(F.lit(0), months)).alias("month"))
+    due = due.withColumn("payment_date", F.add_months("start_date", F.col("month")))
+    due = due.where((F.col("payment_date") < F.col("until")) & (F.year("payment_date") == year))
+    apart = (F.year("start_date") - F.year("old_start")) * 12 + F.month("start_date") - F.month("old_start")
+    due_again = F.add_months("old_start", apart) == F.col("start_date")
+    upgraded = F.col("old_plan").isin(BASIC_MONTHLY, PRO_MONTHLY) & (F.col("plan_id") > F.col("old_plan"))
+    credited = (F.col("month") == 0) & F.coalesce(upgraded, F.lit(False)) & ~F.coalesce(due_again, F.lit(False))
+    prices = plans.select(F.col("plan_id").cast("int").alias("plan_id"), "plan_name", "price_cents")
+    old = prices.select(F.col("plan_id").alias("old_plan"), F.col("price_cents").alias("old_price"))
+    priced = due.withColumn("credited", credited).join(prices, "plan_id", "left").join(old, "old_plan", "left")
+    amount = F.col("price_cents") - F.when(F.col("credited"), F.col("old_price")).otherwise(0)
+    return priced.select(KEY, "payment_date", "plan_id", "plan_name", amount.cast("long").alias("amount_cents"))
+
+
+def payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment schedule of 2020."""
+    return payments(load(spark, data_dir), read_table(spark, data_dir, "plans"))

@@ -44,6 +44,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("rating", INT),
     ),
     # Subscriptions
+    "plans": _schema(("plan_id", LONG), ("plan_name", STR), ("price_cents", LONG)),
     "plan_events": _schema(("customer_id", LONG), ("plan_id", INT), ("start_date", DATE)),
     # Ledger
     "node_allocations": _schema(
