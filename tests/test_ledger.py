@@ -40,6 +40,7 @@ ORACLES = [
     (B.alloc_realtime_balance_job, B.ALLOC_REALTIME_BALANCE_SQL),
     (B.alloc_realtime_job, B.ALLOC_REALTIME_SQL),
     (B.alloc_interest_job, B.ALLOC_INTEREST_SQL),
+    (B.node_storage_job, B.NODE_STORAGE_SQL),
 ]
 
 

@@ -30,6 +30,7 @@ ORACLES = [
     (L.customer_report_job, L.CUSTOMER_REPORT_SQL),
     (L.monthly_points_job, L.MONTHLY_POINTS_SQL),
     (L.product_pairs_job, L.PRODUCT_PAIRS_SQL),
+    (L.join_effect_job, L.JOIN_EFFECT_SQL),
 ]
 
 

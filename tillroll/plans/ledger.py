@@ -961,3 +961,56 @@ SELECT CAST(month(txn_date) AS INTEGER) AS month, strftime(make_date(2000, month
        CAST(SUM(flow) + SUM(interest) AS BIGINT) AS monthly_data_allocation_including_interest
 FROM i GROUP BY 1, 2
 """
+
+
+def node_storage(t: LedgerTables) -> DataFrame:
+    """Customers and the data they require at each node, at the end of every month.
+
+    The months run from the first to the last transaction, quiet ones included. A customer's data is
+    their balance, or nothing if that is negative; their node is that of the latest allocation begun
+    by then (on one day the highest region and node). Customers with transactions but no allocation
+    yet are in a row without a node.
+    """
+    month = month_end("day").alias("month_end")
+    flows = t.txns.groupBy(KEY, month_end("txn_date").alias("month_end")).agg(_sum0(flow()).alias("flow"))
+    place = F.max(F.struct("start_date", "region_id", "node_id")).alias("place")
+    moves = t.nodes.groupBy(KEY, month_end("start_date").alias("month_end")).agg(place)
+    first, last = (t.txns.agg(f("txn_date")).scalar() for f in (F.min, F.max))
+    starts = F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("INTERVAL 1 MONTH"))
+    customers = flows.select(KEY).union(moves.select(KEY)).distinct()
+    grid = customers.select(KEY, F.explode(starts).alias("day")).select(KEY, month, F.lit(True).alias("due"))
+    changes = flows.join(moves, [KEY, "month_end"], "full").join(grid, [KEY, "month_end"], "full")
+    so_far = Window.partitionBy(KEY).orderBy("month_end").rowsBetween(Window.unboundedPreceding, 0)
+    states = changes.select(
+        "month_end",
+        "due",
+        F.last("place", ignorenulls=True).over(so_far).alias("place"),
+        F.coalesce(F.sum("flow").over(so_far), F.lit(0)).alias("balance"),
+        F.max(F.col("flow").isNotNull()).over(Window.partitionBy(KEY)).alias("has_txns"),
+    ).where(F.col("due") & (F.col("place").isNotNull() | F.col("has_txns")))
+    return states.groupBy("month_end", F.col("place.region_id"), F.col("place.node_id")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum(F.greatest("balance", F.lit(0))).cast("long").alias("data_required")
+    )
+
+
+def node_storage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return node_storage(load(spark, data_dir))
+
+
+NODE_STORAGE_SQL = f"""
+WITH b AS (SELECT date_trunc('month', MIN(txn_date)) AS lo, date_trunc('month', MAX(txn_date)) AS hi FROM account_txns),
+d AS (SELECT last_day(CAST(g AS DATE)) AS month_end FROM b, LATERAL unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS t(g)),
+c AS (SELECT customer_id FROM account_txns UNION SELECT customer_id FROM node_allocations),
+f AS (SELECT c.customer_id, d.month_end, COALESCE(SUM({_SQL_FLOW}), 0) AS balance
+      FROM c CROSS JOIN d LEFT JOIN account_txns x ON x.customer_id = c.customer_id AND x.txn_date <= d.month_end GROUP BY 1, 2),
+p AS (SELECT * FROM (
+        SELECT n.customer_id, d.month_end, n.region_id, n.node_id,
+               ROW_NUMBER() OVER (PARTITION BY n.customer_id, d.month_end
+                                  ORDER BY n.start_date DESC, n.region_id DESC, n.node_id DESC) AS rn
+        FROM node_allocations n JOIN d ON n.start_date <= d.month_end) WHERE rn = 1)
+SELECT f.month_end, p.region_id, p.node_id, COUNT(*) AS customers,
+       CAST(SUM(CASE WHEN f.balance > 0 THEN f.balance ELSE 0 END) AS BIGINT) AS data_required
+FROM f LEFT JOIN p ON p.customer_id = f.customer_id AND p.month_end = f.month_end
+WHERE p.customer_id IS NOT NULL OR f.customer_id IN (SELECT customer_id FROM account_txns)
+GROUP BY 1, 2, 3
+"""

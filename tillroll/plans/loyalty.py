@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions import ratio_half_up
 from tillroll.operators import counted, expand_counts, keep_group_max, nearest_event_day, top_k
 from tillroll.sources import TableSet, replace_table
 
@@ -26,6 +27,8 @@ BONUS_PRODUCT = "sushi"
 BONUS_RATE = 20
 BASE_RATE = 10
 PROMO_DAYS = 7
+# Days compared before and after a member joins.
+EFFECT_DAYS = 28
 
 KEY = "customer_id"
 
@@ -551,3 +554,64 @@ SELECT product_a, product_b, visits_together,
        visits_together * CAST(n.n AS DOUBLE) / (pa.n * CAST(pb.n AS DOUBLE)) AS lift
 FROM t CROSS JOIN n JOIN p pa ON pa.product_id = product_a JOIN p pb ON pb.product_id = product_b
 """
+
+
+def join_effect(tables: LoyaltyTables, days: int = EFFECT_DAYS) -> DataFrame:
+    """Visits and spend of members in the ``days`` before they joined and from that day on, by join month.
+
+    Only members whose whole span lies within the dates of the purchases count. A visit is a day with
+    any purchase; products that aren't on the menu add nothing to the spend.
+    """
+    first, last = (tables.purchases.agg(f("order_date")).scalar() for f in (F.min, F.max))
+    join = F.col("join_date")
+    members = tables.members.where((F.date_sub(join, days) >= first) & (F.date_add(join, days - 1) <= last))
+    prices = tables.menu.select("product_id", "price")
+    daily = (
+        _compact(tables.purchases)
+        .join(prices, "product_id", "left")
+        .groupBy(KEY, "order_date")
+        .agg(F.sum(F.coalesce(F.col("price") * F.col("n"), F.lit(0))).alias("spend"))
+    )
+    since = F.datediff("order_date", "join_date")
+    near = members.join(daily, KEY).where(since.between(-days, days - 1))
+    per_member = near.groupBy(KEY).agg(
+        *(
+            f.alias(f"{name}_{side}")
+            for side, there in (("before", since < 0), ("after", since >= 0))
+            for name, f in (("visits", F.count_if(there)), ("spend", F.sum(F.when(there, F.col("spend")).otherwise(0))))
+        )
+    )
+    sums = ["visits_before", "visits_after", "spend_before", "spend_after"]
+    by_month = (
+        members.join(per_member, KEY, "left")
+        .groupBy(F.trunc("join_date", "month").alias("join_month"))
+        .agg(F.count(F.lit(1)).alias("members"), *(F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in sums))
+    )
+    change = ratio_half_up(F.col("spend_after") - F.col("spend_before"), "spend_before", scale=1, factor=100)
+    return by_month.withColumn("spend_change_pct", change)
+
+
+def join_effect_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return join_effect(load(spark, data_dir))
+
+
+JOIN_EFFECT_SQL = """
+WITH b AS (SELECT MIN(order_date) AS lo, MAX(order_date) AS hi FROM diner_purchases),
+m AS (SELECT customer_id, join_date FROM diner_members, b WHERE join_date - 28 >= lo AND join_date + 27 <= hi),
+p AS (SELECT m.customer_id, m.join_date, d.order_date, COALESCE(n.price, 0) AS price
+      FROM m JOIN diner_purchases d ON d.customer_id = m.customer_id AND d.order_date BETWEEN m.join_date - 28 AND m.join_date + 27
+      LEFT JOIN diner_menu n ON n.product_id = d.product_id),
+s AS (SELECT customer_id,
+             COUNT(DISTINCT CASE WHEN order_date < join_date THEN order_date END) AS vb,
+             COUNT(DISTINCT CASE WHEN order_date >= join_date THEN order_date END) AS va,
+             SUM(CASE WHEN order_date < join_date THEN price ELSE 0 END) AS sb,
+             SUM(CASE WHEN order_date >= join_date THEN price ELSE 0 END) AS sa
+      FROM p GROUP BY 1),
+t AS (SELECT CAST(date_trunc('month', join_date) AS DATE) AS join_month, COUNT(*) AS members,
+             CAST(COALESCE(SUM(vb), 0) AS BIGINT) AS vb, CAST(COALESCE(SUM(va), 0) AS BIGINT) AS va,
+             CAST(COALESCE(SUM(sb), 0) AS BIGINT) AS sb, CAST(COALESCE(SUM(sa), 0) AS BIGINT) AS sa
+      FROM m LEFT JOIN s ON s.customer_id = m.customer_id GROUP BY 1)
+SELECT join_month, members, vb AS visits_before, va AS visits_after, sb AS spend_before, sa AS spend_after,
+       CASE WHEN sb <> 0 THEN SIGN(sa - sb) * CAST((2000 * ABS(sa - sb) + sb) // (2 * sb) AS DOUBLE) / 10 END AS spend_change_pct
+FROM t
+"""
