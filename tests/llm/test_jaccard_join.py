@@ -25,7 +25,8 @@ def expected(rows):
             if a and 100 * len(a & b) >= 80 * len(a | b):
                 old, new = root[i], root[j]
                 root = [new if r == old else r for r in root]
-    return sorted((i, len(s), min(rows[k][0] for k in range(len(rows)) if root[k] == root[x])) for x, ((i, _), s) in enumerate(zip(rows, sets, strict=True)))
+    least = {r: min(i for (i, _), other in zip(rows, root, strict=True) if other == r) for r in root}
+    return sorted((i, len(s), least[r]) for (i, _), s, r in zip(rows, sets, root, strict=True))
 
 
 def texts():
@@ -60,7 +61,8 @@ def test_components_equal_comparing_all_pairs(spark, region_sets):
 
 
 def test_one_document_of_each_component_stays(spark):
-    rows = [(3, "a b c d e f g"), (2, "A b c d e f g"), (2, "A b c d e f g"), (None, "a b c d e f g"), (5, "other"), (None, None), (7, None)]
+    rows = [(3, "a b c d e f g"), (2, "A b c d e f g"), (2, "A b c d e f g"), (None, "a b c d e f g")]
+    rows += [(5, "other"), (None, None), (7, None)]
     df = spark.createDataFrame([(*r, 0, "clash", "clash") for r in rows], SCHEMA)
     kept = jaccard_join.keep_one_of_each(df)
     assert kept.columns == df.columns

@@ -7,7 +7,6 @@ import zlib
 from collections import Counter
 
 import numpy as np
-import pytest
 
 from tests.conftest import data_dir
 from tillroll.llm import suffix_tree
@@ -33,11 +32,12 @@ def test_baseline_equals_counting(spark, monkeypatch):
     size = math.log10(learned.total() + len(learned) + 1)
     df = spark.createDataFrame([(*r, "clash", "clash") for r in rows], SCHEMA).repartition(3)
     found = suffix_tree.score_documents(df).collect()
-    expected = sorted(
-        (i or -1, is_held_out(i), len(t := tokens(text)), sum(w in learned for w in t), learned.total(), round(sum(math.log10(learned[w] + 1) - size for w in t), 6))
-        for i, text in rows
-    )
-    assert sorted((r.doc_id or -1, *tuple(r)[1:5], round(r.base_score, 6)) for r in found) == expected
+    expected = []
+    for i, text in rows:
+        t = tokens(text)
+        score = round(sum(math.log10(learned[w] + 1) - size for w in t), 6)
+        expected.append((i or -1, is_held_out(i), len(t), sum(w in learned for w in t), learned.total(), score))
+    assert sorted((r.doc_id or -1, *tuple(r)[1:5], round(r.base_score, 6)) for r in found) == sorted(expected)
     assert all(r.score < 0 for r in found)
     assert suffix_tree.score_documents(df.limit(0)).count() == 0
 
@@ -58,9 +58,9 @@ def test_probabilities_of_what_can_follow_add_up(spark):
         assert math.isclose(listed + other * unseen, 1, rel_tol=1e-6)
 
 
-@pytest.mark.parametrize("size", ["sf0.1"])
-def test_the_tree_predicts_unseen_documents_better_than_counts(spark, size):
-    found = suffix_tree.scores_job(spark, data_dir(size)).where("held_out")
-    row = found.selectExpr("count(*) n", "sum(score) s", "sum(base_score) b", "avg(int(score > base_score)) better", "sum(n_tokens) t").first()
-    print(row, row.s / row.t, row.b / row.t)
-    assert row.n > 1000 and row.s > row.b
+def test_the_tree_predicts_unseen_documents_better_than_counts(spark):
+    found = suffix_tree.scores_job(spark, data_dir("sf0.1")).where("held_out")
+    n, by_tree, by_counts, better = found.selectExpr(
+        "count(*)", "sum(score)", "sum(base_score)", "avg(int(score > base_score))"
+    ).first()
+    assert n > 1000 and by_tree > by_counts and better > 0.9

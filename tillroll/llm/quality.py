@@ -167,10 +167,12 @@ def fit_votes(votes: np.ndarray, counts: np.ndarray, rounds: int = 300) -> VoteM
 
     It starts from a mostly good corpus, on which rules rarely vote bad, and from defects that
     their own rule mostly notices. Imagined documents that agree with this start, ten and a thousandth
-    of the corpus for each defect and ten times as many good ones, keep every probability away from 0 and 1. So a rule that never votes, or an empty
-    corpus, leaves it as it was. Rules vote bad only on what hardly any good text shows; that they
-    do so on at most ``MOST_FALSE_ALARMS`` of the good documents is taken as given, or else a common
-    defect that no other rule sees would pass for normal.
+    of the corpus for each defect and ten times as many good ones, keep every probability away from
+    0 and 1. So a rule that never votes, or an empty corpus, leaves it as it was.
+
+    Rules vote bad only on what hardly any good text shows. That they do so on at most
+    ``MOST_FALSE_ALARMS`` of the good documents is taken as given, or else a common defect that no
+    other rule sees would pass for normal.
     """
     m = votes.shape[1]
     start = np.vstack([np.full(m, MOST_FALSE_ALARMS / 5), np.where(np.eye(m) > 0, 0.9, 0.1)])

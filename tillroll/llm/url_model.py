@@ -142,7 +142,8 @@ def threshold(scored: DataFrame) -> float:
         F.sum("allow").over(below), F.lit(0)
     ) / F.sum("allow").over(every)
     gap = F.coalesce(F.lag("bin").over(Window.orderBy("bin")) + 1, F.col("bin"))
-    rated = bins.withColumn("limit", (F.col("bin") + gap) / 2).withColumn("right", F.when((F.sum("block").over(every) > 0) & (F.sum("allow").over(every) > 0), right))
+    both = (F.sum("block").over(every) > 0) & (F.sum("allow").over(every) > 0)
+    rated = bins.withColumns({"limit": (F.col("bin") + gap) / 2, "right": F.when(both, right)})
     best = rated.where("right is not null").orderBy(F.desc("right"), F.abs("limit")).first()
     return best["limit"] / BINS_PER_UNIT if best else 0.0
 
