@@ -9,7 +9,7 @@ Layout:
 
 - ``sources``: declared schemas, validated readers and table writers (with quarantine).
 - ``functions``: column expressions shared by the jobs (null markers, id lists, exact rounding,
-  calendar labels, small lookups).
+  calendar labels).
 - ``operators``: reusable DataFrame building blocks (top-k, as-of matching, scalable running
   sums, state transitions, shares of a total, period gaps, before/after impact).
 - ``plans``: one module per business domain; each query is a function of DataFrames plus a job
