@@ -8,6 +8,8 @@ from pyspark.sql.window import Window
 
 from tillroll.sources import checkpoint_root
 
+EDGES_PER_TASK = 500_000
+
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Join each node's larger neighbours to the smallest node next to it."""
@@ -33,15 +35,17 @@ def components(edges: DataFrame) -> DataFrame:
     """
     checkpoint_root(edges.sparkSession)
     a, b = (F.col(f"`{c}`") for c in edges.columns)
-    current = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a > b").distinct().checkpoint()
-    nodes = edges.select(a.alias("node")).union(edges.select(b.alias("node"))).where("node is not null").distinct()
-    summary = None
+    given = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct().checkpoint()
+    nodes = given.select(F.explode(F.array("a", "b")).alias("node")).where("node is not null").distinct()
+    current, summary = given.where("a > b"), None
     while True:
         # Equal tables of distinct edges have equal counts and equal sums of hashes.
         found = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if found == summary:
             break
         summary = found
+        # As many tasks as the edges need: each round shuffles them several times.
+        current = current.coalesce(1 + found[0] // EDGES_PER_TASK)
         current = _small_star(_large_star(current)).checkpoint()
     roots = current.select(F.col("a").alias("node"), F.col("b").alias("root"))
     return nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"))

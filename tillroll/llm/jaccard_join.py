@@ -57,8 +57,8 @@ def _describe(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Size and key of every document's shingle set, and a key of the row itself."""
 
     def described(texts: pa.Array) -> list[pa.Array]:
-        sets = [s for chunk in text_chunks(texts, lower=True) for s in shingle_sets(chunk)]
-        return [pa.array([len(s) for s in sets], pa.int64()), pa.array([_set_key(s) for s in sets], pa.int64())]
+        found = [(len(s), _set_key(s)) for chunk in text_chunks(texts, lower=True) for s in shingle_sets(chunk)]
+        return [pa.array([n for n, _ in found], pa.int64()), pa.array([key for _, key in found], pa.int64())]
 
     rows = docs.select(
         F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"), F.xxhash64(doc_id, text).alias("row")
@@ -211,17 +211,18 @@ def _join_region(region: pa.Table) -> pa.Table:
 
 def links(sets: DataFrame, regions: DataFrame, region_sets: int = REGION_SETS) -> DataFrame:
     """Edges ``a, b`` between keys of sets that connect exactly what the links connect."""
-    rest = regions.join(sets, "key").select("region", "key", "n", "shingles")
+    members = regions.checkpoint()
+    rest = sets.join(_if_small(members), "key").select("region", "key", "n", "shingles")
     ready: list[DataFrame] = []
     while True:
-        size = rest.groupBy("region").count()
+        size = members.groupBy("region").count()
         large = size.where(F.col("count") > region_sets).select("region").checkpoint()
         if large.isEmpty():
             break
         ready.append(rest.join(_if_small(large), "region", "left_anti"))
         cells, blocks = _divide(rest.join(_if_small(large), "region", "left_semi").checkpoint(), region_sets, len(ready) < 2 * DIVISIONS)
         ready.append(blocks)
-        rest = cells.checkpoint()
+        members = rest = cells.checkpoint()
     for part in ready:
         rest = rest.union(part)
     return rest.groupBy("region").applyInArrow(_join_region, "a long, b long").where("a != b")
