@@ -11,6 +11,15 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
 
+ROWS_AT_ONCE = 200
+
+
+def values(texts: pa.Array) -> Iterator[str | None]:
+    """The texts as Python strings, few at a time: together they can take several times the batch."""
+    for i in range(0, len(texts), ROWS_AT_ONCE):
+        yield from texts.slice(i, ROWS_AT_ONCE).to_pylist()
+
+
 def map_texts(
     docs: DataFrame,
     text: str,

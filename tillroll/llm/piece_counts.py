@@ -16,7 +16,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm.frames import map_texts
+from tillroll.llm.frames import map_texts, values
 from tillroll.llm.pieces import BLANK, CACHED_WORDS, read_model
 from tillroll.sources import table_path
 
@@ -109,7 +109,7 @@ def count_pieces(docs: DataFrame, model: bytes, text: str, keep: Sequence[str])
             _counters[key] = (counter_of(model), {})
         counter, known = _counters[key]
         out: list[list[int]] = [[], [], []]
-        for value in texts.to_pylist():
+        for value in values(texts):
             words = value.encode().split() if value else []  # exactly the blanks U+0020, U+0009 to U+000D
             if len(known) > CACHED_WORDS:
                 known.clear()

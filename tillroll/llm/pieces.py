@@ -19,11 +19,12 @@ import re
 from collections.abc import Sequence
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm.frames import map_texts
+from tillroll.llm.frames import map_texts, values
 from tillroll.sources import table_path
 
 BLANK = "▁"
@@ -185,7 +186,7 @@ def encode_and_decode(docs: DataFrame, model: bytes, text: str, keep: Sequence[s
     def coded(texts: pa.Array) -> list[pa.Array]:
         coder, known = _coder(model)
         out: list[list] = [[] for _ in results]
-        for value in texts.to_pylist():
+        for value in values(texts):
             words = words_of(value)
             if len(known) > CACHED_WORDS:
                 known.clear()
@@ -200,7 +201,7 @@ def encode_and_decode(docs: DataFrame, model: bytes, text: str, keep: Sequence[s
             out[1].append(hashlib.sha256(joined.encode()).hexdigest())
             out[2].append(hashlib.sha256(decoded.removeprefix(b" ")).hexdigest())
             if with_ids:
-                out[3].append([int(i) for i in joined.split(",")] if words else [])
+                out[3].append(np.fromstring(joined, np.int32, sep=","))
         return [pa.array(x, kind) for x, kind in zip(out, results.types, strict=True)]
 
     return map_texts(docs, text, keep, results, coded)
