@@ -19,18 +19,30 @@ from tillroll.llm.quality import keep_good
 from tillroll.sources import stored_path, table_path
 
 
+# Texts that a stage hands to Python at a time. Whole documents are large rows: the usual 10,000 of
+# them take several hundred MB in each task.
+TEXTS_PER_BATCH = 1000
+
+
+def _hand_over_few(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that are probably good."""
+    _hand_over_few(spark)
     return keep_good(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of exact and near copies."""
+    _hand_over_few(spark)
     return keep_one_of_each(docs)
 
 
 def benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the benchmark."""
+    _hand_over_few(spark)
     return drop_contaminated(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
 
 
@@ -41,6 +53,7 @@ def secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encode the texts: ``doc_id, lang, source`` with token ids, their number and digests."""
+    _hand_over_few(spark)
     return encode_and_decode(docs, read_model(), "text", ["doc_id", "lang", "source"], with_ids=True)
 
 
