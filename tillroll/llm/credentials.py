@@ -47,6 +47,11 @@ ALLOWED = (
     r"|(?i:abcdefghij|0123456789)"
 )
 
+# What stands beside a known secret in one candidate and is no part of any: words and numbers, each set
+# off by a separator from the next and from the secret, which is written as "|" here.
+_WORD = r"(?:[A-Z]?[a-z]{1,19}(?:[A-Z][a-z]{2,19})*|[A-Z]{1,19}|[0-9]{1,4})"
+BESIDE = rf"^(?:\|?[+/_=-]+)?(?:{_WORD}(?:[+/_=-]+{_WORD})*)?(?:[+/_=-]+\|?)?$|^\|[+/_=-]\|$"
+
 REDACTED = "[SECRET]"
 SPAN = "struct<kind:string,start:int,end:int>"
 
@@ -125,20 +130,43 @@ def random_spans(text: Column) -> Column:
     return _spans(text, "random", CANDIDATE, F.transform(candidates, looks_random))
 
 
+def _uncovered(text: Column, span: Column, known: Column) -> Column:
+    """The parts of a random span that no known span covers, without harmless words beside those.
+
+    Words that run into an assignment are the beginning of its name.
+    """
+    over = F.array_sort(F.filter(known, lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"])))
+    last = F.struct(span["end"].alias("start"), span["end"].alias("end"), F.lit("").alias("kind"))
+    begin = F.struct(span["start"].alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
+
+    def step(acc: Column, k: Column) -> Column:
+        before = F.when(acc["at"] > span["start"], "|").otherwise("")
+        after = F.when(k["kind"].isin("", "assign"), "").otherwise("|")
+        part = F.concat(before, F.substring(text, acc["at"] + 1, k["start"] - acc["at"]), after)
+        new = F.struct(span["kind"].alias("kind"), acc["at"].alias("start"), k["start"].alias("end"))
+        secret = (k["start"] > acc["at"]) & ~part.rlike(BESIDE)
+        found = F.when(secret, F.concat(acc["found"], F.array(new))).otherwise(acc["found"])
+        return F.struct(F.greatest(acc["at"], k["end"]).alias("at"), found.alias("found"))
+
+    parts = F.aggregate(F.concat(over, F.array(last)), begin, step, lambda acc: acc["found"])
+    return F.when(F.size(over) > 0, parts).otherwise(F.array(span))
+
+
 def with_spans(docs: DataFrame, text: str, prefix: str = "") -> DataFrame:
     """``docs`` with an array of spans for each known kind and one, ``random``, of the added ones.
 
-    Positions are characters (code points), ends exclusive. A random string that a known span
-    overlaps isn't reported again. A null text has no spans.
+    Positions are characters (code points), ends exclusive. Of a random string that known spans
+    overlap, the parts beside them are reported. A null text has no spans.
     """
     value = F.coalesce(F.col(text), F.lit(""))
     found = {prefix + kind: known_spans(value, kind, *rest) for kind, *rest in KNOWN}
     docs = docs.withColumns(found | {prefix + "random": random_spans(value)})
-    known = F.concat(*(F.col(k) for k in found))
-    added = F.filter(
-        prefix_random := F.col(prefix + "random"),
-        lambda r: ~F.exists(known, lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])),
+    # Starts come first, so that the spans sort by them.
+    known = F.concat(
+        *(F.transform(k, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))) for k in found)
     )
+    prefix_random = F.col(prefix + "random")
+    added = F.flatten(F.transform(prefix_random, lambda r: _uncovered(value, r, known)))
     return docs.withColumn(prefix + "random", F.when(F.size(prefix_random) > 0, added).otherwise(prefix_random))
 
 
