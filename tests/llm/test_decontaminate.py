@@ -76,3 +76,21 @@ def test_odd_rows_and_several_passes(spark, monkeypatch):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(3, 7), (3, 7), (3, 8), (3, 8)]
     assert decontaminate.drop_contaminated(df, bench.limit(0)).count() == 5
     assert decontaminate.drop_contaminated(df.limit(0), bench).count() == 0
+
+
+def test_neither_repeated_items_nor_passes_change_a_similarity(spark, monkeypatch):
+    rng = random.Random(4)
+    item, start = words(rng, 59), words(rng, 8)
+    others = [[*start, *words(rng, 50)] for _ in range(4)]
+    edited = [[*t[:30], "changed", *t[31:]] for t in (item, *others)]
+    df = spark.createDataFrame([(i, " ".join(t), "") for i, t in enumerate(edited)], SCHEMA)
+    texts = [" ".join(item), " ".join(item).title() + ".", *(" ".join(t) for t in others)]
+    bench = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    results = []
+    for size in (100, 1):
+        monkeypatch.setattr(decontaminate, "ITEMS_PER_PASS", size)
+        found = decontaminate.with_matches(df, bench, "match").selectExpr("doc_id", "inline(match)").collect()
+        results.append({(r.doc_id, r.item_id): round(r.similarity, 9) for r in found})
+    assert results[0] == results[1]
+    assert results[0][0, 0] == results[0][0, 1] == round(50 / 60, 9)
+    assert len(results[0]) == 6

@@ -5,7 +5,8 @@ fingerprint of its word shingles. An index over eight blocks of the items' finge
 within ``RADIUS`` bits of it: spread over eight blocks, so few bits leave one block at most
 ``BLOCK_BITS`` off. Whatever the index returns is then verified by the exact weighted similarity of
 the shingles. A shingle weighs less the more items hold it, so that common phrases of questions
-don't count as a match.
+don't count as a match. Items with the same words count once in this, and the whole benchmark counts,
+in however many passes its items are looked for.
 
 A window that shares no shingle with any item can't match one. So fingerprints are taken only
 where a document holds a shingle of an item: of the windows that put it where the item has it, or
@@ -24,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillroll.llm.frames import map_texts, unused_prefix
 from tillroll.llm.words import SHINGLE_WORDS, TextChunk, sequence_hashes, text_chunks
@@ -51,13 +53,40 @@ def fingerprints(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.packbits(most, axis=1)
 
 
+HOLDERS = pa.schema([("item", pa.int64()), ("shingle", pa.int64())])
+
+
+def shared_shingles(items: DataFrame) -> tuple[bytes, bytes]:
+    """The shingles that several different items hold, sorted, and how many do; both as 64-bit numbers."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in _chunks(batch.column(0)):
+                words = chunk.word_hashes()
+                sets, sequences = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+                for a, b in itertools.pairwise(chunk.bounds.tolist()):
+                    if b > a:
+                        sets.append(np.unique(sequence_hashes(words[a:b], min(SHINGLE_WORDS, b - a))))
+                        sequences.append(np.repeat(sequence_hashes(words[a:b], b - a), len(sets[-1])))
+                columns = [pa.array(np.concatenate(v).view(np.int64)) for v in (sequences, sets)]
+                yield pa.RecordBatch.from_arrays(columns, schema=HOLDERS)
+
+    held = items.select("text").mapInArrow(run, from_arrow_schema(HOLDERS)).distinct()
+    found = held.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").toArrow()
+    shingles = found.column("shingle").to_numpy().view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order].tobytes(), found.column("n").to_numpy()[order].astype(np.int64).tobytes()
+
+
 class BenchmarkIndex:
-    """The items of a benchmark, ready to be looked for.
+    """Items of a benchmark, ready to be looked for.
 
-    An item of fewer words than a shingle is one shingle. An item without words is never found.
+    ``shared`` has the shared shingles of the whole benchmark. An item of fewer words than a shingle
+    is one shingle. An item without words is never found.
     """
 
-    def __init__(self, items: Sequence[tuple[int, str | None]]) -> None:
+    def __init__(self, items: Sequence[tuple[int, str | None]], shared: tuple[bytes, bytes]) -> None:
+        self.shared, self.holders = np.frombuffer(shared[0], np.uint64), np.frombuffer(shared[1], np.int64)
         self.ids, self.lengths, self.bags = [], [], []
         places: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
         ids = iter(items)
@@ -76,14 +105,23 @@ class BenchmarkIndex:
                 self.bags.append(Counter(shingles))
         self.places = {size: dict(found) for size, found in places.items()}
         self.known = {size: np.array(sorted(found), np.uint64) for size, found in places.items()}
-        self.weight = {s: 1 / len({i for i, _ in held}) for found in places.values() for s, held in found.items()}
+        self.weight = {s: w for k in self.known.values() for s, w in zip(k.tolist(), self._weights(k).tolist(), strict=True)}
         prints = [fingerprints(*self._row(list(bag.elements())))[0] for bag in self.bags]
         self.prints = np.array(prints, np.uint8).reshape(-1, BLOCKS)
         apart = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None, None] ^ self.prints)
         self.near = apart <= BLOCK_BITS  # block value, item, block
 
+    def _weights(self, shingles: np.ndarray) -> np.ndarray:
+        """What each shingle weighs: 1, shared among the items that hold it."""
+        weights = np.ones(len(shingles))
+        if len(self.shared):
+            at = np.minimum(np.searchsorted(self.shared, shingles), len(self.shared) - 1)
+            found = self.shared[at] == shingles
+            weights[found] = 1 / self.holders[at[found]]
+        return weights
+
     def _row(self, shingles: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        weights = [self.weight.get(s, 1.0) for s in shingles]
+        weights = [self.weight[s] for s in shingles]
         return np.array([shingles], np.uint64), np.array([weights], np.float32)
 
     def _windows(self, chunk: TextChunk, runs: np.ndarray, size: int) -> set[tuple[int, int, int]]:
@@ -103,10 +141,11 @@ class BenchmarkIndex:
                     windows.add((text, first, first + length))
         return windows
 
-    def _similarity(self, shingles: Counter, item: int) -> float:
+    def _similarity(self, shingles: Counter, weight: dict[int, float], item: int) -> float:
+        """That of a window's shingles, whose weights are given, and an item's."""
         bag = self.bags[item]
-        common = sum(self.weight.get(s, 1.0) * min(n, bag[s]) for s, n in shingles.items() if s in bag)
-        either = sum(self.weight.get(s, 1.0) * n for s, n in (shingles | bag).items())
+        common = sum(weight[s] * min(n, bag[s]) for s, n in shingles.items() if s in bag)
+        either = sum((weight[s] if s in weight else self.weight[s]) * n for s, n in (shingles | bag).items())
         return common / either
 
     def find(self, texts: pa.Array) -> list[list[dict]]:
@@ -128,7 +167,9 @@ class BenchmarkIndex:
         """Add to ``found`` what the windows, each of ``n`` shingles, turn out to be."""
         shingles = runs[np.array([first for _, first in windows])[:, None] + np.arange(n)]
         flat, inverse = np.unique(shingles, return_inverse=True)
-        weights = np.array([self.weight.get(s, 1.0) for s in flat.tolist()], np.float32)[inverse.reshape(shingles.shape)]
+        each = self._weights(flat)
+        weight = dict(zip(flat.tolist(), each.tolist(), strict=True))
+        weights = each.astype(np.float32)[inverse.reshape(shingles.shape)]
         prints = fingerprints(shingles, weights)
         near = np.zeros((len(windows), len(self.ids)), dtype=bool)
         for block in range(BLOCKS):
@@ -138,7 +179,7 @@ class BenchmarkIndex:
         bags: dict[int, Counter] = {}
         for w, i in zip(window[apart <= RADIUS].tolist(), item[apart <= RADIUS].tolist(), strict=True):
             bag = bags.setdefault(w, Counter(shingles[w].tolist()))
-            similarity = self._similarity(bag, i)
+            similarity = self._similarity(bag, weight, i)
             text, first = windows[w]
             best = found[chunk.first + text].get(i)
             if similarity >= SIMILARITY and (best is None or similarity > best["similarity"]):
@@ -150,13 +191,13 @@ class BenchmarkIndex:
 
 
 @functools.lru_cache(maxsize=4)
-def _index(items: tuple[tuple[int, str | None], ...]) -> BenchmarkIndex:
-    return BenchmarkIndex(items)
+def _index(items: tuple[tuple[int, str | None], ...], shared: tuple[bytes, bytes]) -> BenchmarkIndex:
+    return BenchmarkIndex(items, shared)
 
 
-def _matches(docs: DataFrame, text: str, keep: Sequence[str], items: tuple, name: str) -> DataFrame:
+def _matches(docs: DataFrame, text: str, keep: Sequence[str], items: tuple, shared: tuple, name: str) -> DataFrame:
     def found(texts: pa.Array) -> list[pa.Array]:
-        return [pa.array(_index(items).find(texts), pa.list_(MATCH))]
+        return [pa.array(_index(items, shared).find(texts), pa.list_(MATCH))]
 
     return map_texts(docs, text, keep, pa.schema([(name, pa.list_(MATCH))]), found)
 
@@ -165,16 +206,17 @@ def with_matches(docs: DataFrame, items: DataFrame, name: str, text: str = "text
     """``docs`` with an array ``name`` of the benchmark items in each whole text.
 
     ``items`` has ``item_id, text``. They are looked for in passes of about ``ITEMS_PER_PASS``, so
-    what a task holds of them is bounded. ``similarity`` is that of the best window, which begins
+    what a task holds of them is bounded, but for the shingles that items share. ``similarity`` is that of the best window, which begins
     at ``first_word``. A null text holds no item.
     """
     passes = max(1, -(-items.count() // ITEMS_PER_PASS))
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
+    shared = shared_shingles(items)
     columns, names = docs.columns, []
     for i in range(passes):
         held = tuple((r.item_id, r.text) for r in items.where(part == i).select("item_id", "text").collect())
         names.append(f"{name}_{i}")
-        docs = _matches(docs, text, docs.columns, held, names[-1])
+        docs = _matches(docs, text, docs.columns, held, shared, names[-1])
     return docs.select(*columns, F.concat(*names).alias(name))
 
 
