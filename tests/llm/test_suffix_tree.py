@@ -1,5 +1,6 @@
 """Suffix tree scores: the baseline against counting, the tree on texts it has not learned from."""
 
+import itertools
 import math
 import random
 import re
@@ -7,9 +8,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from tests.conftest import data_dir
 from tillroll.llm import suffix_tree
+from tillroll.llm.words import text_chunks
 
 SCHEMA = "doc_id long, text string, hash string, n string"
 
@@ -18,6 +21,12 @@ def tokens(text):
     return [*re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate({i: i + 32 for i in range(65, 91)})), None]
 
 
+def key_of(word):
+    if word is None:
+        return np.array([suffix_tree.END])
+    return next(text_chunks(pa.array([word]))).word_hashes()
+
+
 def is_held_out(doc_id):
     return zlib.crc32(str("" if doc_id is None else doc_id).encode()) % 7 == 2
 
@@ -47,15 +56,32 @@ def test_probabilities_of_what_can_follow_add_up(spark):
     languages = [[f"{c}{i}" for i in range(12)] for c in "ab"]
     texts = [" ".join(rng.choices(rng.choice(languages), weights=range(12, 0, -1), k=50)) for _ in range(300)]
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
-    tree = suffix_tree.learn_tree(docs, suffix_tree._word_counts(docs), len(texts))
-    assert len(tree.levels[0].contexts) > 10
-    every = np.arange(len(tree.root))
-    unseen = 10**-tree.log_size
-    for a, b in [(0, 0), (1, 0), (3, 0), (1, 3), (5, 20), (7, 7)]:
-        codes = [np.full(len(every), a), np.full(len(every), a + b * tree.base if a and b else 0)]
-        listed = (10 ** tree.contextual(every, codes)).sum()
-        other = 10 ** tree.contextual(np.array([tree.OTHER]), [c[:1] for c in codes])[0]
-        assert math.isclose(listed + other * unseen, 1, rel_tol=1e-6)
+    tree = suffix_tree.learn_tree(docs)
+    rows = {r.key: r for r in tree.rows.collect()}
+    assert sum(r.known and r.rest != 0 for r in rows.values()) > 10
+    every = [*languages[0], *languages[1], "unseen", None]
+
+    def part(column, *words):
+        keys = [key_of(w) for w in words]
+        while len(keys) > 1:
+            keys = [suffix_tree.joined(a, b) for a, b in itertools.pairwise(keys)]
+        row = rows.get(int(keys[0].view(np.int64)[0]))
+        return row[column] if row else 0.0
+
+    for a, b in [("a0", "a1"), ("a3", "a3"), ("b0", "a0"), ("b11", "b2"), ("unseen", "b1"), ("a1", "unseen")]:
+        rest = part("rest", b) + part("rest", a, b) - tree.log_size
+        total = sum(10 ** (rest + part("own", c) + part("own", b, c) + part("own", a, b, c)) for c in every)
+        assert math.isclose(total, 1, rel_tol=1e-6)
+
+
+def test_rare_words_directly_before_predict_what_follows_in_a_corpus_of_any_size(spark):
+    rng = random.Random(3)
+    filler = [" ".join(rng.choices("abcdefgh", k=3_000)) for _ in range(400)]
+    pairs = [f"{rng.choice('abcdefgh')} ultima thule {rng.choice('abcdefgh')}" for _ in range(20)]
+    tree = suffix_tree.learn_tree(spark.createDataFrame([(t,) for t in filler + pairs], "text string"))
+    pair = suffix_tree.joined(key_of("ultima"), key_of("thule")).view(np.int64)[0]
+    assert tree.tokens > 1_000_000
+    assert tree.rows.where(f"key = {pair} and own > 3").count() == 1
 
 
 def test_the_tree_predicts_unseen_documents_better_than_counts(spark):

@@ -1,22 +1,23 @@
 """Score texts with a probabilistic suffix tree over words, learned from the corpus.
 
-A word is predicted from the last common words before it; rarer words in between are passed over,
-so there is nearly always something to go by. A context of such words is a state of the tree only
-if it is frequent and if what follows it diverges from what follows the context that is one word
-shorter by more than chance and the cost of the extra state. The longest state that the text ends
-with predicts the next word. Words that it has no count of its own for share what the counted ones
-leave over, in the proportions of the shorter state; the empty context counts all words.
-
-What the tree holds is bounded by shares of the corpus, not by its size: at most
-``1 / CONTEXT_SHARE`` contexts of each length and ``1 / LEAST_SHARE`` counts. Every task holds it,
-with the counts of the most frequent words. All other words are looked up by a join.
+A word is predicted from the words directly before it. Such a context is a state of the tree only if
+what follows it diverges from what follows the context that is one word shorter by more than chance
+and the cost of the extra state. The longest state that the text ends with predicts the next word.
+Words that it has no count of its own for share what the counted ones leave over, in the proportions
+of the shorter state; the empty context counts all words.
+
+The tree is a table with a row for each word and each sequence of words that matters. Its logarithms
+are such that a text's score is a plain sum over the sequences in it, so that one lookup of each is
+enough. The table grows with the corpus. Every task holds only its most frequent rows, and a bitmap
+of fixed size that rules out most sequences without a row; all others are looked up by a join.
 """
 
 from __future__ import annotations
 
+import contextlib
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,132 +25,54 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillroll.llm.words import TextChunk, text_chunks
+from tillroll.llm.words import TextChunk, mix, text_chunks
 from tillroll.sources import checkpoint_root, table_path
 
 FOLDS, HELD_OUT_FOLD = 7, 2
 DEPTH = 2
-CONTEXT_SHARE = 5e-4
-SYMBOL_SHARE = 2e-5
-LEAST_SHARE = 1e-6
 LEAST_COUNT = 5
 DISCOUNT = 0.5
 FREQUENT_SHARE = 5e-7
+BITMAP_BITS = 28
+END = mix(np.array([1], np.uint64))[0]
 
 
-@dataclass
-class Level:
-    """The states whose contexts have the same number of words.
+def joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The key of each sequence of words, from those of all its words but the last and all but the first."""
+    return mix(first * np.uint64(0xD6E8FEB86659FD93) + second)
 
-    ``contexts`` are sorted codes of contexts. ``keys`` are sorted numbers of a state and a word
-    with a count of its own, ``logs`` the log10 probability of each; ``rest`` is the log10 factor
-    for the other words of a state.
-    """
 
-    contexts: np.ndarray
-    keys: np.ndarray
-    logs: np.ndarray
-    rest: np.ndarray
+def sequences(chunk: TextChunk, depth: int = DEPTH) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """The text of each token, and by length the keys of the sequences and whether each lies in one text.
 
+    A text's tokens are its words and its end. A sequence stands where its first token does.
+    """
+    keys = [np.insert(chunk.word_hashes(), chunk.bounds[1:], END)]
+    texts = np.repeat(np.arange(chunk.size), np.diff(chunk.bounds) + 1)
+    inside = [np.ones(len(texts), dtype=bool)]
+    for k in range(1, depth + 1):
+        keys.append(joined(keys[-1][:-1], keys[-1][1:]))
+        inside.append(texts[: len(keys[-1])] == texts[k:])
+    return texts, keys, inside
 
-def _find(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each wanted value stands in sorted ``values``, and whether it does."""
-    if not len(values):
-        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), dtype=bool)
-    at = np.minimum(np.searchsorted(values, wanted), len(values) - 1)
-    return at, values[at] == wanted
 
+def _slots(keys: np.ndarray) -> np.ndarray:
+    return keys >> np.uint64(64 - BITMAP_BITS)
 
-@dataclass
-class SuffixTree:
-    """The tree, and the frequent words with their counts in learning.
 
-    ``hashes`` are sorted; a word's symbol is its place there. The end of a text is the symbol
-    after the last; ``OTHER`` stands for all that aren't frequent. ``context_of`` has the number of
-    each symbol among the words that make contexts, from 1, else 0.
-    """
+def bitmap(keys: DataFrame) -> np.ndarray:
+    """Bits that are set for all of the column ``key``, and for few others."""
+    slot = F.shiftrightunsigned("key", 64 - BITMAP_BITS) + 1
+    parts = keys.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    bits = np.zeros((max(1, 2**BITMAP_BITS >> 15), 4096), np.uint8)
+    for row in parts.collect():
+        bits[row.part - 1] = np.frombuffer(row.bits, np.uint8)
+    return bits.reshape(-1)
 
-    hashes: np.ndarray
-    counts: np.ndarray
-    ends: int
-    tokens: int
-    distinct: int
-    levels: list[Level] = field(default_factory=list)
-
-    OTHER = -1
-
-    def __post_init__(self) -> None:
-        every = np.append(self.counts, self.ends)
-        self.log_size = math.log10(self.tokens + self.distinct + 1)
-        self.root = np.log10(every + 1.0) - self.log_size
-        self.is_symbol = every >= SYMBOL_SHARE * self.tokens
-        makes_context = every >= CONTEXT_SHARE * self.tokens
-        makes_context[-1] = False
-        self.context_of = np.where(makes_context, np.cumsum(makes_context), 0)
-        self.base = int(makes_context.sum()) + 1
-
-    def read(self, chunk: TextChunk) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        """The symbols of the texts, each with its end; the text of each; the codes of their contexts.
-
-        A code of 0 says that the text has no context of this length yet.
-        """
-        at, known = _find(self.hashes, chunk.word_hashes())
-        symbols = np.insert(np.where(known, at, self.OTHER), chunk.bounds[1:], len(self.hashes))
-        texts = np.repeat(np.arange(chunk.size), np.diff(chunk.bounds) + 1)
-        common = np.where(symbols >= 0, self.context_of[symbols], 0)
-        places = np.flatnonzero(common)
-        # The common word before each position, and before that one, and so on.
-        last = np.cumsum(common > 0) - (common > 0) - 1
-        codes, code, power = [], np.zeros(len(symbols), np.int64), 1
-        for k in range(DEPTH):
-            which = last - k
-            there = which >= 0
-            there[there] = texts[places[which[there]]] == texts[there]
-            code = np.where(there, code, 0)
-            code[there] += common[places[which[there]]] * power
-            power *= self.base
-            codes.append(np.where(there, code, 0))
-        return symbols, texts, codes
-
-    def contextual(self, symbols: np.ndarray, codes: list[np.ndarray]) -> np.ndarray:
-        """Log10 probability of each symbol; for ``OTHER`` without the word's own probability."""
-        total = np.zeros(len(symbols))
-        open_ = np.arange(len(symbols))
-        for level, code in reversed(list(zip(self.levels, codes, strict=False))):
-            state, valid = _find(level.contexts, code[open_])
-            here, state = open_[valid], state[valid]
-            at, counted = _find(level.keys, state * (len(self.root) + 1) + symbols[here])
-            total[here] += np.where(counted, level.logs[at] if len(level.logs) else 0.0, level.rest[state])
-            open_ = np.setdiff1d(open_, here[counted], assume_unique=True)
-        open_ = open_[symbols[open_] >= 0]
-        total[open_] += self.root[symbols[open_]]
-        return total
-
-    def extend(self, candidates: np.ndarray, states: np.ndarray, symbols: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> None:
-        """Add the level of the ``candidates`` that tell more than their shorter contexts.
-
-        ``counts`` says how often a symbol follows a candidate, given by its place; ``totals`` how
-        often anything does.
-        """
-        shorter = candidates % self.base ** len(self.levels)
-        codes = []
-        for k in range(len(self.levels)):
-            codes.append((shorter % self.base ** (k + 1))[states])
-        before = 10 ** self.contextual(symbols, codes)
-        after = (counts - DISCOUNT) / totals[states]
-        n = len(candidates)
-        left, left_before = (1 - np.bincount(states, weights=w, minlength=n) for w in (after, before))
-        rest = np.maximum(left, 1e-12) / np.maximum(left_before, 1e-12)
-        gain = np.bincount(states, weights=counts * np.log(after / before), minlength=n)
-        gain = gain + totals * left * np.log(rest)
-        kept = gain > np.bincount(states, minlength=n) * math.log(max(2, self.tokens)) / 2
-        place = np.cumsum(kept) - 1
-        counted = kept[states]
-        keys = place[states[counted]] * (len(self.root) + 1) + symbols[counted]
-        order = np.argsort(keys)
-        self.levels.append(
-            Level(candidates[kept], keys[order], np.log10(after[counted])[order], np.log10(rest[kept]))
-        )
+
+def _may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    slots = _slots(keys)
+    return (bits[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
 def _held_out(doc_id: Column) -> Column:
@@ -157,74 +80,118 @@ def _held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % FOLDS == HELD_OUT_FOLD
 
 
-PAIRS = pa.schema([("key", pa.int64()), ("n", pa.int64())])
-
-
-def _pairs(keys: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
-    found, which = np.unique(np.concatenate(keys), return_inverse=True)
-    total = np.bincount(which, weights=np.concatenate(counts), minlength=len(found)).astype(np.int64)
-    return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(total)], schema=PAIRS)
+COUNTED = pa.schema([("context", pa.int64()), ("ending", pa.int64()), ("n", pa.int64())])
+WORDS = pa.schema([("key", pa.int64()), ("n", pa.int64())])
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
-    """``key, n``: the hash of every word to learn from and how often it occurs."""
+    """``key, n``: every token to learn from and how often it occurs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [np.unique(c.word_hashes(), return_counts=True) for c in text_chunks(batch.column(0), lower=True)]
-            yield _pairs([np.zeros(0, np.uint64), *(h for h, _ in parts)], [np.zeros(0), *(n for _, n in parts)])
+            for chunk in text_chunks(batch.column(0), lower=True):
+                keys, n = np.unique(sequences(chunk, 0)[1][0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], schema=WORDS)
 
-    return docs.select("text").mapInArrow(run, from_arrow_schema(PAIRS)).groupBy("key").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(run, from_arrow_schema(WORDS)).groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _followers(docs: DataFrame, tree: SuffixTree, candidates: np.ndarray) -> DataFrame:
-    """``key, n``: how often each symbol follows each candidate context of the next level."""
-    shared = docs.sparkSession.sparkContext.broadcast((tree, candidates))
+def _sequence_counts(docs: DataFrame, length: int, shorter: DataFrame) -> DataFrame:
+    """``key, context, ending, n`` of the sequences of ``length`` + 1 tokens that occur often enough.
+
+    ``context`` is the sequence without its last token, ``ending`` without its first. Only those
+    in ``shorter`` can occur so often.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap(shorter))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, candidates = shared.value
+        bits = shared.value
         for batch in batches:
-            keys, counts = [np.zeros(0, np.int64)], [np.zeros(0)]
+            found = [np.zeros((0, 2), np.uint64)]
             for chunk in text_chunks(batch.column(0), lower=True):
-                symbols, _, codes = tree.read(chunk)
-                state, valid = _find(candidates, codes[len(tree.levels)])
-                symbols = np.where((symbols >= 0) & tree.is_symbol[symbols], symbols, len(tree.root))
-                found, n = np.unique(state[valid] * (len(tree.root) + 1) + symbols[valid], return_counts=True)
-                keys.append(found)
-                counts.append(n)
-            yield _pairs(keys, counts)
-
-    return docs.select("text").mapInArrow(run, from_arrow_schema(PAIRS)).groupBy("key").agg(F.sum("n").alias("n"))
-
-
-def learn_tree(docs: DataFrame, words: DataFrame, n_texts: int) -> SuffixTree:
-    """The suffix tree of the column ``text`` of ``docs``, whose words are counted in ``words``."""
-    n_words, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    tokens = n_words + n_texts
-    frequent = words.where(F.col("n") > FREQUENT_SHARE * tokens).toArrow()
-    hashes = frequent.column("key").to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    counts = frequent.column("n").to_numpy()[order]
-    tree = SuffixTree(hashes[order], counts, n_texts, tokens, distinct + int(n_texts > 0))
-    candidates = np.arange(1, tree.base)
-    for _ in range(DEPTH):
-        width = len(tree.root) + 1
-        found = _followers(docs, tree, candidates).checkpoint()
-        state = F.floor(F.col("key") / width).cast("long")
-        totals = np.ones(len(candidates))
-        for row in found.groupBy(state.alias("state")).agg(F.sum("n").alias("n")).collect():
-            totals[row.state] = row.n
-        least = max(LEAST_COUNT, LEAST_SHARE * tokens)
-        listed = found.where((F.col("n") >= least) & (F.col("key") % width < width - 1)).toArrow()
-        keys, counts = listed.column("key").to_numpy(), listed.column("n").to_numpy()
-        states, symbols = keys // width, keys % width
-        tree.extend(candidates, states, symbols, counts, totals)
-        # A context grows by a common word that follows it often, if the shorter one is a state.
-        grows = (tree.context_of[symbols] > 0) & (counts >= CONTEXT_SHARE * tokens)
-        longer = candidates[states[grows]] * tree.base + tree.context_of[symbols[grows]]
-        _, useful = _find(tree.levels[-1].contexts, longer % tree.base ** len(tree.levels))
-        candidates = np.unique(longer[useful])
-    return tree
+                texts, keys, _ = sequences(chunk, length - 1)
+                frequent = _may_hold(bits, keys[-1])
+                at = np.flatnonzero(frequent[:-1] & frequent[1:] & (texts[:-length] == texts[length:]))
+                found.append(np.stack([keys[-1][at], keys[-1][at + 1]], axis=1))
+            pairs = np.concatenate(found)
+            _, first, n = np.unique(joined(pairs[:, 0], pairs[:, 1]), return_index=True, return_counts=True)
+            columns = [pa.array(np.ascontiguousarray(pairs[first, i]).view(np.int64)) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(n)], schema=COUNTED)
+
+    def with_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context, ending = (batch.column(i).to_numpy().view(np.uint64) for i in (0, 1))
+            yield pa.RecordBatch.from_arrays([pa.array(joined(context, ending).view(np.int64)), *batch.columns], names=["key", *COUNTED.names])
+
+    kind = from_arrow_schema(COUNTED)
+    counts = docs.select("text").mapInArrow(run, kind).groupBy("context", "ending").agg(F.sum("n").alias("n"))
+    keyed = from_arrow_schema(pa.schema([("key", pa.int64()), *COUNTED]))
+    return counts.where(F.col("n") >= LEAST_COUNT).mapInArrow(with_key, keyed)
+
+
+@dataclass
+class SuffixTree:
+    """The tree as a table ``key, n, known, own, rest``.
+
+    The log10 probability of a token is the sum of ``own`` over the sequences that end with it and of
+    ``rest`` over those that end before it, of up to ``DEPTH`` + 1 and ``DEPTH`` tokens, less
+    ``log_size``. ``known`` is 1 for single tokens, whose ``own`` counts them, else 0.
+    """
+
+    rows: DataFrame
+    tokens: int
+    log_size: float
+
+
+@contextlib.contextmanager
+def _shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop what a query shuffled when it ends; the counts of sequences take several times the tree."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def learn_tree(docs: DataFrame) -> SuffixTree:
+    """The suffix tree of the column ``text`` of ``docs``."""
+    words = _word_counts(docs).checkpoint()
+    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    log_size = math.log10(tokens + distinct + 1)
+    own = F.log10(F.col("n") + 1)
+    rows = words.select("key", "n", F.lit(1).alias("known"), own.alias("own"), F.lit(0.0).alias("rest"))
+    # The sequences of one length, with the log10 probability of their last token after the others.
+    level = words.where(F.col("n") >= LEAST_COUNT).select("key", "n", (own - log_size).alias("log_p"))
+    for length in range(1, DEPTH + 1):
+        total = level.select(F.col("key").alias("context"), F.col("n").alias("total"))
+        before = level.select(F.col("key").alias("ending"), F.col("log_p").alias("before"))
+        counted = _sequence_counts(docs, length, level).join(total, "context").join(before, "ending")
+        counted = counted.withColumn("after", F.log10((F.col("n") - DISCOUNT) / F.col("total"))).checkpoint()
+        states = counted.groupBy("context").agg(
+            F.first("total").alias("total"),
+            F.count("*").alias("size"),
+            F.greatest(1 - F.sum(F.pow(F.lit(10.0), "after")), F.lit(1e-12)).alias("left"),
+            F.greatest(1 - F.sum(F.pow(F.lit(10.0), "before")), F.lit(1e-12)).alias("left_before"),
+            F.sum(F.col("n") * (F.col("after") - F.col("before"))).alias("gain"),
+        )
+        states = states.withColumn("rest", F.log10(F.col("left") / F.col("left_before")))
+        gain = (F.col("gain") + F.col("total") * F.col("left") * F.col("rest")) * math.log(10)
+        states = states.where(gain > F.col("size") * (math.log(max(2, tokens)) / 2)).select("context", "total", "rest")
+        states = states.checkpoint()
+        chosen = counted.join(states.select("context", "rest"), "context", "left")
+        log_p = F.when(F.col("rest").isNotNull(), F.col("after")).otherwise(F.col("before"))
+        own = F.col("after") - F.col("rest") - F.col("before")
+        level = chosen.select("key", "n", log_p.alias("log_p"), own.alias("own")).checkpoint()
+        none = F.lit(0).alias("known")
+        rows = rows.unionByName(level.where("own is not null").select("key", "n", none, "own", F.lit(0.0).alias("rest")))
+        rows = rows.unionByName(states.select(F.col("context").alias("key"), F.col("total").alias("n"), none, F.lit(0.0).alias("own"), "rest"))
+    rows = rows.groupBy("key").agg(F.max("n").alias("n"), *(F.sum(c).alias(c) for c in ("known", "own", "rest")))
+    return SuffixTree(rows.checkpoint(), tokens, log_size)
 
 
 LOOKED_UP = pa.schema(
@@ -239,18 +206,33 @@ LOOKED_UP = pa.schema(
 )
 
 
-def _look_up(docs: DataFrame, tree: SuffixTree) -> DataFrame:
-    """What the tree says of each text, and the words whose counts it doesn't hold."""
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
+def _look_up(docs: DataFrame, frequent: DataFrame, others: DataFrame) -> DataFrame:
+    """What the ``frequent`` rows of the tree say of each text, and which of the ``others`` it may need."""
+    held = frequent.select("key", "known", "own", "rest").toArrow()
+    keys = held.column("key").to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    known, own, rest = (held.column(c).to_numpy()[order] for c in ("known", "own", "rest"))
+    shared = docs.sparkSession.sparkContext.broadcast((keys[order], known.astype(bool), own, own + rest, bitmap(others)))
 
     def of(chunk: TextChunk) -> list[pa.Array]:
-        tree = shared.value
-        symbols, texts, codes = tree.read(chunk)
-        frequent = symbols >= 0
-        scores = np.bincount(texts, weights=tree.contextual(symbols, codes), minlength=chunk.size)
-        base = np.bincount(texts[frequent], weights=tree.root[symbols[frequent]], minlength=chunk.size)
-        _, known = _find(tree.hashes, hashes := chunk.word_hashes())
-        rare, whose = hashes[~known], chunk.text_of_word()[~known]
+        held, known, own, value, bits = shared.value
+        texts, keys, inside = sequences(chunk)
+        n_known, base, score = (np.zeros(chunk.size) for _ in range(3))
+        rare, whose = [], []
+        for key, valid in zip(keys, inside, strict=True):
+            key, text = key[valid], texts[: len(key)][valid]
+            at = np.minimum(np.searchsorted(held, key), max(0, len(held) - 1))
+            found = held[at] == key if len(held) else np.zeros(len(key), dtype=bool)
+            at, by = at[found], text[found]
+            if len(at):
+                n_known += np.bincount(by, weights=known[at], minlength=chunk.size)
+                base += np.bincount(by, weights=own[at] * known[at], minlength=chunk.size)
+                score += np.bincount(by, weights=value[at], minlength=chunk.size)
+            other = np.flatnonzero(~found)
+            other = other[_may_hold(bits, key[other])]
+            rare.append(key[other])
+            whose.append(text[other])
+        rare, whose = np.concatenate(rare), np.concatenate(whose)
         order = np.lexsort((rare, whose))
         rare, whose = rare[order], whose[order]
         new = np.ones(len(rare), dtype=bool)
@@ -260,9 +242,9 @@ def _look_up(docs: DataFrame, tree: SuffixTree) -> DataFrame:
         offsets = np.searchsorted(whose[first], np.arange(chunk.size + 1)).astype(np.int32)
         return [
             pa.array(np.bincount(texts, minlength=chunk.size).astype(np.int64)),
-            pa.array(np.bincount(texts[frequent], minlength=chunk.size).astype(np.int64)),
+            pa.array(n_known.astype(np.int64)),
             pa.array(base),
-            pa.array(scores),
+            pa.array(score),
             pa.ListArray.from_arrays(offsets, pa.array(rare[first].view(np.int64))),
             pa.ListArray.from_arrays(offsets, pa.array(times)),
         ]
@@ -292,30 +274,31 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     key = F.col(f"`{doc_id}`")
     docs = docs.select(key.alias("doc_id"), F.col(f"`{text}`").alias("text"), _held_out(key).alias("held_out"))
     learned = docs.where(~F.col("held_out"))
-    words = _word_counts(learned).checkpoint()
-    n_texts = learned.count()
-    tree = learn_tree(learned, words, n_texts)
+    with _shuffles_dropped(docs.sparkSession):
+        tree = learn_tree(learned)
+    frequent = F.col("n") > FREQUENT_SHARE * tree.tokens
+    others = tree.rows.where(~frequent)
 
-    texts = _look_up(docs, tree).checkpoint().withColumn("row", F.monotonically_increasing_id())
+    texts = _look_up(docs, tree.rows.where(frequent), others).checkpoint().withColumn("row", F.monotonically_increasing_id())
     rare = texts.select("row", F.explode(F.arrays_zip("rare", "times")).alias("w")).select("row", "w.*")
-    counted = words.where(F.col("n") <= FREQUENT_SHARE * tree.tokens)
     found = (
-        rare.join(counted, F.col("rare") == F.col("key"), "left")
+        rare.join(others, F.col("rare") == F.col("key"))
         .groupBy("row")
         .agg(
-            F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
-            F.sum((F.log10(F.coalesce("n", F.lit(0)) + 1) - tree.log_size) * F.col("times")).alias("rare_part"),
+            F.sum(F.col("times") * F.col("known")).alias("rare_known"),
+            F.sum(F.col("times") * F.col("known") * F.col("own")).alias("rare_base"),
+            F.sum(F.col("times") * (F.col("own") + F.col("rest"))).alias("rare_score"),
         )
     )
-    unknown_ends = int(n_texts == 0)
+    size = F.col("n_tokens") * tree.log_size
     return texts.join(found, "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
-        (F.col("n_frequent") - unknown_ends + F.coalesce("rare_known", F.lit(0))).cast("long").alias("n_known"),
+        (F.col("n_frequent") + F.coalesce("rare_known", F.lit(0))).cast("long").alias("n_known"),
         F.lit(tree.tokens).cast("long").alias("train_tokens"),
-        (F.col("base_part") + F.coalesce("rare_part", F.lit(0.0))).alias("base_score"),
-        (F.col("score_part") + F.coalesce("rare_part", F.lit(0.0))).alias("score"),
+        (F.col("base_part") + F.coalesce("rare_base", F.lit(0.0)) - size).alias("base_score"),
+        (F.col("score_part") + F.coalesce("rare_score", F.lit(0.0)) - size).alias("score"),
     )
 
 
