@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import importlib
 import os
 import tempfile
 
@@ -14,6 +15,8 @@ from tillroll.sources import SCHEMAS, checkpoint_root
 from tillroll.streaming import live
 from tillroll.streaming.upsert import read_current, upsert
 
+UPSERT_MODULE = importlib.import_module("tillroll.streaming.upsert")
+
 
 @pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
 @pytest.mark.parametrize(
@@ -74,6 +77,27 @@ def test_upsert_is_idempotent_and_keeps_untouched_keys(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("step", ["write_folder", "commit"])
+def test_a_batch_cut_off_at_any_step_loses_no_row(spark, monkeypatch, step):
+    path = os.path.join(tempfile.mkdtemp(prefix="upsert-cut-"), "t")
+    upsert(spark.range(20).selectExpr("id AS k", "id AS v"), path, ["k"], buckets=4)
+    batch = spark.createDataFrame([(3, 100), (25, 2)], "k long, v long")
+    done = getattr(UPSERT_MODULE, step)
+
+    def cut_off(*args):
+        if step == "write_folder":  # all files are there, but nobody is told
+            done(*args)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(UPSERT_MODULE, step, cut_off)
+        with pytest.raises(KeyboardInterrupt):
+            upsert(batch, path, ["k"], buckets=4)
+    assert {r.k: r.v for r in read_current(spark, path).collect()} == {k: k for k in range(20)}
+    upsert(batch, path, ["k"], buckets=4)
+    assert {r.k: r.v for r in read_current(spark, path).collect()} == {k: k for k in range(20)} | {3: 100, 25: 2}
+
+
 def test_a_batch_is_computed_once_and_leaves_no_copies(spark):
     root = tempfile.mkdtemp(prefix="upsert-once-")
     upsert(spark.range(20).selectExpr("id AS k", "id AS v"), f"{root}/t", ["k"], buckets=4)

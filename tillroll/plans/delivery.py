@@ -722,11 +722,13 @@ def net_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- ratings and reports -----------------------------------------------------------------------
 
 
-def _rated_runs(t: DeliveryTables) -> DataFrame:
+RATING_COLUMNS = ["order_id", "customer_id", "runner_id", "rating"]
+
+
+def _rated_runs(t: DeliveryTables, *more: str) -> DataFrame:
     """Delivered runs that carry a rating, with the order's customer; rating not yet checked."""
     runs = typed_runs(t.runs).where(F.col("distance_dec").isNotNull() & F.col("rating").isNotNull())
-    customers = t.lines.groupBy("order_id").agg(F.min("customer_id").alias("customer_id"))
-    return runs.join(customers, "order_id").select("order_id", "customer_id", "runner_id", "rating")
+    return runs.join(order_facts(t.lines), "order_id").select(*RATING_COLUMNS, *more)
 
 
 def _rating_problem() -> Column:
@@ -742,6 +744,11 @@ def ratings_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid
 
 
+def ratings_by_time(t: DeliveryTables) -> DataFrame:
+    """The ratings that ``ratings_table_job`` stores, each with its order's time."""
+    return _rated_runs(t, "order_time").where(_rating_problem().isNull())
+
+
 def order_summary(t: DeliveryTables) -> DataFrame:
     """One row per rated delivered order with timing, speed and size.
 

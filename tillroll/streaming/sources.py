@@ -49,6 +49,6 @@ def stream_locations(spark: SparkSession, name: str, data_dir: str) -> tuple[str
     instead of resuming past rows it never received.
     """
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    output = stored_path(spark, f"{name}_{tag}")
+    output = stored_path(spark, f"live_{name}_{tag}")
     run = hashlib.sha1(f"{data_dir.rstrip('/')}|{output}".encode()).hexdigest()[:12]
     return output, f"{checkpoint_root(spark)}/streams/{name}_{run}"
