@@ -51,6 +51,61 @@ def test_baseline_equals_counting(spark, monkeypatch):
     assert suffix_tree.score_documents(df.limit(0)).count() == 0
 
 
+def plain_tree(texts):
+    """The log10 probability of a text under the tree, by counting every sequence in dictionaries."""
+    least, discount = suffix_tree.LEAST_COUNT, suffix_tree.DISCOUNT
+    all_tokens = [tokens(t) for t in texts]
+    counts = Counter(tuple(t[i : i + k]) for t in all_tokens for k in (1, 2, 3) for i in range(len(t) - k + 1))
+    n = sum(map(len, all_tokens))
+    size = n + sum(len(s) == 1 for s in counts) + 1
+    following = {}
+    for s, count in counts.items():
+        if len(s) > 1 and count >= least:
+            following.setdefault(s[:-1], {})[s[-1]] = (count - discount) / counts[s[:-1]]
+    states = {}
+
+    def probability(context, token):
+        if not context:
+            return (counts[(token,)] + 1) / size
+        shorter = probability(context[1:], token)
+        if context not in states:
+            return shorter
+        return states[context][0].get(token, states[context][1] * shorter)
+
+    for context, after in sorted(following.items(), key=lambda x: len(x[0])):
+        before = {t: probability(context[1:], t) for t in after}
+        left = max(1 - sum(after.values()), 1e-12)
+        rest = left / max(1 - sum(before.values()), 1e-12)
+        gain = sum(counts[(*context, t)] * math.log(after[t] / before[t]) for t in after) + counts[context] * left * math.log(rest)
+        if gain > len(after) * math.log(n) / 2:
+            states[context] = after, rest
+
+    def score(text):
+        t = tokens(text)
+        return sum(math.log10(probability(tuple(t[max(0, i - 2) : i]), t[i])) for i in range(len(t)))
+
+    return score, states
+
+
+def test_scores_equal_those_of_a_plain_tree(spark, monkeypatch):
+    # Some rows of the tree are held by every task, others are joined.
+    monkeypatch.setattr(suffix_tree, "FREQUENT_SHARE", 0.002)
+    monkeypatch.setattr(suffix_tree, "TOKENS_AT_ONCE", 1000)
+    rng = random.Random(12)
+    texts = []
+    for _ in range(400):
+        words = [rng.choice("abcdefgh")]
+        while len(words) < 60:  # what follows depends on the last two words, or on chance
+            seed = f"{words[-2:]}{rng.randrange(3)}" if rng.random() < 0.8 else str(rng.random())
+            words.append(random.Random(seed).choice("abcdefghijklmnop") + random.Random(seed + "x").choice("012"))
+        texts.append(" ".join(words))
+    score, states = plain_tree([t for i, t in enumerate(texts) if not is_held_out(i)])
+    assert {len(s) for s in states} == {1, 2}
+    found = suffix_tree.score_documents(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").repartition(3))
+    for r in found.collect():
+        assert math.isclose(r.score, score(texts[r.doc_id]), rel_tol=1e-6)
+
+
 def test_probabilities_of_what_can_follow_add_up(spark):
     rng = random.Random(6)
     languages = [[f"{c}{i}" for i in range(12)] for c in "ab"]

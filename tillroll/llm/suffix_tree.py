@@ -9,20 +9,26 @@ of the shorter state; the empty context counts all words.
 The tree is a table with a row for each word and each sequence of words that matters. Its logarithms
 are such that a text's score is a plain sum over the sequences in it, so that one lookup of each is
 enough. The table grows with the corpus. Every task holds only its most frequent rows, and a bitmap
-of fixed size that rules out most sequences without a row; all others are looked up by a join.
+that rules out most sequences without a row; all others are looked up by a join.
+
+Most sequences of a corpus occur once or twice and say nothing. So sequences are first counted by
+hash slot, in packed arrays of four bytes for each, and only those whose slot was met often enough
+are counted by name.
 """
 
 from __future__ import annotations
 
 import contextlib
+import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillroll.llm.words import TextChunk, mix, text_chunks
@@ -33,7 +39,8 @@ DEPTH = 2
 LEAST_COUNT = 5
 DISCOUNT = 0.5
 FREQUENT_SHARE = 5e-7
-BITMAP_BITS = 28
+MOST_BITMAP_BITS = 30  # 128 MB
+TOKENS_AT_ONCE = 4_000_000
 END = mix(np.array([1], np.uint64))[0]
 
 
@@ -56,22 +63,23 @@ def sequences(chunk: TextChunk, depth: int = DEPTH) -> tuple[np.ndarray, list[np
     return texts, keys, inside
 
 
-def _slots(keys: np.ndarray) -> np.ndarray:
-    return keys >> np.uint64(64 - BITMAP_BITS)
+def bitmap_bits(tokens: int) -> int:
+    """The size of a bitmap for the sequences of a corpus, as a power of two: eight bits a token, up to a limit."""
+    return min(MOST_BITMAP_BITS, max(16, (8 * tokens).bit_length()))
 
 
-def bitmap(keys: DataFrame) -> np.ndarray:
-    """Bits that are set for all of the column ``key``, and for few others."""
-    slot = F.shiftrightunsigned("key", 64 - BITMAP_BITS) + 1
+def bitmap(keys: DataFrame, size: int) -> np.ndarray:
+    """``2**size`` bits, of which those of all of the column ``key`` are set, and few others."""
+    slot = F.shiftrightunsigned("key", 64 - size) + 1
     parts = keys.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    bits = np.zeros((max(1, 2**BITMAP_BITS >> 15), 4096), np.uint8)
+    bits = np.zeros((2**size >> 15, 4096), np.uint8)
     for row in parts.collect():
         bits[row.part - 1] = np.frombuffer(row.bits, np.uint8)
     return bits.reshape(-1)
 
 
 def _may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    slots = _slots(keys)
+    slots = keys >> np.uint64(64 - (8 * len(bits)).bit_length() + 1)
     return (bits[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
@@ -82,38 +90,85 @@ def _held_out(doc_id: Column) -> Column:
 
 COUNTED = pa.schema([("context", pa.int64()), ("ending", pa.int64()), ("n", pa.int64())])
 WORDS = pa.schema([("key", pa.int64()), ("n", pa.int64())])
+SLOTS = pa.schema([("part", pa.int64()), ("slots", pa.binary())])
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], of: Callable[[TextChunk], np.ndarray]) -> Iterator[np.ndarray]:
+    """What ``of`` says of all texts of a task, many chunks together."""
+    held, size = [], 0
+    for batch in batches:
+        for chunk in text_chunks(batch.column(0), lower=True):
+            held.append(of(chunk))
+            size += len(held[-1])
+            if size >= TOKENS_AT_ONCE:
+                yield np.concatenate(held)
+                held, size = [], 0
+    if held:
+        yield np.concatenate(held)
 
 
 def _word_counts(docs: DataFrame) -> DataFrame:
     """``key, n``: every token to learn from and how often it occurs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in text_chunks(batch.column(0), lower=True):
-                keys, n = np.unique(sequences(chunk, 0)[1][0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], schema=WORDS)
+        for tokens in _gathered(batches, lambda chunk: sequences(chunk, 0)[1][0]):
+            keys, n = np.unique(tokens, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], schema=WORDS)
 
     return docs.select("text").mapInArrow(run, from_arrow_schema(WORDS)).groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _sequence_counts(docs: DataFrame, length: int, shorter: DataFrame) -> DataFrame:
+def frequent_slots(docs: DataFrame, length: int, shorter: DataFrame, tokens: int) -> DataFrame:
+    """``key`` of every hash slot that sequences of ``length`` + 1 tokens fall into ``LEAST_COUNT`` times or more.
+
+    Both sequences that are one token shorter must be in ``shorter``. A task sends the slots that it
+    met, each ``LEAST_COUNT`` times at most, as four bytes. There is a slot for each 2**12 tokens or less.
+    """
+    part_bits = max(4, (tokens >> 20).bit_length())
+    below = np.uint64(32 - part_bits)
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap(shorter, bitmap_bits(tokens)))
+
+    def of(chunk: TextChunk) -> np.ndarray:
+        texts, keys, _ = sequences(chunk, length - 1)
+        frequent = _may_hold(shared.value, keys[-1])
+        at = np.flatnonzero(frequent[:-1] & frequent[1:] & (texts[:-length] == texts[length:]))
+        return joined(keys[-1][at], keys[-1][at + 1])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys in _gathered(batches, of):
+            slots, n = np.unique(keys >> below, return_counts=True)
+            slots = np.repeat(slots, np.minimum(n, LEAST_COUNT))
+            bounds = np.searchsorted(slots, np.arange(2**part_bits + 1, dtype=np.uint64) << np.uint64(32)).tolist()
+            parts = [p for p in range(2**part_bits) if bounds[p] < bounds[p + 1]]
+            packed = [slots[bounds[p] : bounds[p + 1]].astype(np.uint32).tobytes() for p in parts]
+            yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int64()), pa.array(packed, pa.binary())], schema=SLOTS)
+
+    def often(group: pa.Table) -> pa.Table:
+        slots = np.frombuffer(b"".join(group.column("slots").to_pylist()), np.uint32)
+        slots, n = np.unique(slots, return_counts=True)
+        part = np.uint64(group.column("part")[0].as_py()) << np.uint64(32)
+        return pa.table({"key": ((part + slots[n >= LEAST_COUNT]) << below).view(np.int64)})
+
+    return docs.select("text").mapInArrow(run, from_arrow_schema(SLOTS)).groupBy("part").applyInArrow(often, "key long")
+
+
+def _sequence_counts(docs: DataFrame, length: int, shorter: DataFrame, tokens: int) -> DataFrame:
     """``key, context, ending, n`` of the sequences of ``length`` + 1 tokens that occur often enough.
 
     ``context`` is the sequence without its last token, ``ending`` without its first. Only those
     in ``shorter`` can occur so often.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap(shorter))
+    slots = bitmap(frequent_slots(docs, length, shorter, tokens), bitmap_bits(tokens))
+    shared = docs.sparkSession.sparkContext.broadcast(slots)
+
+    def of(chunk: TextChunk) -> np.ndarray:
+        texts, keys, _ = sequences(chunk, length - 1)
+        first, second = keys[-1][:-1], keys[-1][1:]
+        at = np.flatnonzero(_may_hold(shared.value, joined(first, second)) & (texts[:-length] == texts[length:]))
+        return np.stack([first[at], second[at]], axis=1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
-        for batch in batches:
-            found = [np.zeros((0, 2), np.uint64)]
-            for chunk in text_chunks(batch.column(0), lower=True):
-                texts, keys, _ = sequences(chunk, length - 1)
-                frequent = _may_hold(bits, keys[-1])
-                at = np.flatnonzero(frequent[:-1] & frequent[1:] & (texts[:-length] == texts[length:]))
-                found.append(np.stack([keys[-1][at], keys[-1][at + 1]], axis=1))
-            pairs = np.concatenate(found)
+        for pairs in _gathered(batches, of):
             _, first, n = np.unique(joined(pairs[:, 0], pairs[:, 1]), return_index=True, return_counts=True)
             columns = [pa.array(np.ascontiguousarray(pairs[first, i]).view(np.int64)) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(n)], schema=COUNTED)
@@ -135,13 +190,19 @@ class SuffixTree:
 
     The log10 probability of a token is the sum of ``own`` over the sequences that end with it and of
     ``rest`` over those that end before it, of up to ``DEPTH`` + 1 and ``DEPTH`` tokens, less
-    ``log_size``. ``known`` is 1 for single tokens, whose ``own`` counts them, else 0.
+    ``log_size``. ``known`` is 1 for single tokens, whose ``own`` counts them, else 0. In ``parts`` a
+    sequence may have several rows, which add up and share their ``n``.
     """
 
-    rows: DataFrame
+    parts: DataFrame
     tokens: int
     log_size: float
 
+    @property
+    def rows(self) -> DataFrame:
+        """The tree with one row for each sequence."""
+        return self.parts.groupBy("key").agg(F.max("n").alias("n"), *(F.sum(c).alias(c) for c in ("known", "own", "rest")))
+
 
 @contextlib.contextmanager
 def _shuffles_dropped(spark: SparkSession) -> Iterator[None]:
@@ -164,14 +225,15 @@ def learn_tree(docs: DataFrame) -> SuffixTree:
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     log_size = math.log10(tokens + distinct + 1)
     own = F.log10(F.col("n") + 1)
-    rows = words.select("key", "n", F.lit(1).alias("known"), own.alias("own"), F.lit(0.0).alias("rest"))
+    none = F.lit(0.0)
     # The sequences of one length, with the log10 probability of their last token after the others.
     level = words.where(F.col("n") >= LEAST_COUNT).select("key", "n", (own - log_size).alias("log_p"))
+    found = []
     for length in range(1, DEPTH + 1):
         total = level.select(F.col("key").alias("context"), F.col("n").alias("total"))
         before = level.select(F.col("key").alias("ending"), F.col("log_p").alias("before"))
-        counted = _sequence_counts(docs, length, level).join(total, "context").join(before, "ending")
-        counted = counted.withColumn("after", F.log10((F.col("n") - DISCOUNT) / F.col("total"))).checkpoint()
+        counted = _sequence_counts(docs, length, level, tokens).join(total, "context").join(before, "ending")
+        counted = counted.withColumn("after", F.log10((F.col("n") - DISCOUNT) / F.col("total"))).drop("ending").checkpoint()
         states = counted.groupBy("context").agg(
             F.first("total").alias("total"),
             F.count("*").alias("size"),
@@ -182,40 +244,43 @@ def learn_tree(docs: DataFrame) -> SuffixTree:
         states = states.withColumn("rest", F.log10(F.col("left") / F.col("left_before")))
         gain = (F.col("gain") + F.col("total") * F.col("left") * F.col("rest")) * math.log(10)
         states = states.where(gain > F.col("size") * (math.log(max(2, tokens)) / 2)).select("context", "total", "rest")
-        states = states.checkpoint()
         chosen = counted.join(states.select("context", "rest"), "context", "left")
         log_p = F.when(F.col("rest").isNotNull(), F.col("after")).otherwise(F.col("before"))
-        own = F.col("after") - F.col("rest") - F.col("before")
-        level = chosen.select("key", "n", log_p.alias("log_p"), own.alias("own")).checkpoint()
-        none = F.lit(0).alias("known")
-        rows = rows.unionByName(level.where("own is not null").select("key", "n", none, "own", F.lit(0.0).alias("rest")))
-        rows = rows.unionByName(states.select(F.col("context").alias("key"), F.col("total").alias("n"), none, F.lit(0.0).alias("own"), "rest"))
-    rows = rows.groupBy("key").agg(F.max("n").alias("n"), *(F.sum(c).alias(c) for c in ("known", "own", "rest")))
-    return SuffixTree(rows.checkpoint(), tokens, log_size)
+        level = chosen.select("key", "n", log_p.alias("log_p"))
+        told = (F.col("after") - F.col("rest") - F.col("before")).alias("own")
+        found.append(chosen.where("rest is not null").select("key", "n", told, none.alias("rest")))
+        found.append(states.select(F.col("context").alias("key"), F.col("total").alias("n"), none.alias("own"), "rest"))
+    longer = functools.reduce(DataFrame.union, found).checkpoint()
+    parts = words.select("key", "n", F.lit(1).alias("known"), own.alias("own"), none.alias("rest"))
+    return SuffixTree(parts.union(longer.select("key", "n", F.lit(0), "own", "rest")), tokens, log_size)
 
 
 LOOKED_UP = pa.schema(
     [
+        ("key", pa.int64()),
+        ("times", pa.int32()),
         ("n_tokens", pa.int64()),
-        ("n_frequent", pa.int64()),
-        ("base_part", pa.float64()),
-        ("score_part", pa.float64()),
-        ("rare", pa.list_(pa.int64())),
-        ("times", pa.list_(pa.int32())),
+        ("n_known", pa.int64()),
+        ("base", pa.float64()),
+        ("score", pa.float64()),
     ]
 )
 
 
-def _look_up(docs: DataFrame, frequent: DataFrame, others: DataFrame) -> DataFrame:
-    """What the ``frequent`` rows of the tree say of each text, and which of the ``others`` it may need."""
+def _look_up(docs: DataFrame, frequent: DataFrame, others: DataFrame, size: int) -> DataFrame:
+    """``row, doc_id`` of each text with what the ``frequent`` parts of the tree say of it, and further
+    rows with ``key`` and ``times`` of the sequences for which the ``others`` may have to be asked.
+
+    The first row of a text has a ``key`` too, drawn at random, and 0 for ``times``.
+    """
     held = frequent.select("key", "known", "own", "rest").toArrow()
-    keys = held.column("key").to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    known, own, rest = (held.column(c).to_numpy()[order] for c in ("known", "own", "rest"))
-    shared = docs.sparkSession.sparkContext.broadcast((keys[order], known.astype(bool), own, own + rest, bitmap(others)))
+    keys, at = np.unique(held.column("key").to_numpy().view(np.uint64), return_inverse=True)
+    known, own, rest = (np.bincount(at, held.column(c).to_numpy(), len(keys)) for c in ("known", "own", "rest"))
+    counted = np.bincount(at, held.column("known").to_numpy() * held.column("own").to_numpy(), len(keys))
+    shared = docs.sparkSession.sparkContext.broadcast((keys, known.astype(bool), counted, own + rest, bitmap(others, size)))
 
-    def of(chunk: TextChunk) -> list[pa.Array]:
-        held, known, own, value, bits = shared.value
+    def of(chunk: TextChunk, row: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        held, known, counted, value, bits = shared.value
         texts, keys, inside = sequences(chunk)
         n_known, base, score = (np.zeros(chunk.size) for _ in range(3))
         rare, whose = [], []
@@ -226,7 +291,7 @@ def _look_up(docs: DataFrame, frequent: DataFrame, others: DataFrame) -> DataFra
             at, by = at[found], text[found]
             if len(at):
                 n_known += np.bincount(by, weights=known[at], minlength=chunk.size)
-                base += np.bincount(by, weights=own[at] * known[at], minlength=chunk.size)
+                base += np.bincount(by, weights=counted[at], minlength=chunk.size)
                 score += np.bincount(by, weights=value[at], minlength=chunk.size)
             other = np.flatnonzero(~found)
             other = other[_may_hold(bits, key[other])]
@@ -238,27 +303,29 @@ def _look_up(docs: DataFrame, frequent: DataFrame, others: DataFrame) -> DataFra
         new = np.ones(len(rare), dtype=bool)
         new[1:] = (rare[1:] != rare[:-1]) | (whose[1:] != whose[:-1])
         first = np.flatnonzero(new)
-        times = np.diff(np.append(first, len(rare))).astype(np.int32)
-        offsets = np.searchsorted(whose[first], np.arange(chunk.size + 1)).astype(np.int32)
-        return [
-            pa.array(np.bincount(texts, minlength=chunk.size).astype(np.int64)),
-            pa.array(n_known.astype(np.int64)),
-            pa.array(base),
-            pa.array(score),
-            pa.ListArray.from_arrays(offsets, pa.array(rare[first].view(np.int64))),
-            pa.ListArray.from_arrays(offsets, pa.array(times)),
+        more = np.zeros(len(first))
+        values = [
+            np.concatenate([mix(row.view(np.uint64)), rare[first]]).view(np.int64),
+            np.concatenate([np.zeros(chunk.size), np.diff(np.append(first, len(rare)))]).astype(np.int32),
+            np.concatenate([np.bincount(texts, minlength=chunk.size), more]).astype(np.int64),
+            np.concatenate([n_known, more]).astype(np.int64),
+            np.concatenate([base, more]),
+            np.concatenate([score, more]),
         ]
+        return np.concatenate([np.arange(chunk.size), whose[first]]), values
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in text_chunks(batch.column(0), lower=True):
-                kept = [c.slice(chunk.first, chunk.size) for c in batch.columns[1:]]
-                yield pa.RecordBatch.from_arrays([*kept, *of(chunk)], names=["doc_id", "held_out", *LOOKED_UP.names])
+                row, doc_id = (c.slice(chunk.first, chunk.size) for c in batch.columns[1:])
+                at, values = of(chunk, row.to_numpy())
+                # The id stands in a text's first row only.
+                ids = doc_id.take(pa.array(np.where(np.arange(len(at)) < chunk.size, at, -1), mask=np.arange(len(at)) >= chunk.size))
+                columns = [row.take(pa.array(at)), ids, *map(pa.array, values)]
+                yield pa.RecordBatch.from_arrays(columns, names=["row", "doc_id", *LOOKED_UP.names])
 
-    kind = docs.select("doc_id", "held_out").schema
-    for added in from_arrow_schema(LOOKED_UP).fields:
-        kind = kind.add(added)
-    return docs.select("text", "doc_id", "held_out").mapInArrow(run, kind)
+    rows = docs.select("text", F.monotonically_increasing_id().alias("row"), "doc_id")
+    return rows.mapInArrow(run, T.StructType([*rows.schema.fields[1:], *from_arrow_schema(LOOKED_UP).fields]))
 
 
 def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -272,33 +339,36 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """
     checkpoint_root(docs.sparkSession)
     key = F.col(f"`{doc_id}`")
-    docs = docs.select(key.alias("doc_id"), F.col(f"`{text}`").alias("text"), _held_out(key).alias("held_out"))
-    learned = docs.where(~F.col("held_out"))
+    docs = docs.select(key.alias("doc_id"), F.col(f"`{text}`").alias("text"))
+    learned = docs.where(~_held_out(F.col("doc_id")))
     with _shuffles_dropped(docs.sparkSession):
         tree = learn_tree(learned)
     frequent = F.col("n") > FREQUENT_SHARE * tree.tokens
-    others = tree.rows.where(~frequent)
-
-    texts = _look_up(docs, tree.rows.where(frequent), others).checkpoint().withColumn("row", F.monotonically_increasing_id())
-    rare = texts.select("row", F.explode(F.arrays_zip("rare", "times")).alias("w")).select("row", "w.*")
-    found = (
-        rare.join(others, F.col("rare") == F.col("key"))
-        .groupBy("row")
-        .agg(
-            F.sum(F.col("times") * F.col("known")).alias("rare_known"),
-            F.sum(F.col("times") * F.col("known") * F.col("own")).alias("rare_base"),
-            F.sum(F.col("times") * (F.col("own") + F.col("rest"))).alias("rare_score"),
-        )
+    others = tree.parts.where(~frequent)
+    asked = _look_up(docs, tree.parts.where(frequent), others, bitmap_bits(tree.tokens))
+    answers = others.select(
+        F.col("key").alias("of"), "known", (F.col("known") * F.col("own")).alias("counted"), (F.col("own") + F.col("rest")).alias("value")
+    )
+
+    def total(column: str, answer: str) -> Column:
+        return F.sum(F.col(column) + F.coalesce(F.col("times") * F.col(answer), F.lit(0))).alias(column)
+
+    texts = asked.join(answers, F.col("key") == F.col("of"), "left").groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"),
+        F.max("n_tokens").alias("n_tokens"),
+        total("n_known", "known"),
+        total("base", "counted"),
+        total("score", "value"),
     )
     size = F.col("n_tokens") * tree.log_size
-    return texts.join(found, "row", "left").select(
+    return texts.select(
         "doc_id",
-        "held_out",
+        _held_out(F.col("doc_id")).alias("held_out"),
         "n_tokens",
-        (F.col("n_frequent") + F.coalesce("rare_known", F.lit(0))).cast("long").alias("n_known"),
+        F.col("n_known").cast("long").alias("n_known"),
         F.lit(tree.tokens).cast("long").alias("train_tokens"),
-        (F.col("base_part") + F.coalesce("rare_base", F.lit(0.0)) - size).alias("base_score"),
-        (F.col("score_part") + F.coalesce("rare_score", F.lit(0.0)) - size).alias("score"),
+        (F.col("base") - size).alias("base_score"),
+        (F.col("score") - size).alias("score"),
     )
 
 
