@@ -26,6 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,8 +65,8 @@ def sequences(chunk: TextChunk, depth: int = DEPTH) -> tuple[np.ndarray, list[np
 
 
 def bitmap_bits(tokens: int) -> int:
-    """The size of a bitmap for the sequences of a corpus, as a power of two: eight bits a token, up to a limit."""
-    return min(MOST_BITMAP_BITS, max(16, (8 * tokens).bit_length()))
+    """The size of a bitmap for the sequences of a corpus, as a power of two: a bit for each token, up to a limit."""
+    return min(MOST_BITMAP_BITS, max(16, tokens.bit_length()))
 
 
 def bitmap(keys: DataFrame, size: int) -> np.ndarray:
@@ -118,19 +119,18 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, from_arrow_schema(WORDS)).groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def frequent_slots(docs: DataFrame, length: int, shorter: DataFrame, tokens: int) -> DataFrame:
+def frequent_slots(docs: DataFrame, length: int, shorter: Broadcast, tokens: int) -> DataFrame:
     """``key`` of every hash slot that sequences of ``length`` + 1 tokens fall into ``LEAST_COUNT`` times or more.
 
-    Both sequences that are one token shorter must be in ``shorter``. A task sends the slots that it
+    Both sequences that are one token shorter must be in the bitmap ``shorter``. A task sends the slots that it
     met, each ``LEAST_COUNT`` times at most, as four bytes. There is a slot for each 2**12 tokens or less.
     """
     part_bits = max(4, (tokens >> 20).bit_length())
     below = np.uint64(32 - part_bits)
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap(shorter, bitmap_bits(tokens)))
 
     def of(chunk: TextChunk) -> np.ndarray:
         texts, keys, _ = sequences(chunk, length - 1)
-        frequent = _may_hold(shared.value, keys[-1])
+        frequent = _may_hold(shorter.value, keys[-1])
         at = np.flatnonzero(frequent[:-1] & frequent[1:] & (texts[:-length] == texts[length:]))
         return joined(keys[-1][at], keys[-1][at + 1])
 
@@ -152,19 +152,17 @@ def frequent_slots(docs: DataFrame, length: int, shorter: DataFrame, tokens: int
     return docs.select("text").mapInArrow(run, from_arrow_schema(SLOTS)).groupBy("part").applyInArrow(often, "key long")
 
 
-def _sequence_counts(docs: DataFrame, length: int, shorter: DataFrame, tokens: int) -> DataFrame:
+def _sequence_counts(docs: DataFrame, length: int, slots: Broadcast) -> DataFrame:
     """``key, context, ending, n`` of the sequences of ``length`` + 1 tokens that occur often enough.
 
-    ``context`` is the sequence without its last token, ``ending`` without its first. Only those
-    in ``shorter`` can occur so often.
+    ``context`` is the sequence without its last token, ``ending`` without its first. The bitmap
+    ``slots`` has those of all that can.
     """
-    slots = bitmap(frequent_slots(docs, length, shorter, tokens), bitmap_bits(tokens))
-    shared = docs.sparkSession.sparkContext.broadcast(slots)
 
     def of(chunk: TextChunk) -> np.ndarray:
         texts, keys, _ = sequences(chunk, length - 1)
         first, second = keys[-1][:-1], keys[-1][1:]
-        at = np.flatnonzero(_may_hold(shared.value, joined(first, second)) & (texts[:-length] == texts[length:]))
+        at = np.flatnonzero(_may_hold(slots.value, joined(first, second)) & (texts[:-length] == texts[length:]))
         return np.stack([first[at], second[at]], axis=1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,11 +227,16 @@ def learn_tree(docs: DataFrame) -> SuffixTree:
     # The sequences of one length, with the log10 probability of their last token after the others.
     level = words.where(F.col("n") >= LEAST_COUNT).select("key", "n", (own - log_size).alias("log_p"))
     found = []
+    share, bits = docs.sparkSession.sparkContext.broadcast, bitmap_bits(tokens)
     for length in range(1, DEPTH + 1):
+        shorter = share(bitmap(level, bits))
+        slots = share(bitmap(frequent_slots(docs, length, shorter, tokens), bits))
         total = level.select(F.col("key").alias("context"), F.col("n").alias("total"))
         before = level.select(F.col("key").alias("ending"), F.col("log_p").alias("before"))
-        counted = _sequence_counts(docs, length, level, tokens).join(total, "context").join(before, "ending")
+        counted = _sequence_counts(docs, length, slots).join(total, "context").join(before, "ending")
         counted = counted.withColumn("after", F.log10((F.col("n") - DISCOUNT) / F.col("total"))).drop("ending").checkpoint()
+        shorter.unpersist()
+        slots.unpersist()
         states = counted.groupBy("context").agg(
             F.first("total").alias("total"),
             F.count("*").alias("size"),
