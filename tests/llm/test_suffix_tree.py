@@ -32,7 +32,7 @@ def is_held_out(doc_id):
 
 
 def test_baseline_equals_counting(spark, monkeypatch):
-    monkeypatch.setattr(suffix_tree, "FREQUENT_SHARE", 0.01)
+    monkeypatch.setattr(suffix_tree, "FREQUENT_ROWS", 60)
     rng = random.Random(9)
     vocabulary = ["".join(rng.choices("abcdeé", k=rng.randint(1, 6))) for _ in range(150)]
     texts = [" ".join(rng.choices(vocabulary, weights=range(1, 151), k=rng.randrange(60))) for _ in range(80)]
@@ -89,7 +89,7 @@ def plain_tree(texts):
 
 def test_scores_equal_those_of_a_plain_tree(spark, monkeypatch):
     # Some rows of the tree are held by every task, others are joined.
-    monkeypatch.setattr(suffix_tree, "FREQUENT_SHARE", 0.002)
+    monkeypatch.setattr(suffix_tree, "FREQUENT_ROWS", 200)
     monkeypatch.setattr(suffix_tree, "TOKENS_AT_ONCE", 1000)
     rng = random.Random(12)
     texts = []

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import contextlib
 import functools
+import itertools
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -39,7 +40,7 @@ FOLDS, HELD_OUT_FOLD = 7, 2
 DEPTH = 2
 LEAST_COUNT = 5
 DISCOUNT = 0.5
-FREQUENT_SHARE = 5e-7
+FREQUENT_ROWS = 2_000_000
 MOST_BITMAP_BITS = 30  # 128 MB
 TOKENS_AT_ONCE = 4_000_000
 END = mix(np.array([1], np.uint64))[0]
@@ -270,20 +271,31 @@ LOOKED_UP = pa.schema(
 )
 
 
+def _frequency(n: Column) -> Column:
+    """Counts in steps of about a tenth."""
+    return F.floor(8 * F.log2(n))
+
+
+def _least_frequent(parts: DataFrame) -> int:
+    """The frequency from which on every task can hold all rows of the tree, ``FREQUENT_ROWS`` at most."""
+    sizes = parts.groupBy(_frequency(F.col("n")).alias("frequency")).count().orderBy(F.desc("frequency")).collect()
+    total = itertools.accumulate(row["count"] for row in sizes)
+    return min((row.frequency for row, n in zip(sizes, total, strict=True) if n <= FREQUENT_ROWS), default=1 << 62)
+
+
 def _look_up(docs: DataFrame, frequent: DataFrame, others: DataFrame, size: int) -> DataFrame:
     """``row, doc_id`` of each text with what the ``frequent`` parts of the tree say of it, and further
     rows with ``key`` and ``times`` of the sequences for which the ``others`` may have to be asked.
 
     The first row of a text has a ``key`` too, drawn at random, and 0 for ``times``.
     """
-    held = frequent.select("key", "known", "own", "rest").toArrow()
+    held = frequent.select("key", (F.col("known") * F.col("n")).alias("n"), (F.col("own") + F.col("rest")).alias("value")).toArrow()
     keys, at = np.unique(held.column("key").to_numpy().view(np.uint64), return_inverse=True)
-    known, own, rest = (np.bincount(at, held.column(c).to_numpy(), len(keys)) for c in ("known", "own", "rest"))
-    counted = np.bincount(at, held.column("known").to_numpy() * held.column("own").to_numpy(), len(keys))
-    shared = docs.sparkSession.sparkContext.broadcast((keys, known.astype(bool), counted, own + rest, bitmap(others, size)))
+    n, value = (np.bincount(at, held.column(c).to_numpy(), len(keys)) for c in ("n", "value"))
+    shared = docs.sparkSession.sparkContext.broadcast((keys, n, value, bitmap(others, size)))
 
     def of(chunk: TextChunk, row: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        held, known, counted, value, bits = shared.value
+        held, n, value, bits = shared.value
         texts, keys, inside = sequences(chunk)
         n_known, base, score = (np.zeros(chunk.size) for _ in range(3))
         rare, whose = [], []
@@ -293,8 +305,8 @@ def _look_up(docs: DataFrame, frequent: DataFrame, others: DataFrame, size: int)
             found = held[at] == key if len(held) else np.zeros(len(key), dtype=bool)
             at, by = at[found], text[found]
             if len(at):
-                n_known += np.bincount(by, weights=known[at], minlength=chunk.size)
-                base += np.bincount(by, weights=counted[at], minlength=chunk.size)
+                n_known += np.bincount(by, weights=n[at] > 0, minlength=chunk.size)
+                base += np.bincount(by, weights=np.log10(n[at] + 1), minlength=chunk.size)
                 score += np.bincount(by, weights=value[at], minlength=chunk.size)
             other = np.flatnonzero(~found)
             other = other[_may_hold(bits, key[other])]
@@ -346,7 +358,7 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     learned = docs.where(~_held_out(F.col("doc_id")))
     with _shuffles_dropped(docs.sparkSession):
         tree = learn_tree(learned)
-    frequent = F.col("n") > FREQUENT_SHARE * tree.tokens
+    frequent = _frequency(F.col("n")) >= _least_frequent(tree.parts)
     others = tree.parts.where(~frequent)
     asked = _look_up(docs, tree.parts.where(frequent), others, bitmap_bits(tree.tokens))
     answers = others.select(
