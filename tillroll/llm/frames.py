@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 
 ROWS_AT_ONCE = 200
+BROADCAST_ROWS = 1_000_000
 
 
 def values(texts: pa.Array) -> Iterator[str | None]:
@@ -49,3 +50,8 @@ def unused_prefix(df: DataFrame, start: str = "_") -> str:
     while any(c.startswith(start) for c in taken):
         start += "_"
     return start
+
+
+def if_small(df: DataFrame) -> DataFrame:
+    """``df``, marked for broadcast if it has at most ``BROADCAST_ROWS`` rows of a few numbers."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df

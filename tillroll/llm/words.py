@@ -25,6 +25,9 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
+WORD = ~_BLANK
+# Letters and digits, and everything beyond ASCII.
+TERM = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 _powers: tuple[np.ndarray, np.ndarray] = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
@@ -56,12 +59,12 @@ def mix(values: np.ndarray) -> np.ndarray:
 class TextChunk:
     """Some neighbouring texts of a column: their bytes, words and sums per text."""
 
-    def __init__(self, first: int, data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> None:
+    def __init__(self, first: int, data: np.ndarray, offsets: np.ndarray, lower: bool = False, word: np.ndarray = WORD) -> None:
         self.first = first
         self.data = _LOWER[data] if lower else data
         self.offsets = offsets
         self.size = len(offsets) - 1
-        self.in_word = ~_BLANK[data]
+        self.in_word = word[data]
         self.starts, self.ends = self._runs(self.in_word)
         # words of text i are bounds[i]:bounds[i + 1]
         self.bounds = np.searchsorted(self.starts, offsets)
@@ -108,10 +111,11 @@ class TextChunk:
         return self.data[self.starts[i] : self.ends[i]].tobytes().decode("utf-8", "replace")
 
 
-def text_chunks(column: pa.Array, lower: bool = False, drop: bytes = b"") -> Iterator[TextChunk]:
+def text_chunks(column: pa.Array, lower: bool = False, drop: bytes = b"", word: np.ndarray = WORD) -> Iterator[TextChunk]:
     """The texts of a string column in chunks, in order; a null is an empty text.
 
     ``lower`` turns A-Z into a-z; ``drop`` names ASCII characters to leave out beforehand.
+    ``word`` says which bytes make words.
     """
     texts = column.fill_null("").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -128,7 +132,7 @@ def text_chunks(column: pa.Array, lower: bool = False, drop: bytes = b"") -> Ite
             running = np.zeros(len(part) + 1, np.int64)
             np.cumsum(kept, out=running[1:])
             part, bounds = part[kept], running[bounds]
-        yield TextChunk(i, part, bounds, lower)
+        yield TextChunk(i, part, bounds, lower, word)
         i = j
 
 
