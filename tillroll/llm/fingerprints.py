@@ -32,7 +32,7 @@ SEED = 42
 RADIUS = 4
 TILE = 100_000
 # From so many fingerprints on, the bits are counted in so many parts.
-PARTS = {0: 1, 50_000: 2, 5_000_000: 4, 1_000_000_000: 8}
+PARTS = {0: 2, 5_000_000: 4, 1_000_000_000: 8}
 HASHES_AT_ONCE = 50_000
 PAIRS_AT_ONCE = 1 << 18
 
