@@ -2,8 +2,11 @@
 
 import random
 import string
+import time
 from collections import Counter
 
+import pyarrow as pa
+
 from tillroll.llm import decontaminate
 
 SCHEMA = "doc_id long, text string, _matches string"
@@ -55,7 +58,7 @@ def test_matches_equal_comparing_every_window(spark):
     punctuated = [" ".join(w.title() + random.choice(["", ",", ".\n"]) for w in doc) for doc in docs]
     df = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(punctuated)], SCHEMA)
     bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
-    found = decontaminate.with_matches(df, bench, "match").selectExpr("doc_id", "inline(match)").collect()
+    found = decontaminate.with_matches(df, bench, "match", least_words=1).selectExpr("doc_id", "inline(match)").collect()
     assert {(r.doc_id, r.item_id): round(r.similarity, 4) for r in found} == expected
     assert len(expected) > len(items)
     for r in found:
@@ -64,7 +67,8 @@ def test_matches_equal_comparing_every_window(spark):
             assert docs[r.doc_id][at : at + len(items[r.item_id])] == items[r.item_id]
     kept = decontaminate.drop_contaminated(df, bench)
     assert kept.columns == df.columns
-    assert {r.doc_id for r in kept.collect()} == set(range(len(docs))) - {d for d, _ in expected}
+    long_enough = {i for i, item in enumerate(items) if len(item) >= decontaminate.LEAST_WORDS}
+    assert {r.doc_id for r in kept.collect()} == set(range(len(docs))) - {d for d, i in expected if i in long_enough}
 
 
 def test_odd_rows_and_several_passes(spark, monkeypatch):
@@ -94,3 +98,17 @@ def test_neither_repeated_items_nor_passes_change_a_similarity(spark, monkeypatc
     assert results[0] == results[1]
     assert results[0][0, 0] == results[0][0, 1] == round(50 / 60, 9)
     assert len(results[0]) == 6
+
+
+def test_a_large_benchmark_costs_little_more_than_a_small_one():
+    rng = random.Random(7)
+    items = [(i, " ".join(words(rng, 40))) for i in range(10_000)]
+    docs = pa.array([" ".join([*words(rng, 200), items[i % 200][1], *words(rng, 200)]) for i in range(300)])
+    seconds, found = [], []
+    for n in (200, 10_000):
+        index = decontaminate.BenchmarkIndex(items[:n], (b"", b""), 5)
+        begin = time.process_time()
+        found.append(index.find(docs))
+        seconds.append(time.process_time() - begin)
+    assert found[0] == found[1] and [m[0]["item_id"] for m in found[0]] == [i % 200 for i in range(300)]
+    assert seconds[1] < 3 * seconds[0] + 0.5

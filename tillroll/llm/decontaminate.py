@@ -1,16 +1,17 @@
 """Find benchmark items inside documents, also where some of their words were changed.
 
-A document is compared with an item through windows of the item's length. A window gets a SimHash
-fingerprint of its word shingles. An index over eight blocks of the items' fingerprints finds all
-within ``RADIUS`` bits of it: spread over eight blocks, so few bits leave one block at most
-``BLOCK_BITS`` off. Whatever the index returns is then verified by the exact weighted similarity of
-the shingles. A shingle weighs less the more items hold it, so that common phrases of questions
-don't count as a match. Items with the same words count once in this, and the whole benchmark counts,
-in however many passes its items are looked for.
-
-A window that shares no shingle with any item can't match one. So fingerprints are taken only
-where a document holds a shingle of an item: of the windows that put it where the item has it, or
-up to ``SHIFT`` words off in case words were added or left out.
+A document is compared with an item through windows of the item's length. An item can only match a
+window that shares a shingle with it, so an index from shingles to items and places says which windows
+to compare with which items: those that put a shared shingle where the item has it, or up to ``SHIFT``
+words off in case words were added or left out. What a document costs thus depends on the shingles
+that it shares, not on the size of the benchmark.
+
+Such a window gets a SimHash fingerprint of its shingles, in eight blocks. Fingerprints within
+``RADIUS`` bits agree on one block but for ``BLOCK_BITS`` bits, since so few can't be spread over all.
+Whatever passes both tests is verified by the exact weighted similarity of the shingles. A shingle weighs
+less the more items hold it, so that common phrases of questions don't count as a match. Items with the
+same words count once in this, and the whole benchmark counts, in however many passes its items are
+looked for.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from __future__ import annotations
 import functools
 import itertools
 import string
-from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +36,10 @@ SIMILARITY = 0.8
 BLOCKS, BLOCK_BITS = 8, 2
 RADIUS = BLOCKS * (BLOCK_BITS + 1) - 1
 SHIFT = 2
-ITEMS_PER_PASS = 10_000
+ITEMS_PER_PASS = 100_000
+LEAST_WORDS = 5
 WINDOWS_AT_ONCE = 2_000
+HITS_AT_ONCE = 200_000
 
 MATCH = pa.struct([("item_id", pa.int64()), ("similarity", pa.float64()), ("first_word", pa.int64())])
 
@@ -78,38 +81,46 @@ def shared_shingles(items: DataFrame) -> tuple[bytes, bytes]:
     return shingles[order].tobytes(), found.column("n").to_numpy()[order].astype(np.int64).tobytes()
 
 
+class Places(NamedTuple):
+    """Every shingle of some items, sorted, with its item and where it stands there."""
+
+    shingle: np.ndarray
+    item: np.ndarray
+    at: np.ndarray
+
+
 class BenchmarkIndex:
     """Items of a benchmark, ready to be looked for.
 
     ``shared`` has the shared shingles of the whole benchmark. An item of fewer words than a shingle
-    is one shingle. An item without words is never found.
+    is one shingle. Items of fewer than ``least_words`` words are never found.
     """
 
-    def __init__(self, items: Sequence[tuple[int, str | None]], shared: tuple[bytes, bytes]) -> None:
+    def __init__(self, items: Sequence[tuple[int, str | None]], shared: tuple[bytes, bytes], least_words: int) -> None:
         self.shared, self.holders = np.frombuffer(shared[0], np.uint64), np.frombuffer(shared[1], np.int64)
-        self.ids, self.lengths, self.bags = [], [], []
-        places: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
+        self.ids, lengths, self.shingles, prints = [], [], [], []
         ids = iter(items)
         for chunk in _chunks(pa.array([text for _, text in items], pa.string())):
             words = chunk.word_hashes()
             for a, b in itertools.pairwise(chunk.bounds.tolist()):
                 item_id, _ = next(ids)
-                if b == a:
+                if b - a < max(1, least_words):
                     continue
-                size = min(SHINGLE_WORDS, b - a)
-                shingles = sequence_hashes(words[a:b], size).tolist()
-                for at, shingle in enumerate(shingles):
-                    places[size][shingle].append((len(self.ids), at))
+                shingles = sequence_hashes(words[a:b], min(SHINGLE_WORDS, b - a))
                 self.ids.append(item_id)
-                self.lengths.append(b - a)
-                self.bags.append(Counter(shingles))
-        self.places = {size: dict(found) for size, found in places.items()}
-        self.known = {size: np.array(sorted(found), np.uint64) for size, found in places.items()}
-        self.weight = {s: w for k in self.known.values() for s, w in zip(k.tolist(), self._weights(k).tolist(), strict=True)}
-        prints = [fingerprints(*self._row(list(bag.elements())))[0] for bag in self.bags]
+                lengths.append(b - a)
+                self.shingles.append(shingles)
+                prints.append(fingerprints(shingles[None], self._weights(shingles)[None].astype(np.float32))[0])
+        self.lengths = np.array(lengths, np.int64)
         self.prints = np.array(prints, np.uint8).reshape(-1, BLOCKS)
-        apart = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None, None] ^ self.prints)
-        self.near = apart <= BLOCK_BITS  # block value, item, block
+        self.places = {}
+        for size in np.unique(np.minimum(self.lengths, SHINGLE_WORDS)).tolist():
+            own = np.flatnonzero(np.minimum(self.lengths, SHINGLE_WORDS) == size)
+            counts = [len(self.shingles[i]) for i in own]
+            shingle = np.concatenate([self.shingles[i] for i in own])
+            order = np.argsort(shingle, kind="stable")
+            at = np.concatenate([np.arange(n) for n in counts])
+            self.places[size] = Places(shingle[order], np.repeat(own, counts)[order], at[order])
 
     def _weights(self, shingles: np.ndarray) -> np.ndarray:
         """What each shingle weighs: 1, shared among the items that hold it."""
@@ -120,33 +131,33 @@ class BenchmarkIndex:
             weights[found] = 1 / self.holders[at[found]]
         return weights
 
-    def _row(self, shingles: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        weights = [self.weight[s] for s in shingles]
-        return np.array([shingles], np.uint64), np.array([weights], np.float32)
-
-    def _windows(self, chunk: TextChunk, runs: np.ndarray, size: int) -> set[tuple[int, int, int]]:
-        """Text, first word and end of the windows that hold an item's shingle where the item has it."""
-        known = self.known[size]
-        at = np.flatnonzero(known[np.minimum(np.searchsorted(known, runs), len(known) - 1)] == runs)
-        texts = np.searchsorted(chunk.bounds, at, "right") - 1
-        windows = set()
-        for p, text in zip(at.tolist(), texts.tolist(), strict=True):
-            begin, end = int(chunk.bounds[text]), int(chunk.bounds[text + 1])
-            if p + size > end:
-                continue
-            for item, offset in self.places[size][int(runs[p])]:
-                length = min(self.lengths[item], end - begin)
-                for shift in range(-SHIFT, SHIFT + 1):
-                    first = min(max(begin, p - offset + shift), end - length)
-                    windows.add((text, first, first + length))
-        return windows
-
-    def _similarity(self, shingles: Counter, weight: dict[int, float], item: int) -> float:
-        """That of a window's shingles, whose weights are given, and an item's."""
-        bag = self.bags[item]
-        common = sum(weight[s] * min(n, bag[s]) for s, n in shingles.items() if s in bag)
-        either = sum((weight[s] if s in weight else self.weight[s]) * n for s, n in (shingles | bag).items())
-        return common / either
+    def _windows(self, chunk: TextChunk, runs: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Item, first word and length of the windows that hold an item's shingle where the item has it."""
+        places = self.places[size]
+        low = np.searchsorted(places.shingle, runs)
+        hits = np.flatnonzero(places.shingle[np.minimum(low, len(places.shingle) - 1)] == runs)
+        end = chunk.bounds[np.searchsorted(chunk.bounds, hits, "right")]
+        hits, end = hits[hits + size <= end], end[hits + size <= end]
+        low, found = low[hits], np.searchsorted(places.shingle, runs[hits], "right") - low[hits]
+        begin = chunk.bounds[np.searchsorted(chunk.bounds, hits, "right") - 1]
+        part = np.cumsum(found) // HITS_AT_ONCE
+        for k in np.unique(part):
+            own = np.flatnonzero(part == k)
+            hit = np.repeat(own, found[own])
+            place = low[hit] + np.arange(len(hit)) - np.repeat(np.cumsum(found[own]) - found[own], found[own])
+            item = places.item[place]
+            length = np.minimum(self.lengths[item], end[hit] - begin[hit])
+            first = (hits[hit] - places.at[place])[:, None] + np.arange(-SHIFT, SHIFT + 1)
+            first = np.minimum(np.maximum(begin[hit][:, None], first), (end[hit] - length)[:, None])
+            rows = np.stack([np.repeat(item, first.shape[1]), first.ravel(), np.repeat(length, first.shape[1])])
+            yield tuple(np.unique(rows, axis=1))
+
+    def _similarity(self, window: np.ndarray, item: np.ndarray) -> float:
+        """That of the shingles of a window and of an item."""
+        each, place = np.unique(np.concatenate([window, item]), return_inverse=True)
+        weight = self._weights(each)
+        counts = [np.bincount(p, minlength=len(each)) for p in (place[: len(window)], place[len(window) :])]
+        return float((weight * np.minimum(*counts)).sum() / (weight * np.maximum(*counts)).sum())
 
     def find(self, texts: pa.Array) -> list[list[dict]]:
         """For each text the items found in it, each once, where it is most similar."""
@@ -155,68 +166,64 @@ class BenchmarkIndex:
             words = chunk.word_hashes()
             for size in self.places:
                 runs = sequence_hashes(words, size)
-                by_length = defaultdict(list)
-                for text, first, end in self._windows(chunk, runs, size) if len(runs) else ():
-                    by_length[end - first].append((text, first))
-                for length, windows in by_length.items():
-                    for part in itertools.batched(sorted(windows), WINDOWS_AT_ONCE):
-                        self._compare(chunk, runs, part, length - size + 1, found)
+                if not len(runs):
+                    continue
+                for item, first, length in self._windows(chunk, runs, size):
+                    for n in np.unique(length).tolist():
+                        own = np.flatnonzero(length == n)
+                        for i in range(0, len(own), WINDOWS_AT_ONCE):
+                            part = own[i : i + WINDOWS_AT_ONCE]
+                            self._compare(chunk, runs, item[part], first[part], n - size + 1, found)
         return [sorted(matches.values(), key=lambda m: (m["item_id"] is None, m["item_id"])) for matches in found]
 
-    def _compare(self, chunk: TextChunk, runs: np.ndarray, windows: Sequence[tuple[int, int]], n: int, found: list) -> None:
-        """Add to ``found`` what the windows, each of ``n`` shingles, turn out to be."""
-        shingles = runs[np.array([first for _, first in windows])[:, None] + np.arange(n)]
-        flat, inverse = np.unique(shingles, return_inverse=True)
-        each = self._weights(flat)
-        weight = dict(zip(flat.tolist(), each.tolist(), strict=True))
-        weights = each.astype(np.float32)[inverse.reshape(shingles.shape)]
-        prints = fingerprints(shingles, weights)
-        near = np.zeros((len(windows), len(self.ids)), dtype=bool)
-        for block in range(BLOCKS):
-            near |= self.near[prints[:, block], :, block]
-        window, item = np.nonzero(near)
-        apart = np.bitwise_count(prints[window] ^ self.prints[item]).sum(axis=1)
-        bags: dict[int, Counter] = {}
-        for w, i in zip(window[apart <= RADIUS].tolist(), item[apart <= RADIUS].tolist(), strict=True):
-            bag = bags.setdefault(w, Counter(shingles[w].tolist()))
-            similarity = self._similarity(bag, weight, i)
-            text, first = windows[w]
+    def _compare(self, chunk: TextChunk, runs: np.ndarray, items: np.ndarray, firsts: np.ndarray, n: int, found: list) -> None:
+        """Add to ``found`` the items that are in the windows of ``n`` shingles proposed for them."""
+        firsts, window = np.unique(firsts, return_inverse=True)
+        shingles = runs[firsts[:, None] + np.arange(n)]
+        weights = self._weights(shingles.ravel()).astype(np.float32).reshape(shingles.shape)
+        apart = np.bitwise_count(fingerprints(shingles, weights)[window] ^ self.prints[items])
+        near = (apart.min(axis=1) <= BLOCK_BITS) & (apart.sum(axis=1) <= RADIUS)
+        texts = np.searchsorted(chunk.bounds, firsts, "right") - 1
+        for w, i in zip(window[near].tolist(), items[near].tolist(), strict=True):
+            similarity = self._similarity(shingles[w], self.shingles[i])
+            text = int(texts[w])
             best = found[chunk.first + text].get(i)
             if similarity >= SIMILARITY and (best is None or similarity > best["similarity"]):
                 found[chunk.first + text][i] = {
                     "item_id": self.ids[i],
                     "similarity": similarity,
-                    "first_word": first - int(chunk.bounds[text]),
+                    "first_word": int(firsts[w] - chunk.bounds[text]),
                 }
 
 
 @functools.lru_cache(maxsize=4)
-def _index(items: tuple[tuple[int, str | None], ...], shared: tuple[bytes, bytes]) -> BenchmarkIndex:
-    return BenchmarkIndex(items, shared)
+def _index(items: tuple[tuple[int, str | None], ...], shared: tuple[bytes, bytes], least_words: int) -> BenchmarkIndex:
+    return BenchmarkIndex(items, shared, least_words)
 
 
-def _matches(docs: DataFrame, text: str, keep: Sequence[str], items: tuple, shared: tuple, name: str) -> DataFrame:
+def _matches(docs: DataFrame, text: str, keep: Sequence[str], items: tuple, shared: tuple, name: str, least_words: int) -> DataFrame:
     def found(texts: pa.Array) -> list[pa.Array]:
-        return [pa.array(_index(items, shared).find(texts), pa.list_(MATCH))]
+        return [pa.array(_index(items, shared, least_words).find(texts), pa.list_(MATCH))]
 
     return map_texts(docs, text, keep, pa.schema([(name, pa.list_(MATCH))]), found)
 
 
-def with_matches(docs: DataFrame, items: DataFrame, name: str, text: str = "text") -> DataFrame:
+def with_matches(docs: DataFrame, items: DataFrame, name: str, text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
     """``docs`` with an array ``name`` of the benchmark items in each whole text.
 
-    ``items`` has ``item_id, text``. They are looked for in passes of about ``ITEMS_PER_PASS``, so
-    what a task holds of them is bounded, but for the shingles that items share. ``similarity`` is that of the best window, which begins
-    at ``first_word``. A null text holds no item.
+    ``items`` has ``item_id, text``. Items of fewer than ``least_words`` words are not looked for: they
+    would be found in any text. The others are looked for in passes of about ``ITEMS_PER_PASS``, so what a
+    task holds of them is bounded, but for the shingles that items share. ``similarity`` is that of the
+    best window, which begins at ``first_word``. A null text holds no item.
     """
     passes = max(1, -(-items.count() // ITEMS_PER_PASS))
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
     shared = shared_shingles(items)
-    columns, names = docs.columns, []
+    columns, names, prefix = docs.columns, [], unused_prefix(docs)
     for i in range(passes):
         held = tuple((r.item_id, r.text) for r in items.where(part == i).select("item_id", "text").collect())
-        names.append(f"{name}_{i}")
-        docs = _matches(docs, text, docs.columns, held, shared, names[-1])
+        names.append(f"{prefix}{name}_{i}")
+        docs = _matches(docs, text, docs.columns, held, shared, names[-1], least_words)
     return docs.select(*columns, F.concat(*names).alias(name))
 
 
