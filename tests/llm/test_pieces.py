@@ -2,13 +2,15 @@
 
 import hashlib
 import os
+import random
+import sys
 
 import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tillroll.llm import pieces, piece_counts
+from tillroll.llm import frames, piece_counts, pieces
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 
@@ -74,3 +76,16 @@ def test_counts_of_documents_with_odd_rows(spark):
     assert found[3][0] == 2 and found[3][2] == 1
     assert found[4][0] == 1 and found[4][1] > 1000
     assert piece_counts.count_pieces(df.limit(0), pieces.read_model(), "text", ["doc_id"]).count() == 0
+
+
+def test_what_is_remembered_of_texts_without_blanks_stays_below_its_size(coder, monkeypatch):
+    monkeypatch.setattr(frames, "CACHED_BYTES", 1 << 20)
+    known, rng = frames.Remembered(), random.Random(3)
+    most = 0
+    for _ in range(150):
+        text = "".join(rng.choices([chr(c) for c in range(0x4E00, 0x5A00)], k=2000))
+        words = pieces.words_of(text)
+        assert [ids for ids, _ in pieces.encoded_words(coder, known, words)] == [",".join(map(str, coder.encode(text)))]
+        held = sys.getsizeof(known) + sum(sys.getsizeof(w) + sum(map(sys.getsizeof, r)) + sys.getsizeof(r) for w, r in known.items())
+        most = max(most, held)
+    assert (1 << 20) < most < (1 << 20) + 50_000

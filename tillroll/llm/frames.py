@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -13,6 +14,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 ROWS_AT_ONCE = 200
 BROADCAST_ROWS = 1_000_000
+CACHED_BYTES = 64 << 20
+ENTRY_BYTES = 150  # of a dictionary, for a word and a small tuple
 
 
 def values(texts: pa.Array) -> Iterator[str | None]:
@@ -21,6 +24,25 @@ def values(texts: pa.Array) -> Iterator[str | None]:
         yield from texts.slice(i, ROWS_AT_ONCE).to_pylist()
 
 
+class Remembered(dict):
+    """Results by word, which are forgotten together once they take more than ``CACHED_BYTES``.
+
+    Makes room between texts only, so beyond the limit it holds the words of one text at most.
+    """
+
+    used = 0
+
+    def make_room(self) -> None:
+        if self.used > CACHED_BYTES:
+            self.clear()
+            self.used = 0
+
+    def keep(self, word: str | bytes, result: object, *parts: str | bytes) -> None:
+        """``parts`` are the strings in ``result``."""
+        self[word] = result
+        self.used += ENTRY_BYTES + sum(map(sys.getsizeof, (word, *parts)))
+
+
 def map_texts(
     docs: DataFrame,
     text: str,

@@ -16,8 +16,8 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm.frames import map_texts, values
-from tillroll.llm.pieces import BLANK, CACHED_WORDS, read_model
+from tillroll.llm.frames import Remembered, map_texts, values
+from tillroll.llm.pieces import BLANK, read_model
 from tillroll.sources import table_path
 
 COUNTS = ["n_words", "n_tokens", "n_unknown"]
@@ -93,7 +93,7 @@ def counter_of(model: bytes) -> PieceCounter:
     )
 
 
-_counters: dict[bytes, tuple[PieceCounter, dict[bytes, int]]] = {}
+_counters: dict[bytes, tuple[PieceCounter, Remembered]] = {}
 
 
 def count_pieces(docs: DataFrame, model: bytes, text: str, keep: Sequence[str]) -> DataFrame:
@@ -106,15 +106,14 @@ def count_pieces(docs: DataFrame, model: bytes, text: str, keep: Sequence[str])
     def counted(texts: pa.Array) -> list[pa.Array]:
         key = hashlib.sha1(model).digest()
         if key not in _counters:
-            _counters[key] = (counter_of(model), {})
+            _counters[key] = (counter_of(model), Remembered())
         counter, known = _counters[key]
         out: list[list[int]] = [[], [], []]
         for value in values(texts):
             words = value.encode().split() if value else []  # exactly the blanks U+0020, U+0009 to U+000D
-            if len(known) > CACHED_WORDS:
-                known.clear()
+            known.make_room()
             for word in set(words).difference(known):
-                known[word] = counter.count(BLANK + word.decode())
+                known.keep(word, counter.count(BLANK + word.decode()))
             sizes = [known[word] for word in words]
             unknown = sizes.count(0)
             out[0].append(len(words))

@@ -24,12 +24,12 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm.frames import map_texts, values
+from tillroll.llm.frames import Remembered, map_texts, values
 from tillroll.sources import table_path
 
 BLANK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-CACHED_WORDS = 200_000
+CACHED_PAIRS = 500_000
 
 
 class PieceCoder:
@@ -57,7 +57,7 @@ class PieceCoder:
             if len(piece) > 1 and self._merge(piece) == [piece]:
                 self.matches.add_word(piece, (len(piece) - 1, piece))
         self.matches.make_automaton()
-        self._fits: dict[str, dict[str, bool]] = {}
+        self._fits: dict[tuple[str, str], bool] = {}
 
     def _merge(self, text: str) -> list[str]:
         """Pieces of a short text by merging the best pair again and again, leftmost first."""
@@ -86,17 +86,14 @@ class PieceCoder:
             offer(i)
         return [p for p in parts if p is not None]
 
-    def forget(self) -> None:
-        """Drop what has been found out about pairs of pieces, to bound memory."""
-        if sum(map(len, self._fits.values())) > 4 * CACHED_WORDS:
-            self._fits.clear()
-
     def _compatible(self, left: str, right: str) -> bool:
         """Whether merging the joint text of two pieces yields these two again."""
-        fits = self._fits.setdefault(left, {})
-        if right not in fits:
-            fits[right] = self._merge(left + right) == [left, right]
-        return fits[right]
+        fits = self._fits.get((left, right))
+        if fits is None:
+            if len(self._fits) >= CACHED_PAIRS:
+                self._fits.clear()
+            fits = self._fits[left, right] = self._merge(left + right) == [left, right]
+        return fits
 
     def split(self, text: str) -> list[str]:
         """The pieces of a text whose blanks are already marked.
@@ -161,17 +158,27 @@ def words_of(text: str | None) -> list[str]:
     return _WORD.findall(BLANK + text.replace(" ", BLANK)) if text else []
 
 
-_coders: dict[bytes, tuple[PieceCoder, dict[str, tuple[str, bytes]]]] = {}
+_coders: dict[bytes, tuple[PieceCoder, Remembered]] = {}
 
 
-def _coder(model: bytes) -> tuple[PieceCoder, dict[str, tuple[str, bytes]]]:
+def _coder(model: bytes) -> tuple[PieceCoder, Remembered]:
     """The coder of a model and its encoded words, kept while the Python worker lives."""
     key = hashlib.sha1(model).digest()
     if key not in _coders:
-        _coders[key] = (PieceCoder(model), {})
+        _coders[key] = (PieceCoder(model), Remembered())
     return _coders[key]
 
 
+def encoded_words(coder: PieceCoder, known: Remembered, words: list[str]) -> list[tuple[str, bytes]]:
+    """The ids of each word, joined by commas, and what they spell; those of earlier words are remembered."""
+    known.make_room()
+    for word in set(words).difference(known):
+        ids = coder.encode_word(word)
+        result = (",".join(map(str, ids)), coder.decode_bytes(ids))
+        known.keep(word, result, *result)
+    return [known[word] for word in words]
+
+
 def encode_and_decode(docs: DataFrame, model: bytes, text: str, keep: Sequence[str], with_ids: bool = False) -> DataFrame:
     """Encode every whole text, decode the ids again, and return both as digests.
 
@@ -188,13 +195,7 @@ def encode_and_decode(docs: DataFrame, model: bytes, text: str, keep: Sequence[s
         out: list[list] = [[] for _ in results]
         for value in values(texts):
             words = words_of(value)
-            if len(known) > CACHED_WORDS:
-                known.clear()
-                coder.forget()
-            for word in set(words).difference(known):
-                ids = coder.encode_word(word)
-                known[word] = (",".join(map(str, ids)), coder.decode_bytes(ids))
-            pairs = [known[word] for word in words]
+            pairs = encoded_words(coder, known, words)
             joined = ",".join([ids for ids, _ in pairs])
             decoded = b"".join([spelled for _, spelled in pairs])
             out[0].append(joined.count(",") + 1 if words else 0)
