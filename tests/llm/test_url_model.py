@@ -47,3 +47,15 @@ def test_undecided_urls_are_judged_by_what_they_look_like(spark, host):
     found = url_model.judge_urls(df, "url", ["page_id"], rules).where("rule is null").collect()
     right = [(r.verdict == "allow") == urls[r.page_id][1] for r in found]
     assert len(right) == 600 and sum(right) / 600 > 0.95
+
+
+def test_rare_sequences_and_what_follows_the_path_count(spark):
+    rng = random.Random(5)
+    filler = [f"http://{h}.net/{rng.randrange(10**9)}{'x' * 60}" for h in ("yes", "no") for _ in range(8000)]
+    # Fewer than one in 50,000 characters belongs to these words, which stand in the query only.
+    told = [f"http://{h}.net/?q={w}{i}" for h, w in (("yes", "recipe"), ("no", "malware")) for i in range(8) for _ in range(2)]
+    asked = [f"http://other.net/?q={w}" for w in ("recipe", "malware")]
+    df = spark.createDataFrame([(i, u, "", "") for i, u in enumerate([*filler, *told, *asked])], SCHEMA)
+    rules = [UrlRule("yes.net", "/", "allow"), UrlRule("no.net", "/", "block")]
+    found = url_model.judge_urls(df, "url", ["page_id"], rules).where("rule is null").orderBy("page_id").collect()
+    assert found[0].score > found[1].score + 0.1

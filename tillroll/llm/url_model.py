@@ -6,9 +6,8 @@ fewer characters predict. An undecided URL is judged by the difference of its lo
 under the two, divided by its length. The threshold is calibrated on decided URLs that the models
 have not seen.
 
-The models keep only character sequences that make up at least ``LEAST_SHARE`` of the learned
-positions, so there are at most ``1 / LEAST_SHARE`` of each length, whatever the corpus. That
-bounds the tables that are broadcast. A sequence that was too rare is judged by a shorter one.
+The models keep every character sequence that they have seen. What they say is worked out once for each
+distinct sequence of the URLs to judge, and joined to these; Spark broadcasts only tables of a checked size.
 """
 
 from __future__ import annotations
@@ -20,10 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tillroll.llm.frames import if_small
 from tillroll.sources import checkpoint_root, table_path
 
 CONTEXT = 4
-LEAST_SHARE = 1e-5
 PRIOR = 2.0
 CALIBRATION_FOLDS = 5
 BINS_PER_UNIT = 200
@@ -49,11 +48,12 @@ RULES = [
 ]
 
 
-def url_parts(url: Column) -> tuple[Column, Column]:
-    """Host (A-Z lower-cased) and path of a URL; both empty for null or text without ``://``."""
-    pattern = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+def url_parts(url: Column) -> tuple[Column, Column, Column]:
+    """Host (A-Z lower-cased) and path of a URL, and what follows them; all empty for null or text without ``://``."""
+    pattern = r"(?s)^.*?://([^/?#]*)([^?#]*)(.*)$"
     url = F.coalesce(url, F.lit(""))
-    return F.translate(F.regexp_extract(url, pattern, 1), UPPER, LOWER), F.regexp_extract(url, pattern, 2)
+    host, path, rest = (F.regexp_extract(url, pattern, i) for i in (1, 2, 3))
+    return F.translate(host, UPPER, LOWER), path, rest
 
 
 def with_rule(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
@@ -89,7 +89,6 @@ def learn(decided: DataFrame) -> list[DataFrame]:
     ).checkpoint()
     total = counts.agg(F.sum("allow"), F.sum("block"), F.count_distinct(F.right("seen", F.lit(1)))).first()
     sizes, letters = {"allow": total[0] or 0, "block": total[1] or 0}, total[2] + 1
-    least = LEAST_SHARE * sum(sizes.values())
     tables: list[DataFrame] = []
     shorter = None
     for k in range(1, CONTEXT + 2):
@@ -103,11 +102,9 @@ def learn(decided: DataFrame) -> list[DataFrame]:
             grams = grams.withColumns({f"all_{y}": F.sum(y).over(context) for y in sizes})
             grams = grams.withColumn("rest", F.right("seen", F.lit(k - 1))).join(shorter, "rest")
             p = {y: (F.col(y) + PRIOR * F.col(f"less_{y}")) / (F.col(f"all_{y}") + PRIOR) for y in sizes}
-        grams = grams.select("seen", (F.col("allow") + F.col("block")).alias("n"), *(v.alias(f"p_{y}") for y, v in p.items()))
+        grams = grams.select("seen", *(v.alias(f"p_{y}") for y, v in p.items()))
         shorter = grams.select(F.col("seen").alias("rest"), *(F.col(f"p_{y}").alias(f"less_{y}") for y in sizes))
-        tables.append(
-            grams.where(F.col("n") >= least).select("seen", F.log(F.col("p_allow") / F.col("p_block")).alias("ratio"))
-        )
+        tables.append(grams.select("seen", F.log(F.col("p_allow") / F.col("p_block")).alias("ratio")))
     return tables
 
 
@@ -119,13 +116,13 @@ def score(urls: DataFrame, tables: list[DataFrame], *columns: str) -> DataFrame:
     """
     urls = urls.withColumn("row", F.monotonically_increasing_id())
     rows = _positions(urls.withColumn("shown", F.when(F.length("shown") > 0, F.col("shown")).otherwise("^")), "row", "shown", *columns)
-    ratios = []
+    grams, ratios = rows.select("seen").distinct(), []
     for k, table in enumerate(tables, start=1):
         known = table.select(F.col("seen").alias(f"seen_{k}"), F.col("ratio").alias(f"ratio_{k}"))
-        rows = rows.join(F.broadcast(known), F.right("seen", F.lit(k)) == F.col(f"seen_{k}"), "left")
+        grams = grams.join(known, F.right("seen", F.lit(k)) == F.col(f"seen_{k}"), "left")
         ratios.insert(0, F.col(f"ratio_{k}"))
-    mean = F.avg(F.coalesce(*ratios, F.lit(0.0)))
-    return rows.groupBy("row", "shown", *columns).agg(mean.alias("score")).drop("row", "shown")
+    judged = grams.select("seen", F.coalesce(*ratios, F.lit(0.0)).alias("ratio")).checkpoint()
+    return rows.join(if_small(judged), "seen").groupBy("row", "shown", *columns).agg(F.avg("ratio").alias("score")).drop("row", "shown")
 
 
 def threshold(scored: DataFrame) -> float:
@@ -154,12 +151,12 @@ def judge_urls(pages: DataFrame, url: str, keep: Sequence[str], rules: Sequence[
     ``verdict`` is ``allow`` or ``block``: that of the longest rule that fits, else that of the
     character models. A URL without host and path that no rule decides is blocked.
     """
-    host, path = url_parts(F.col(url))
+    host, path, rest = url_parts(F.col(url))
     carried = [f"kept_{i}" for i in range(len(keep))]
     urls = with_rule(
-        pages.select(*(F.col(c).alias(n) for c, n in zip(keep, carried, strict=True)), host.alias("host"), path.alias("path")),
+        pages.select(*(F.col(c).alias(n) for c, n in zip(keep, carried, strict=True)), host.alias("host"), path.alias("path"), rest.alias("rest")),
         rules,
-    ).withColumn("shown", F.concat("host", "path"))
+    ).withColumn("shown", F.concat("host", "path", "rest"))
     decided = urls.where(F.col("ruled").isNotNull())
     held_out = F.crc32(F.col("shown").cast("binary")) % CALIBRATION_FOLDS == 0
     tables = learn(decided.where(~held_out))
