@@ -2,15 +2,18 @@
 
 Known shapes are assignments to words like ``password``, access keys and long hexadecimal
 strings. Beyond these, every long run of key characters is a candidate. A window slides over it,
-and keeps the Shannon entropy of the characters inside by changing the counts of the one that
-leaves and the one that enters. A candidate is a secret if a window reaches the entropy that its
+and keeps the Shannon entropy of the characters inside: from one window to the next, only the counts of
+the character that leaves and of the one that enters change it. A candidate is a secret if a window reaches the entropy that its
 character class calls for, unless it is on the allow-list of harmless shapes.
 
-Everything is a column expression, evaluated where the text lies.
+Everything is a column expression, evaluated where the text lies. Long texts are searched in parts that
+end where no secret can go on, so twice the text takes twice the time, however many secrets it holds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +55,11 @@ ALLOWED = (
 _WORD = r"(?:[A-Z]?[a-z]{1,19}(?:[A-Z][a-z]{2,19})*|[A-Z]{1,19}|[0-9]{1,4})"
 BESIDE = rf"^(?:\|?[+/_=-]+)?(?:{_WORD}(?:[+/_=-]+{_WORD})*)?(?:[+/_=-]+\|?)?$|^\|[+/_=-]\|$"
 
+# Parts of a text: at least so many characters, up to the next blank that isn't beside ":" or "=" or another
+# blank, or up to a line's end. No secret goes on beyond either.
+PART_CHARS = 1000
+PART = rf"(?s).{{{PART_CHARS},}}?(?:(?<=\n)|(?<=[^\x20:=]\x20)(?![\x20:=]))|.+"
+
 REDACTED = "[SECRET]"
 SPAN = "struct<kind:string,start:int,end:int>"
 
@@ -152,42 +160,97 @@ def _uncovered(text: Column, span: Column, known: Column) -> Column:
     return F.when(F.size(over) > 0, parts).otherwise(F.array(span))
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _spans_of_part(part: Column) -> Column:
+    """The spans of each known kind and the added ones, by position in the part."""
+    known = {kind: known_spans(part, kind, *rest) for kind, *rest in KNOWN}
+    found = F.struct(*(spans.alias(kind) for kind, spans in known.items()), random_spans(part).alias("random"))
+
+    def added(found: Column) -> Column:
+        # Starts come first, so that the spans sort by them.
+        by_start = (
+            F.transform(found[k], lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))) for k in known
+        )
+        beside = _let(F.concat(*by_start), lambda k: F.flatten(F.transform(found["random"], lambda r: _uncovered(part, r, k))))
+        random = F.when(F.size(found["random"]) > 0, beside).otherwise(found["random"])
+        return F.struct(*(found[k].alias(k) for k in known), random.alias("random"), F.length(part).alias("length"))
+
+    return _let(found, added)
+
+
+def _parts(text: Column) -> Column:
+    """A text in parts that can be searched one by one; a null is empty."""
+    return F.when(F.length(text) > 2 * PART_CHARS, F.regexp_extract_all(text, F.lit(PART), F.lit(0))).otherwise(
+        F.array(F.coalesce(text, F.lit("")))
+    )
+
+
 def with_spans(docs: DataFrame, text: str, prefix: str = "") -> DataFrame:
     """``docs`` with an array of spans for each known kind and one, ``random``, of the added ones.
 
     Positions are characters (code points), ends exclusive. Of a random string that known spans
     overlap, the parts beside them are reported. A null text has no spans.
     """
-    value = F.coalesce(F.col(text), F.lit(""))
-    found = {prefix + kind: known_spans(value, kind, *rest) for kind, *rest in KNOWN}
-    docs = docs.withColumns(found | {prefix + "random": random_spans(value)})
-    # Starts come first, so that the spans sort by them.
-    known = F.concat(
-        *(F.transform(k, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))) for k in found)
-    )
-    prefix_random = F.col(prefix + "random")
-    added = F.flatten(F.transform(prefix_random, lambda r: _uncovered(value, r, known)))
-    return docs.withColumn(prefix + "random", F.when(F.size(prefix_random) > 0, added).otherwise(prefix_random))
-
-
-def _in_order(*columns: str) -> Column:
-    """All spans by start; those that start together in the order of their columns."""
-    ranked = F.concat(
-        *(
-            F.transform(
-                F.col(c),
-                lambda s, i=i: F.struct(s["start"].alias("start"), F.lit(i).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")),
-            )
-            for i, c in enumerate(columns)
+    kinds = [*(kind for kind, *_ in KNOWN), "random"]
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+
+    def moved(spans: Column, by: Column) -> Column:
+        return F.transform(
+            spans, lambda s: F.struct(s["kind"].alias("kind"), (s["start"] + by).alias("start"), (s["end"] + by).alias("end"))
         )
-    )
-    return F.array_sort(ranked)
+
+    def step(acc: Column, part: Column) -> Column:
+        return F.struct((acc["at"] + part["length"]).alias("at"), F.concat(acc["starts"], F.array(acc["at"])).alias("starts"))
+
+    found = docs.withColumn(prefix + "parts", F.transform(_parts(F.col(text)), _spans_of_part))
+    starts = F.aggregate(prefix + "parts", nothing, step, lambda acc: acc["starts"])
+    found = found.withColumn(prefix + "parts", F.arrays_zip(F.col(prefix + "parts").alias("found"), starts.alias("at")))
+
+    def of_kind(kind: str) -> Column:
+        return F.flatten(F.transform(prefix + "parts", lambda p: moved(p["found"][kind], p["at"])))
+
+    return found.withColumns({prefix + k: of_kind(k) for k in kinds}).drop(prefix + "parts")
+
+
+def _in_order(*columns: Column) -> Column:
+    """All spans by start; those that start together in the order given."""
+
+    def ranked(spans: Column, rank: int) -> Column:
+        return F.transform(
+            spans, lambda s: F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"))
+        )
+
+    return F.array_sort(F.concat(*(ranked(c, i) for i, c in enumerate(columns))))
 
 
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _redacted(part: Column) -> Column:
+    """A part of a text with its secrets replaced."""
+
+    def clean(found: Column) -> Column:
+        spans = _in_order(*(found[k] for k in [*(kind for kind, *_ in KNOWN), "random"]))
+        begin = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
+
+        def step(acc: Column, s: Column) -> Column:
+            between = F.substring(part, acc["at"] + 1, s["start"] - acc["at"])
+            fresh = s["start"] >= acc["at"]
+            return F.struct(
+                F.when(fresh, F.concat(acc["out"], between, F.lit(REDACTED))).otherwise(acc["out"]).alias("out"),
+                F.greatest(acc["at"], s["end"]).alias("at"),
+            )
+
+        return F.aggregate(spans, begin, step, lambda acc: F.concat(acc["out"], F.substring(part, acc["at"] + 1, F.length(part))))
+
+    return _let(_spans_of_part(part), clean)
+
+
 def redact(docs: DataFrame, text: str = "text", length: str = "n_chars") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``[SECRET]``; texts without one are unchanged.
 
@@ -195,21 +258,8 @@ def redact(docs: DataFrame, text: str = "text", length: str = "n_chars") -> Data
     kept in step.
     """
     p = unused_prefix(docs)
-    found = with_spans(docs, text, p)
-    spans = _in_order(*(p + k for k, *_ in KNOWN), p + "random")
-    begin = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-
-    def step(acc: Column, s: Column) -> Column:
-        between = F.substring(F.col(text), acc["at"] + 1, s["start"] - acc["at"])
-        fresh = s["start"] >= acc["at"]
-        return F.struct(
-            F.when(fresh, F.concat(acc["out"], between, F.lit(REDACTED))).otherwise(acc["out"]).alias("out"),
-            F.greatest(acc["at"], s["end"]).alias("at"),
-        )
-
-    clean = F.aggregate(spans, begin, step, lambda acc: F.concat(acc["out"], F.substring(F.col(text), acc["at"] + 1, F.length(text))))
-    has = F.size(F.concat(*(F.col(p + k) for k in [*(k for k, *_ in KNOWN), "random"]))) > 0
-    result = found.withColumn(p + "clean", F.when(has, clean).otherwise(F.col(text)))
+    clean = F.when(F.col(text).isNotNull(), F.array_join(F.transform(_parts(F.col(text)), _redacted), ""))
+    result = docs.withColumn(p + "clean", clean)
     new = {text: F.col(p + "clean")}
     if length in docs.columns:
         same = F.col(length) == F.length(text)
@@ -225,6 +275,6 @@ def secrets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id",
         *(F.size(k).cast("long").alias(f"n_{k}") for k in kinds),
-        F.sha2(_listed(_in_order(*kinds)), 256).alias("base_sha256"),
-        _listed(_in_order(*kinds, "random")).alias("spans"),
+        F.sha2(_listed(_in_order(*map(F.col, kinds))), 256).alias("base_sha256"),
+        _listed(_in_order(*map(F.col, [*kinds, "random"]))).alias("spans"),
     )
