@@ -25,6 +25,7 @@ TABLES = [
     "couriers",
     "pizza_order_lines",
     "courier_runs",
+    "plans",
     "plan_events",
     "node_allocations",
     "account_txns",

@@ -1187,3 +1187,44 @@ UNION SELECT order_id, 'unknown pizza' FROM pizza_order_lines WHERE pizza_id NOT
 UNION SELECT order_id, 'several customers' FROM pizza_order_lines GROUP BY order_id HAVING COUNT(DISTINCT customer_id) > 1
 UNION SELECT r.order_id, 'early pickup' FROM runs r JOIN firsts f ON r.order_id = f.order_id WHERE r.pickup_time < f.ordered
 """
+
+
+def peak_load(runs: DataFrame) -> DataFrame:
+    """The most deliveries under way at one moment of each hour, and the couriers out in that hour.
+
+    A run is under way from its pickup for as long as it took; one that ends when another starts doesn't
+    overlap it. Runs without a readable distance, pickup time or duration are left out. Each run counts
+    in every hour that it touches, so the hours are worked out apart from each other.
+    """
+    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    start = F.timestamp_diff("SECOND", epoch, F.col("pickup_time"))
+    timed = typed_runs(runs).where(F.col("distance_dec").isNotNull() & F.col("pickup_time").isNotNull() & (F.col("duration_min") > 0))
+    timed = timed.select("runner_id", start.alias("start"), (start + F.col("duration_min").cast("long") * 60).alias("end"))
+    hours = F.sequence(F.floor(F.col("start") / 3600), F.floor((F.col("end") - 1) / 3600))
+    hourly = timed.select("*", F.explode(hours).alias("hour"))
+    couriers = hourly.groupBy("hour").agg(F.count_distinct("runner_id").alias("couriers"))
+    changes = F.array(
+        F.struct(F.greatest("start", F.col("hour") * 3600).alias("at"), F.lit(1).alias("runs")),
+        F.struct(F.col("end").alias("at"), F.lit(-1).alias("runs")),
+    )
+    moments = hourly.select("hour", F.inline(changes)).groupBy("hour", "at").agg(F.sum("runs").alias("runs"))
+    under_way = F.sum("runs").over(Window.partitionBy("hour").orderBy("at"))
+    peaks = moments.withColumn("under_way", under_way).groupBy("hour").agg(F.max("under_way").alias("peak_runs"))
+    return peaks.join(couriers, "hour").select(F.timestamp_add("HOUR", F.col("hour").cast("int"), epoch).alias("hour_start"), "peak_runs", "couriers")
+
+
+def peak_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return peak_load(load(spark, data_dir).runs)
+
+
+PEAK_LOAD_SQL = """
+WITH r AS (SELECT runner_id, try_strptime(trim(pickup_time), '%Y-%m-%d %H:%M:%S') AS s,
+                  TRY_CAST(regexp_extract(trim(duration), '^[0-9]+') AS INTEGER) AS minutes
+           FROM courier_runs WHERE regexp_matches(trim(distance), '^[0-9]')),
+t AS (SELECT runner_id, s, s + to_minutes(minutes) AS e FROM r WHERE s IS NOT NULL AND minutes > 0),
+h AS (SELECT runner_id, GREATEST(s, h) AS s, e, h FROM t,
+      LATERAL unnest(generate_series(date_trunc('hour', s), e - INTERVAL 1 SECOND, INTERVAL 1 HOUR)) AS g(h)),
+p AS (SELECT a.h, a.s, COUNT(*) AS n FROM (SELECT DISTINCT h, s FROM h) a JOIN h b ON a.h = b.h AND b.s <= a.s AND a.s < b.e GROUP BY 1, 2)
+SELECT h AS hour_start, CAST(MAX(n) AS BIGINT) AS peak_runs, (SELECT COUNT(DISTINCT runner_id) FROM h WHERE h.h = p.h) AS couriers
+FROM p GROUP BY h
+"""

@@ -523,18 +523,18 @@ def product_pairs(tables: LoyaltyTables) -> DataFrame:
     baskets = bought.agg(F.array_sort(F.collect_set("product_id")).alias("basket")).groupBy("basket").agg(
         F.count(F.lit(1)).alias("visits")
     )
-    baskets = baskets.withColumn("all_visits", F.sum("visits").over(Window.partitionBy()))
+    all_visits = baskets.agg(F.sum("visits")).scalar()
     single = baskets.select(F.explode("basket").alias("product"), "visits").groupBy("product").agg(F.sum("visits").alias("visits"))
     pairs = (
-        baskets.select("basket", "visits", "all_visits", F.explode("basket").alias("product_a"))
-        .select("visits", "all_visits", "product_a", F.explode("basket").alias("product_b"))
+        baskets.select("basket", "visits", F.explode("basket").alias("product_a"))
+        .select("visits", "product_a", F.explode("basket").alias("product_b"))
         .where("product_a < product_b")
         .groupBy("product_a", "product_b")
-        .agg(F.sum("visits").alias("visits_together"), F.max("all_visits").alias("all_visits"))
+        .agg(F.sum("visits").alias("visits_together"))
     )
     for side in ("a", "b"):
         pairs = pairs.join(single.select(F.col("product").alias(f"product_{side}"), F.col("visits").alias(side)), f"product_{side}")
-    lift = F.col("visits_together") * F.col("all_visits").cast("double") / (F.col("a") * F.col("b").cast("double"))
+    lift = F.col("visits_together") * all_visits.cast("double") / (F.col("a") * F.col("b").cast("double"))
     return pairs.select("product_a", "product_b", "visits_together", lift.alias("lift"))
 
 

@@ -531,3 +531,47 @@ SELECT dimension, value, CAST(b AS BIGINT) AS before_sales, CAST(a AS BIGINT) AS
        CAST(a - b AS BIGINT) AS absolute_change, {_sql_half_up("a - b", "b", 2, 100)} AS percent_change
 FROM t
 """
+
+
+def impact_drivers(sales: DataFrame, weeks: int = 12, year: int = CHANGE_YEAR) -> DataFrame:
+    """Why the sales of each business area changed: by more or fewer transactions, or by their size.
+
+    The first effect is what the transactions alone would have changed at the old sales per transaction,
+    rounded half up; the second is the rest. Without transactions before, the first is the whole change.
+    """
+    week = F.col("week_number")
+    rows = sales.where((F.col("calendar_year") == year) & week.between(CHANGE_WEEK - weeks, CHANGE_WEEK + weeks - 1))
+    sums = {
+        f"{side}_{c}": F.sum(F.when(there, F.col(c)).otherwise(0)).cast("long")
+        for side, there in (("before", week < CHANGE_WEEK), ("after", week >= CHANGE_WEEK))
+        for c in ("sales", "transactions")
+    }
+    areas = rows.groupBy(*DIMENSIONS).agg(*(v.alias(n) for n, v in sums.items()))
+    change = F.col("after_sales") - F.col("before_sales")
+    more = (F.col("after_transactions") - F.col("before_transactions")).cast("decimal(19,0)")
+    effect = ratio_half_up(more * F.col("before_sales").cast("decimal(19,0)"), "before_transactions", scale=0).cast("long")
+    by_transactions = F.coalesce(effect, change)
+    return areas.select(
+        *DIMENSIONS, "before_sales", "after_sales", by_transactions.alias("transactions_effect"), (change - by_transactions).alias("size_effect")
+    )
+
+
+def impact_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return impact_drivers(_sales(spark, data_dir))
+
+
+IMPACT_DRIVERS_SQL = _SQL_BASE + """,
+t AS (
+  SELECT region, platform, age_band, demographic, customer_type,
+         CAST(SUM(CASE WHEN week_number < 25 THEN sales ELSE 0 END) AS HUGEINT) AS sb,
+         CAST(SUM(CASE WHEN week_number >= 25 THEN sales ELSE 0 END) AS HUGEINT) AS sa,
+         CAST(SUM(CASE WHEN week_number < 25 THEN transactions ELSE 0 END) AS HUGEINT) AS tb,
+         CAST(SUM(CASE WHEN week_number >= 25 THEN transactions ELSE 0 END) AS HUGEINT) AS ta
+  FROM clean WHERE calendar_year = 2020 AND week_number BETWEEN 13 AND 36 GROUP BY ALL
+),
+e AS (SELECT *, CASE WHEN tb = 0 THEN sa - sb
+                     ELSE SIGN(ta - tb) * SIGN(sb) * ((2 * ABS((ta - tb) * sb) + tb) // (2 * tb)) END AS by_transactions FROM t)
+SELECT region, platform, age_band, demographic, customer_type, CAST(sb AS BIGINT) AS before_sales, CAST(sa AS BIGINT) AS after_sales,
+       CAST(by_transactions AS BIGINT) AS transactions_effect, CAST(sa - sb - by_transactions AS BIGINT) AS size_effect
+FROM e
+"""

@@ -605,3 +605,60 @@ def payments(events: DataFrame, plans: DataFrame, year: int = 2020) -> DataFrame
 def payments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment schedule of 2020."""
     return payments(load(spark, data_dir), read_table(spark, data_dir, "plans"))
+
+
+def revenue_movement(events: DataFrame, plans: DataFrame) -> DataFrame:
+    """How monthly recurring revenue changes from month to month: new, expanded, reduced and lost.
+
+    What a customer pays counts by their plan at the end of the month, an annual plan by a twelfth. Only
+    months in which a customer has an event can change it, so nothing is worked out for the others.
+    """
+    known = events.where(known_plan())
+    latest = F.max(F.struct("start_date", "plan_id")).alias("latest")
+    monthly = known.groupBy(KEY, F.trunc("start_date", "month").alias("month")).agg(latest)
+    price = F.when(F.col("plan_id").isin(BASIC_MONTHLY, PRO_MONTHLY), F.col("price_cents")).when(
+        F.col("plan_id") == PRO_ANNUAL, ratio_half_up("price_cents", F.lit(12), scale=0).cast("long")
+    )
+    prices = plans.select(F.col("plan_id").cast("int").alias("plan_id"), price.alias("now"))
+    paid = monthly.select(KEY, "month", "latest.plan_id").join(prices, "plan_id", "left").fillna(0, ["now"])
+    before = F.coalesce(F.lag("now").over(Window.partitionBy(KEY).orderBy("month")), F.lit(0))
+    moved = paid.withColumn("before", before).withColumn("change", F.col("now") - F.col("before"))
+    kinds = {
+        "new_cents": (F.col("before") == 0) & (F.col("now") > 0),
+        "expansion_cents": (F.col("before") > 0) & (F.col("change") > 0),
+        "contraction_cents": (F.col("now") > 0) & (F.col("change") < 0),
+        "lost_cents": (F.col("now") == 0) & (F.col("change") < 0),
+    }
+    totals = moved.groupBy("month").agg(
+        F.sum("change").alias("change"), *(F.sum(F.when(of_kind, F.abs("change")).otherwise(0)).alias(c) for c, of_kind in kinds.items())
+    )
+    first, last = (F.trunc(f("start_date"), "month") for f in (F.min, F.max))
+    span = known.agg(first.alias("first"), last.alias("last")).where("first IS NOT NULL")
+    months = span.select(F.explode(F.expr("sequence(first, last, INTERVAL 1 MONTH)")).alias("month"))
+    every = months.join(totals, "month", "left").fillna(0)
+    closing = F.sum("change").over(Window.orderBy("month"))
+    named = {"opening_cents": closing - F.col("change")} | {c: F.col(c) for c in kinds} | {"closing_cents": closing}
+    return every.select("month", *(v.cast("long").alias(c) for c, v in named.items()))
+
+
+def revenue_movement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue_movement(load(spark, data_dir), read_table(spark, data_dir, "plans"))
+
+
+REVENUE_MOVEMENT_SQL = """
+WITH e AS (SELECT * FROM plan_events WHERE plan_id BETWEEN 0 AND 4),
+m AS (SELECT CAST(g AS DATE) AS month FROM (SELECT date_trunc('month', MIN(start_date)) AS a, MAX(start_date) AS b FROM e),
+      LATERAL unnest(generate_series(a, CAST(b AS TIMESTAMP), INTERVAL 1 MONTH)) AS t(g)),
+c AS (SELECT DISTINCT customer_id FROM e),
+p AS (SELECT customer_id, month, (SELECT plan_id FROM e WHERE e.customer_id = c.customer_id AND start_date <= last_day(month)
+                                  ORDER BY start_date DESC, plan_id DESC LIMIT 1) AS plan_id FROM c, m),
+r AS (SELECT customer_id, month, COALESCE(CASE WHEN p.plan_id IN (1, 2) THEN price_cents
+                                               WHEN p.plan_id = 3 THEN (2 * price_cents + 12) // 24 END, 0) AS v
+      FROM p LEFT JOIN plans USING (plan_id)),
+d AS (SELECT month, v, COALESCE(lag(v) OVER (PARTITION BY customer_id ORDER BY month), 0) AS o FROM r)
+SELECT month, CAST(SUM(o) AS BIGINT) AS opening_cents, CAST(SUM(CASE WHEN o = 0 THEN v ELSE 0 END) AS BIGINT) AS new_cents,
+       CAST(SUM(CASE WHEN o > 0 AND v > o THEN v - o ELSE 0 END) AS BIGINT) AS expansion_cents,
+       CAST(SUM(CASE WHEN v > 0 AND v < o THEN o - v ELSE 0 END) AS BIGINT) AS contraction_cents,
+       CAST(SUM(CASE WHEN v = 0 THEN o ELSE 0 END) AS BIGINT) AS lost_cents, CAST(SUM(v) AS BIGINT) AS closing_cents
+FROM d GROUP BY month
+"""
