@@ -132,16 +132,15 @@ def _regions(sets: DataFrame) -> DataFrame:
     A partner misses at most ``SPREAD`` shingles of a set, so it has one of the first
     ``SPREAD + 1`` in any order that is the same for all sets. Here the rarest come first.
     """
-    shared = (
-        sets.select("key", "n", F.explode("shingles").alias("shingle"))
-        .withColumn("found", F.count("*").over(Window.partitionBy("shingle")))
-        .where("found > 1")
-    )
+    every = sets.select("key", "n", F.explode("shingles").alias("shingle"))
+    # Counted by themselves, so that no task gets all sets that hold a common passage.
+    common = every.groupBy("shingle").agg(F.count("*").alias("found")).where("found > 1")
+    shared = every.join(common, "shingle")
     rarest = Window.partitionBy("key").orderBy("found", "shingle")
     place = F.col("n") - F.count("*").over(Window.partitionBy("key")) + F.row_number().over(rarest)
     first = shared.withColumn("place", place).where(f"place <= {SPREAD} + 1")
-    pivot = F.min("key").over(Window.partitionBy("shingle"))
-    edges = first.select("key", pivot.alias("pivot")).where("key != pivot").distinct()
+    pivots = first.groupBy("shingle").agg(F.min("key").alias("pivot"))
+    edges = first.join(pivots, "shingle").select("key", "pivot").where("key != pivot").distinct()
     return components(edges).select(F.col("node").alias("key"), F.col("root").alias("region"))
 
 
