@@ -112,7 +112,7 @@ def count_pieces(docs: DataFrame, model: bytes, text: str, keep: Sequence[str])
         for value in values(texts):
             words = value.encode().split() if value else []  # exactly the blanks U+0020, U+0009 to U+000D
             known.make_room()
-            for word in set(words).difference(known):
+            for word in [w for w in set(words) if w not in known]:
                 known.keep(word, counter.count(BLANK + word.decode()))
             sizes = [known[word] for word in words]
             unknown = sizes.count(0)

@@ -172,7 +172,7 @@ def _coder(model: bytes) -> tuple[PieceCoder, Remembered]:
 def encoded_words(coder: PieceCoder, known: Remembered, words: list[str]) -> list[tuple[str, bytes]]:
     """The ids of each word, joined by commas, and what they spell; those of earlier words are remembered."""
     known.make_room()
-    for word in set(words).difference(known):
+    for word in [w for w in set(words) if w not in known]:
         ids = coder.encode_word(word)
         result = (",".join(map(str, ids)), coder.decode_bytes(ids))
         known.keep(word, result, *result)
