@@ -60,6 +60,20 @@ def test_components_equal_comparing_all_pairs(spark, region_sets):
     assert sorted(map(tuple, found.collect())) == expected(rows)
 
 
+def test_near_copies_cost_in_proportion_to_their_number(spark):
+    rng = random.Random(3)
+    rows = []
+    for i in range(800):  # made-up sets: most lack up to 15 of 200 shingles, every hundredth up to 60
+        kept = rng.sample(range(200), 200 - rng.randrange(60 if i % 100 == 0 else 15))
+        rows.append((1, i, len(kept), kept))
+    sets = spark.createDataFrame(rows, "region long, key long, n long, shingles array<long>")
+    edges, regions = jaccard_join.connect_alike(sets, region_sets=20)
+    assert edges.count() > 780
+    assert regions.count() < 3 * len(rows)
+    found = jaccard_join.links(sets.select("key", "n", "shingles"), sets.select("key", "region"), region_sets=20)
+    assert {r.root for r in components(found).collect()} == {0}
+
+
 def test_one_document_of_each_component_stays(spark):
     rows = [(3, "a b c d e f g"), (2, "A b c d e f g"), (2, "A b c d e f g"), (None, "a b c d e f g")]
     rows += [(5, "other"), (None, None), (7, None)]

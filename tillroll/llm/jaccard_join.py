@@ -12,18 +12,21 @@ can lose a link. ``d`` is the largest distance of a link, 0.2.
    through others, form a region.
 4. A large region is divided among pivots. A set goes to the cell of its nearest pivot and to
    those of all others that are at most ``2 d`` farther, which is where a partner can be. Cells
-   that are still large are divided again. Where pivots don't separate a region, because its sets
-   are all alike, it is cut into pairs of blocks instead.
-5. Each region is joined in one task, which compares only sets that share a shingle.
+   that are still large are divided again.
+5. Where pivots don't separate a region, because its sets are all alike, most of the sets link to a
+   few of them. That connects these sets, so only the others still have to be compared, with each
+   other and with the connected ones. This is done in pairs of blocks.
+6. Each region is joined in one task, which compares only sets that share a shingle.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.window import Window
@@ -38,6 +41,7 @@ SAMPLED_SPACE = 0.36
 REGION_SETS = 500
 PIVOTS = 8
 DIVISIONS = 5
+DRAWS = 4
 BROADCAST_ROWS = 1_000_000
 
 SPREAD = "n - ceil({0} * n / 100D)".format(PERCENT)
@@ -144,26 +148,35 @@ def _regions(sets: DataFrame) -> DataFrame:
     return components(edges).select(F.col("node").alias("key"), F.col("root").alias("region"))
 
 
-def _divide(large: DataFrame, region_sets: int, by_pivots: bool) -> tuple[DataFrame, DataFrame]:
-    """Divide regions of sets (``region, key, n, shingles``): cells around pivots, and pairs of blocks.
+def _pivots(sets: DataFrame, draw: int = 0) -> DataFrame:
+    """``region, pivots``: a few sets of every region, others for each ``draw``."""
+    order = Window.partitionBy("region").orderBy(F.xxhash64("key", "region", F.lit(draw)))
+    chosen = sets.select("region", "key").withColumn("i", F.row_number().over(order)).where(F.col("i") <= PIVOTS)
+    pivot = F.struct("i", "key", "n", "shingles")
+    return sets.join(chosen, ["region", "key"]).groupBy("region").agg(F.collect_list(pivot).alias("pivots"))
 
-    A region whose sets would go to more than two cells on average is cut into blocks; without
-    ``by_pivots`` all are.
+
+def _common(pivot: Column) -> tuple[Column, Column]:
+    """How many shingles a set and a pivot have in common, and how many either has."""
+    common = F.size(F.array_intersect("shingles", pivot["shingles"]))
+    return common, F.col("n") + pivot["n"] - common
+
+
+def _divide(large: DataFrame, by_pivots: bool) -> tuple[DataFrame, DataFrame]:
+    """Divide regions of sets (``region, key, n, shingles``) into cells around pivots.
+
+    The second table has the regions that stay whole: those whose sets would go to more than two
+    cells on average; without ``by_pivots`` all.
     """
-    order = Window.partitionBy("region").orderBy(F.xxhash64("key", "region"))
-    chosen = large.select("region", "key").withColumn("i", F.row_number().over(order)).where(F.col("i") <= PIVOTS)
-    pivots = (
-        large.join(chosen, ["region", "key"]).groupBy("region").agg(F.collect_list(F.struct("i", "n", "shingles")).alias("pivots"))
-    )
 
-    def distance(pivot):
-        common = F.size(F.array_intersect("shingles", pivot["shingles"]))
-        return F.struct((1 - common / (F.col("n") + pivot["n"] - common)).alias("d"), pivot["i"].alias("i"))
+    def distance(pivot: Column) -> Column:
+        common, either = _common(pivot)
+        return F.struct((1 - common / either).alias("d"), pivot["i"].alias("i"))
 
     reach = 2 * (1 - PERCENT / 100) + 1e-9
     near = F.filter("distances", lambda x: x["d"] <= F.array_min("distances")["d"] + reach)
     placed = (
-        large.join(pivots, "region")
+        large.join(_pivots(large), "region")
         .withColumn("distances", F.transform("pivots", distance))
         .select(*large.columns, F.transform(near, lambda x: x["i"]).alias("cells"))
         .checkpoint()
@@ -172,17 +185,49 @@ def _divide(large: DataFrame, region_sets: int, by_pivots: bool) -> tuple[DataFr
     placed = placed.join(sizes, "region")
     separated = (F.col("copies") <= 2 * F.col("sets")) & F.lit(by_pivots)
     cells = placed.where(separated).select("region", *large.columns[1:], F.explode("cells").alias("cell"))
-    blocks = F.ceil(F.col("sets") * 2 / region_sets).cast("int")
-    own = F.pmod(F.xxhash64("key"), blocks).cast("int")
-    pairs = placed.where(~separated).select(
-        "region", *large.columns[1:], own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")
-    )
-    return (
-        cells.select(F.xxhash64("region", "cell").alias("region"), *large.columns[1:]),
-        pairs.select(
-            F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other")).alias("region"), *large.columns[1:]
-        ),
-    )
+    return cells.select(F.xxhash64("region", "cell").alias("region"), *large.columns[1:]), placed.where(~separated).select(*large.columns)
+
+
+def connect_alike(alike: DataFrame, region_sets: int) -> tuple[DataFrame, DataFrame]:
+    """Edges ``a, b`` that connect most sets of each region, and the smaller regions that hold all other links.
+
+    The first pivots are drawn from the whole region, and the one with the most links begins the
+    connected sets. Further pivots are drawn from these, and whatever links to one joins them. Two
+    connected sets need no comparison, so regions of connected sets alone are left out.
+    """
+    connected = others = alike
+    edges = []
+    for draw in range(DRAWS):
+
+        def is_link(pivot: Column) -> Column:
+            common, either = _common(pivot)
+            return 100 * common >= PERCENT * either
+
+        pivots = _pivots(connected, draw)
+        linked = F.transform(F.filter("pivots", is_link), lambda pivot: pivot["key"])
+        compared = others.join(pivots, "region").select(*alike.columns, linked.alias("linked")).checkpoint()
+        if not draw:
+            links_of = compared.select("region", F.explode("linked").alias("pivot")).groupBy("region", "pivot").count()
+            first = links_of.groupBy("region").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("first"))
+            only_first = F.array_intersect("linked", F.array("first"))
+            compared = compared.join(first, "region").select(*alike.columns, only_first.alias("linked"))
+        joining = compared.where(F.size("linked") > 0)
+        edges.append(joining.select(F.col("key").alias("a"), F.col("linked")[0].alias("b")))
+        joined = joining.select(*alike.columns)
+        connected = connected.union(joined) if draw else joined
+        others = compared.where(F.size("linked") == 0).select(*alike.columns)
+
+    def blocks(is_connected: bool) -> Column:
+        return F.ceil(F.count_if(F.col("connected") == is_connected) * 2 / region_sets).cast("int")
+
+    # Blocks of other sets come first. They are paired with all blocks, those of connected sets only with them.
+    rows = others.withColumn("connected", F.lit(False)).union(connected.withColumn("connected", F.lit(True)))
+    sizes = rows.groupBy("region").agg(blocks(False).alias("open"), blocks(True).alias("closed")).where("open > 0")
+    own = F.expr("if(connected, open + pmod(xxhash64(key), closed), pmod(xxhash64(key), open))")
+    paired = F.expr("explode(sequence(0, if(connected, open, open + closed) - 1))")
+    pairs = rows.join(sizes, "region").select(*alike.columns, own.alias("own"), paired.alias("other"))
+    region = F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other"))
+    return functools.reduce(DataFrame.union, edges), pairs.select(region.alias("region"), *alike.columns[1:])
 
 
 def _join_region(region: pa.Table) -> pa.Table:
@@ -213,18 +258,23 @@ def links(sets: DataFrame, regions: DataFrame, region_sets: int = REGION_SETS) -
     members = regions.checkpoint()
     rest = sets.join(_if_small(members), "key").select("region", "key", "n", "shingles")
     ready: list[DataFrame] = []
+    alike: list[DataFrame] = []
     while True:
         size = members.groupBy("region").count()
         large = size.where(F.col("count") > region_sets).select("region").checkpoint()
         if large.isEmpty():
             break
         ready.append(rest.join(_if_small(large), "region", "left_anti"))
-        cells, blocks = _divide(rest.join(_if_small(large), "region", "left_semi").checkpoint(), region_sets, len(ready) < 2 * DIVISIONS)
-        ready.append(blocks)
+        cells, whole = _divide(rest.join(_if_small(large), "region", "left_semi").checkpoint(), len(ready) <= DIVISIONS)
+        alike.append(whole)
         members = rest = cells.checkpoint()
-    for part in ready:
-        rest = rest.union(part)
-    return rest.groupBy("region").applyInArrow(_join_region, "a long, b long").where("a != b")
+    known = []
+    if alike:
+        edges, blocks = connect_alike(functools.reduce(DataFrame.union, alike).checkpoint(), region_sets)
+        known.append(edges)
+        ready.append(blocks)
+    compared = functools.reduce(DataFrame.union, ready, rest).groupBy("region").applyInArrow(_join_region, "a long, b long")
+    return functools.reduce(DataFrame.union, known, compared).where("a != b")
 
 
 def _components(docs: DataFrame, doc_id: str, text: str, region_sets: int) -> tuple[DataFrame, DataFrame]:
