@@ -3,7 +3,9 @@
 import base64
 import hashlib
 import io
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll.llm import warc
@@ -11,9 +13,9 @@ from tillroll.llm import warc
 SCHEMA = "page_id long, url string, html string, record_type string"
 
 
-def archived(spark, rows, path, **options):
+def archived(spark, rows, path, only=None, **options):
     warc.write_archive(spark.createDataFrame(rows, SCHEMA), path, **options)
-    return warc.read_archive(spark, path)
+    return warc.read_archive(spark, path, only)
 
 
 def test_pages_come_back_with_revisits_of_equal_payloads(spark, tmp_path):
@@ -45,9 +47,17 @@ def test_repeated_rows_and_empty_tables(spark, tmp_path):
     assert archived(spark, [], f"{tmp_path}/b").count() == 0
 
 
-def test_filters_on_headers_skip_blocks(spark, tmp_path):
+def test_queries_on_the_same_records_keep_their_filters_apart(spark, tmp_path):
+    found = archived(spark, [(1, "u", "a", ""), (2, "u", "b", ""), (3, "u", "a", "")], f"{tmp_path}/a")
+    revisits, responses = (found.where(F.col("record_type") == t) for t in ("revisit", "response"))
+    assert [df.count() for df in (revisits, found, responses, responses.unionAll(revisits))] == [1, 3, 2, 3]
+    with pytest.raises(Exception, match="no columns of headers"):
+        warc.read_archive(spark, f"{tmp_path}/a", {"payload": ["a"]}).collect()
+
+
+def test_unwanted_headers_skip_blocks(spark, tmp_path):
     rows = [(i, f"u{i % 2}", "same" if i < 5 else str(i), "") for i in range(10)]
-    found = archived(spark, rows, f"{tmp_path}/a").where((F.col("record_type") == "revisit") & (F.col("target_uri") == "u1"))
+    found = archived(spark, rows, f"{tmp_path}/a", {"record_type": ["revisit"], "target_uri": ["u1"]})
     assert sorted(r.record_id[-1] for r in found.collect()) == ["1", "3"]
 
     class Counted(io.BytesIO):
@@ -61,3 +71,42 @@ def test_filters_on_headers_skip_blocks(spark, tmp_path):
     stream = Counted(record % b"request" + record % b"response")
     (row,) = warc.read_records(stream, {"record_type": {"response"}}, payloads=True)
     assert row["payload"] == b"hello" and Counted.taken == 5
+
+
+def test_several_tasks_read_one_archive_and_skip_records_without_unpacking_them(spark, tmp_path):
+    letters = random.Random(7)
+    rows = [(i, "u", "".join(letters.choices("abcdefghijklmnop", k=200_000)), "") for i in range(6)]
+    folder = f"{tmp_path}/a"
+    warc.write_archive(spark.createDataFrame(rows, SCHEMA).coalesce(1), folder)
+    (archive,) = (tmp_path / "a").glob("part-*.warc.gz")
+    tasks = warc.read_archive(spark, folder, split_bytes=150_000)
+    tasks = tasks.select("record_id", "payload", F.spark_partition_id().alias("task")).collect()
+    assert sorted((int(r.record_id[-1]), bytes(r.payload).decode()) for r in tasks) == [r[:1] + r[2:3] for r in rows]
+    assert len({r.task for r in tasks}) > 1
+
+    # Made up: the middle of one record is damaged, which only those who unpack it notice.
+    starts = memoryview((tmp_path / "a" / f"_{archive.name}.starts").read_bytes()).cast("q")
+    data = bytearray(archive.read_bytes())
+    damaged = warc.read_headers(io.BufferedReader(warc.PackedRecord(io.BytesIO(data[starts[2] :]), 10_000)))["warc-record-id"]
+    middle = (starts[2] + starts[3]) // 2
+    data[middle : middle + 1000] = bytes(1000)
+    archive.write_bytes(data)
+    others = [f"urn:page:{i}" for i in range(6) if f"<urn:page:{i}>" != damaged]
+    assert len(warc.read_archive(spark, folder, {"record_id": others}).collect()) == 5
+    assert len(warc.read_archive(spark, folder, payloads=False).collect()) == 6
+    with pytest.raises(Exception, match="Error|digest"):
+        warc.read_archive(spark, folder).collect()
+
+
+def test_archives_from_elsewhere_and_unfinished_ones(spark, tmp_path):
+    rows = [(1, "u", "one", ""), (2, "u", "two", "")]
+    found = archived(spark, rows, f"{tmp_path}/a")
+    (first, *_) = (tmp_path / "a").glob("part-*.warc.gz")
+    (tmp_path / "a" / "_part-lost.warc.gz").write_bytes(first.read_bytes()[:50])  # as a lost task leaves it
+    (tmp_path / "b").mkdir()
+    for i, archive in enumerate((tmp_path / "a").glob("part-*.warc.gz")):
+        (tmp_path / "b" / f"{i}.warc.gz").write_bytes(archive.read_bytes())
+    elsewhere = warc.read_archive(spark, f"{tmp_path}/b")
+    assert sorted(found.collect()) == sorted(elsewhere.collect()) and found.count() == 2
+    warc.write_archive(spark.createDataFrame([(3, "u", "one", "")], SCHEMA), f"{tmp_path}/a")
+    assert warc.read_archive(spark, f"{tmp_path}/a").count() == 3

@@ -1,12 +1,17 @@
-"""Web archives: write pages as WARC records, and read archives with a Spark data source.
+"""Web archives: a Spark data source that writes and reads WARC records, and pages as such records.
 
-Writing uses Spark's text writer. A record ends with two line breaks, which is what the writer
-puts after each row, so its compressed files are valid archives and a lost executor leaves nothing
-behind.
+Each task writes one archive. Every record in it is compressed by itself, and a small file beside
+the archive lists where the records start. An archive gets its name once all tasks are done, so
+what a lost executor leaves behind is never read.
 
-The reader plans a partition per file. It parses a record's headers first and jumps over the
-block of any record that the query's filters on type or headers rule out; payloads are decoded
-only if the query asks for them.
+With that list, several tasks read one archive, each its own range of records. An archive without
+it, from elsewhere, is read by one task. The reader gets the wanted record types and headers along
+with the plan. It parses a record's headers first and jumps over the block of any record that they
+rule out, without decompressing it where the archive has the list; payloads are decoded only if
+the query asks for them.
+
+They are options of the reader and not taken from the query's filters: Spark keeps what a Python
+source took over from one query for the next query on the same DataFrame, which then lacks rows.
 """
 
 from __future__ import annotations
@@ -15,16 +20,30 @@ import base64
 import gzip
 import hashlib
 import io
+import json
 import uuid
-from collections.abc import Iterable, Iterator
+import zlib
+from array import array
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from itertools import pairwise
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceArrowWriter,
+    DataSourceReader,
+    InputPartition,
+    WriterCommitMessage,
+)
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillroll.sources import stored_path, table_path
 
@@ -33,6 +52,10 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 RECORD_ID = "urn:page:"
 ROWS_PER_BATCH = 500
 BYTES_PER_BATCH = 8 << 20
+SPLIT_BYTES = 64 << 20  # of a compressed archive, for each task
+HEAD_BYTES = 1024  # decompressed at a time while reading headers
+PACKED_BYTES = 1 << 16
+GZIP = 31  # zlib's name for the gzip format
 
 # Column, and the header that it shows.
 HEADERS = {
@@ -53,7 +76,9 @@ def sha1_base32(data: Column) -> Column:
 
 
 def write_archive(pages: DataFrame, path: str, least_bytes: int = 0, date: str = "1970-01-01T00:00:00Z") -> None:
-    """Write ``pages`` (``page_id, url, html``) as WARC records into the new folder ``path``.
+    """Write ``pages`` (``page_id, url, html``) as WARC records into archives in the folder ``path``.
+
+    Archives that are there already stay, and their pages aren't compared with the new ones.
 
     Of the pages with equal payloads of at least ``least_bytes``, the one with the largest
     ``page_id`` is written as a response and the others as revisits that refer to it. Rows that
@@ -94,12 +119,14 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0, date: str =
         F.octet_length("block"),
         F.lit(CRLF * 2),
     )
+    pages.sparkSession.dataSource.register(WarcDataSource)
     (
         records.join(kept, F.col("digest") == F.col("same"), "left")
         .withColumn("block", block)
-        .select(F.concat(headers.cast("binary"), F.col("block")).cast("string").alias("value"))
-        .write.options(lineSep=CRLF * 2, compression="gzip")
-        .text(path)
+        .select(F.concat(headers.cast("binary"), F.col("block"), F.lit(CRLF * 2).cast("binary")).alias("record"))
+        .write.format("warc")
+        .mode("append")
+        .save(path)
     )
 
 
@@ -128,34 +155,131 @@ def _shown(headers: dict[str, str]) -> dict[str, str | None]:
     return shown
 
 
-def read_records(stream: BinaryIO, wanted: dict[str, set], payloads: bool) -> Iterator[dict]:
-    """The records whose header columns have one of the ``wanted`` values.
+def read_record(stream: BinaryIO, headers: dict[str, str], wanted: dict[str, set], payloads: bool) -> tuple[dict | None, int]:
+    """The record that has these headers, and how many bytes of its block were left unread.
 
+    None unless each header column in ``wanted`` has one of the values given there.
     ``payload_bytes`` is the length of the full payload, which a revisit only declares.
     ``payload`` is None for revisits and unless ``payloads`` is set; a payload that doesn't match
     its digest raises ``ValueError``.
     """
+    size = left = int(headers["content-length"])
+    row = _shown(headers)
+    if any(row[column] not in values for column, values in wanted.items()):
+        return None, left
+    if headers.get("content-type", "").startswith("application/http"):
+        size = None
+        while left and (line := stream.readline(left)):
+            left -= len(line)
+            if line in (b"\r\n", b"\n"):
+                break
+            name, _, value = line.partition(b":")
+            if name.strip().lower() == b"content-length":
+                size = int(value)
+        size = left if size is None else size
+    row["payload_bytes"], row["payload"] = size, None
+    if payloads and row["record_type"] != "revisit":
+        row["payload"] = stream.read(left)
+        if len(row["payload"]) < left:
+            raise EOFError(f"the archive ends within {row['record_id']}")
+        left = 0
+        digest = base64.b32encode(hashlib.sha1(row["payload"]).digest()).decode()
+        if row["payload_digest"] not in (None, digest):
+            raise ValueError(f"the payload of {row['record_id']} doesn't match its digest")
+    return row, left
+
+
+def read_records(stream: BinaryIO, wanted: dict[str, set], payloads: bool) -> Iterator[dict]:
+    """The wanted records of a whole archive; see ``read_record``."""
     while (headers := read_headers(stream)) is not None:
-        length = int(headers["content-length"])
-        row = _shown(headers)
-        if any(row[column] not in values for column, values in wanted.items()):
-            stream.seek(length, 1)
-            continue
-        end = stream.tell() + length
-        size = length
-        if headers.get("content-type", "").startswith("application/http"):
-            while (line := stream.readline()) not in (b"\r\n", b"\n", b""):
-                name, _, value = line.partition(b":")
-                if name.strip().lower() == b"content-length":
-                    size = int(value)
-        row["payload_bytes"], row["payload"] = size, None
-        if payloads and row["record_type"] != "revisit":
-            row["payload"] = stream.read(end - stream.tell())
-            digest = base64.b32encode(hashlib.sha1(row["payload"]).digest()).decode()
-            if row["payload_digest"] not in (None, digest):
-                raise ValueError(f"the payload of {row['record_id']} doesn't match its digest")
-        stream.seek(end)
-        yield row
+        row, left = read_record(stream, headers, wanted, payloads)
+        stream.seek(left, 1)
+        if row:
+            yield row
+
+
+class PackedRecord(io.RawIOBase):
+    """A record of ``length`` compressed bytes, decompressed only as far as it is read."""
+
+    def __init__(self, file: BinaryIO, length: int) -> None:
+        self.file, self.length, self.unpack = file, length, zlib.decompressobj(GZIP)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = b""
+        while not data and not self.unpack.eof:
+            packed = self.unpack.unconsumed_tail
+            if not packed:
+                packed = self.file.read(min(self.length, PACKED_BYTES))
+                self.length -= len(packed)
+            data = self.unpack.decompress(packed, len(buffer))
+            if not packed and not data:
+                raise EOFError("the archive ends within a record")
+        buffer[: len(data)] = data
+        return len(data)
+
+
+def read_packed(file: BinaryIO, starts: Iterable[int], wanted: dict[str, set], payloads: bool) -> Iterator[dict]:
+    """The wanted records between the first and the last of ``starts``; see ``read_record``."""
+    for start, end in pairwise(starts):
+        file.seek(start)
+        stream = io.BufferedReader(PackedRecord(file, end - start), HEAD_BYTES)
+        row, _ = read_record(stream, read_headers(stream) or {}, wanted, payloads)
+        if row:
+            yield row
+
+
+def starts_path(archive: str) -> str:
+    """The file that lists where the records of an archive start, and last where it ends."""
+    folder, _, name = archive.rpartition("/")
+    return f"{folder}/_{name}.starts"
+
+
+@dataclass
+class Written(WriterCommitMessage):
+    """The archive that a task wrote, still under its hidden name; empty if it had no records."""
+
+    name: str
+
+
+class WarcWriter(DataSourceArrowWriter):
+    """Writes the binary column ``record``, whole WARC records, as an archive per task."""
+
+    def __init__(self, path: str) -> None:
+        self.path = path
+
+    def _folder(self) -> tuple[fs.FileSystem, str]:
+        system, root = fs.FileSystem.from_uri(self.path)
+        system.create_dir(root, recursive=True)
+        return system, root
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
+        system, root = self._folder()
+        name, starts = f"part-{uuid.uuid4().hex}.warc.gz", array("q", [0])
+        hidden = f"{root}/_{name}"
+        with system.open_output_stream(hidden, compression=None) as file:
+            for batch in iterator:
+                for record in batch.column(0):
+                    packed = zlib.compress(record.as_buffer(), wbits=GZIP)
+                    file.write(packed)
+                    starts.append(starts[-1] + len(packed))
+        if len(starts) == 1:
+            system.delete_file(hidden)
+            return Written("")
+        with system.open_output_stream(starts_path(f"{root}/{name}")) as file:
+            file.write(starts.tobytes())
+        return Written(name)
+
+    def commit(self, messages: list[Written | None]) -> None:
+        system, root = self._folder()
+        names = [m.name for m in messages if m and m.name]
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(lambda name: system.move(f"{root}/_{name}", f"{root}/{name}"), names))
+
+    def abort(self, messages: list[Written | None]) -> None:
+        """Nothing to undo: hidden archives are never read."""
 
 
 class WarcReader(DataSourceReader):
@@ -164,32 +288,41 @@ class WarcReader(DataSourceReader):
     def __init__(self, options: dict[str, str]) -> None:
         self.path = options["path"]
         self.payloads = options.get("payloads", "true").lower() == "true"
-        self.wanted: dict[str, set] = {}
-
-    def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
-        """Take over equality and IN on header columns; Spark applies the others."""
-        for f in filters:
-            column = f.attribute[0] if isinstance(f, EqualTo | In) and len(f.attribute) == 1 else None
-            if column in HEADERS:
-                values = {f.value} if isinstance(f, EqualTo) else set(f.value)
-                self.wanted[column] = self.wanted.get(column, values) & values
-            else:
-                yield f
+        self.split_bytes = int(options.get("splitBytes", SPLIT_BYTES))
+        self.wanted = {column: set(values) for column, values in json.loads(options.get("only", "{}")).items()}
+        if unknown := self.wanted.keys() - HEADERS.keys():
+            raise ValueError(f"no columns of headers: {sorted(unknown)}")
 
     def partitions(self) -> list[InputPartition]:
+        """Ranges of bytes of the archives with a list of starts, and the other archives whole."""
         system, root = fs.FileSystem.from_uri(self.path)
-        found = system.get_file_info(fs.FileSelector(root, recursive=True))
-        return [InputPartition(f.path) for f in found if f.is_file and f.size and f.base_name[0] not in "._"]
+        files = {f.path: f for f in system.get_file_info(fs.FileSelector(root, recursive=True)) if f.is_file and f.size}
+        found = []
+        for path, file in files.items():
+            if file.base_name[0] in "._":
+                continue
+            step = self.split_bytes if starts_path(path) in files else 0
+            ranges = [(at, at + step) for at in range(0, file.size, step)] if step else [None]
+            found += [InputPartition((path, r)) for r in ranges]
+        return found
+
+    def _records(self, system: fs.FileSystem, file: pa.NativeFile, path: str, part: tuple[int, int] | None) -> Iterator[dict]:
+        if part is None:
+            stream = gzip.GzipFile(fileobj=file) if path.endswith(".gz") else io.BufferedReader(file, 1 << 20)
+            return read_records(stream, self.wanted, self.payloads)
+        with system.open_input_file(starts_path(path)) as listed:
+            starts = array("q", listed.read())
+        first, last = (bisect_left(starts, at, hi=len(starts) - 1) for at in part)
+        return read_packed(io.BufferedReader(file, 1 << 20), starts[first : last + 1], self.wanted, self.payloads)
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         if partition is None:
             return
+        path, part = partition.value
         system, _ = fs.FileSystem.from_uri(self.path)
-        with system.open_input_file(partition.value) as file:
-            zipped = partition.value.endswith(".gz")
-            stream = gzip.GzipFile(fileobj=file) if zipped else io.BufferedReader(file, 1 << 20)
+        with system.open_input_file(path) as file:
             rows, size = [], 0
-            for row in read_records(stream, self.wanted, self.payloads):
+            for row in self._records(system, file, path, part):
                 rows.append(row)
                 size += len(row["payload"] or b"")
                 if len(rows) >= ROWS_PER_BATCH or size >= BYTES_PER_BATCH:
@@ -200,7 +333,12 @@ class WarcReader(DataSourceReader):
 
 
 class WarcDataSource(DataSource):
-    """``spark.read.format("warc").load(folder)``; option ``payloads=false`` leaves payloads out."""
+    """``spark.read.format("warc").load(folder)``, and ``df.write.format("warc").mode("append").save(folder)``.
+
+    Reading has the options ``only``, the wanted values of header columns as a JSON object of lists,
+    ``payloads``, which leaves payloads out if false, and ``splitBytes``, how much of a compressed
+    archive a task reads. Writing takes one binary column of whole records.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -209,26 +347,38 @@ class WarcDataSource(DataSource):
     def schema(self):
         return from_arrow_schema(SCHEMA)
 
-    def reader(self, schema) -> WarcReader:
+    def reader(self, schema: StructType) -> WarcReader:
         return WarcReader(self.options)
 
+    def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
+        if overwrite or [f.dataType.typeName() for f in schema] != ["binary"]:
+            raise ValueError("archives can only be added to a folder, from one binary column of whole records")
+        return WarcWriter(self.options["path"])
+
 
-def read_archive(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
+def read_archive(
+    spark: SparkSession,
+    path: str,
+    only: Mapping[str, Sequence[str]] | None = None,
+    payloads: bool = True,
+    split_bytes: int = SPLIT_BYTES,
+) -> DataFrame:
     """The records of all archives in a folder that Python can open on every executor.
 
     Columns: ``record_type``, ``record_id``, ``target_uri``, ``payload_digest``, ``refers_to``,
-    ``payload_bytes``, ``payload``. Turns on Spark's filter pushdown for Python data sources.
+    ``payload_bytes``, ``payload``. ``only`` gives the wanted values of any of the first five, as in
+    ``{"record_type": ["response"]}``; other records are skipped while reading.
     """
-    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
-    return spark.read.format("warc").option("payloads", str(payloads).lower()).load(path)
+    options = {"only": json.dumps({c: list(v) for c, v in (only or {}).items()}), "payloads": payloads, "splitBytes": split_bytes}
+    return spark.read.format("warc").options(**options).load(path)
 
 
 def archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages in a new stored folder, read it back, and return what each record says."""
     path = stored_path(spark, f"page_archive_{uuid.uuid4().hex}")
     write_archive(spark.read.parquet(table_path(data_dir, "pages")), path)
-    records = read_archive(spark, path).where(F.col("record_type").isin("response", "revisit"))
+    records = read_archive(spark, path, only={"record_type": ["response", "revisit"]})
 
     def page(column: str) -> Column:
         return F.substring_index(F.col(column), ":", -1).try_cast("long")
