@@ -174,7 +174,11 @@ def delivered_lines(t: DeliveryTables) -> DataFrame:
 
 
 def order_facts(lines: DataFrame) -> DataFrame:
-    """One row per order: its time and its number of lines."""
+    """One row per order: its time, customer and number of lines.
+
+    Lines that share an order's id but name several customers or times are one order, which has the
+    smallest customer id and the earliest time.
+    """
     return lines.groupBy("order_id").agg(
         F.min("order_time").alias("order_time"),
         F.min("customer_id").alias("customer_id"),
@@ -373,7 +377,7 @@ FROM couriers GROUP BY 1, 2
 
 
 def pickup_wait(t: DeliveryTables) -> DataFrame:
-    """Truncated mean wait per courier, each picked-up order once."""
+    """Truncated mean wait per courier, each picked-up order once, from its earliest order time."""
     waits = order_waits(t).where(F.col("wait").isNotNull())
     per_runner = waits.groupBy("runner_id").agg(F.sum("wait").alias("s"), F.count(F.lit(1)).alias("c"))
     return per_runner.select("runner_id", trunc_div("s", "c").alias("avg_pickup_time"))
@@ -384,7 +388,10 @@ def pickup_wait_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prep_by_size(t: DeliveryTables) -> DataFrame:
-    """Truncated mean wait by order size; NULL for sizes never picked up."""
+    """Truncated mean wait by order size; NULL for sizes never picked up.
+
+    An order's size is the number of all lines with its id, whichever customer they name.
+    """
     per_size = order_waits(t).groupBy(F.col("pizzas").alias("pizzas_ordered")).agg(
         F.sum("wait").alias("s"), F.count("wait").alias("c")
     )
@@ -737,7 +744,8 @@ def _rating_problem() -> Column:
 
 def ratings_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store ``delivery_ratings`` (replaced on rerun) with out-of-range ratings quarantined in the
-    same pass, and return the stored ratings read back."""
+    same pass, and return the stored ratings read back. An order of several customers goes to the
+    one with the smallest id."""
     valid, _ = replace_with_quarantine(
         _rated_runs(load(spark, data_dir)), "delivery_ratings", _rating_problem(), data_dir
     )
@@ -753,7 +761,8 @@ def order_summary(t: DeliveryTables) -> DataFrame:
     """One row per rated delivered order with timing, speed and size.
 
     The rated runs are the rows of ``ratings``; they meet the per-order facts (time, customer,
-    size) in one join, so the lines are aggregated once and the runs read once.
+    size) in one join, so the lines are aggregated once and the runs read once. An order of several
+    customers is listed once, under the smallest customer id.
     """
     rated = typed_runs(t.runs).where(
         F.col("distance_dec").isNotNull() & F.col("rating").isNotNull() & _rating_problem().isNull()
