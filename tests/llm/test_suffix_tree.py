@@ -139,6 +139,32 @@ def test_rare_words_directly_before_predict_what_follows_in_a_corpus_of_any_size
     assert tree.rows.where(f"key = {pair} and own > 3").count() == 1
 
 
+def test_sequences_to_look_up_are_sent_together(spark):
+    rng = random.Random(8)
+    texts = [" ".join(f"w{rng.randrange(5_000)}" for _ in range(500)) for _ in range(200)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").coalesce(1)
+    found = suffix_tree.score_documents(docs)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan()
+    written = []
+
+    def visit(node):
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return visit(node.executedPlan())
+        if "QueryStage" in name:
+            return visit(node.plan())
+        if name == "Exchange":
+            written.append((node.metrics().apply("shuffleRecordsWritten").value(), "doc_id" in node.output().toString()))
+        for i in range(node.children().size()):
+            visit(node.children().apply(i))
+
+    visit(plan)
+    # A row for each text and each part of the keys, not for each of 100,000 words.
+    assert len(written) > 1
+    assert all(n <= 200 + 16 for n, of_texts in written if of_texts)
+
+
 def test_the_tree_predicts_unseen_documents_better_than_counts(spark):
     found = suffix_tree.scores_job(spark, data_dir("sf0.1")).where("held_out")
     n, by_tree, by_counts, better = found.selectExpr(

@@ -9,10 +9,11 @@ of the shorter state; the empty context counts all words.
 The tree is a table with a row for each word and each sequence of words that matters. Its logarithms
 are such that a text's score is a plain sum over the sequences in it, so that one lookup of each is
 enough. The table grows with the corpus. Every task holds only its most frequent rows, and a bitmap
-that rules out most sequences without a row; all others are looked up by a join.
+that rules out most sequences without a row. All others are looked up in parts of the table, many texts
+together, in packed arrays.
 
 Most sequences of a corpus occur once or twice and say nothing. So sequences are first counted by
-hash slot, in packed arrays of four bytes for each, and only those whose slot was met often enough
+hash slot, in packed arrays of a few bytes for each, and only those whose slot was met often enough
 are counted by name.
 """
 
@@ -84,6 +85,25 @@ def _may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Values compressed: first bytes together, then second ones and so on, since those of one place are alike."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
+    out = pa.BufferOutputStream()
+    with pa.CompressedOutputStream(out, "zstd") as stream:
+        stream.write(planes)
+    return out.getvalue().to_pybytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(pa.CompressedInputStream(pa.BufferReader(data), "zstd").read(), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).reshape(-1)
+
+
+def _steps(ascending: np.ndarray) -> np.ndarray:
+    """The first value and the differences from each to the next, which take fewer bytes; ``np.cumsum`` undoes it."""
+    return np.diff(ascending, prepend=ascending.dtype.type(0))
+
+
 def _held_out(doc_id: Column) -> Column:
     """Whether a document is kept from learning; one without an id isn't."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % FOLDS == HELD_OUT_FOLD
@@ -123,7 +143,7 @@ def frequent_slots(docs: DataFrame, length: int, shorter: Broadcast, tokens: int
     """``key`` of every hash slot that sequences of ``length`` + 1 tokens fall into ``LEAST_COUNT`` times or more.
 
     Both sequences that are one token shorter must be in the bitmap ``shorter``. A task sends the slots that it
-    met, each ``LEAST_COUNT`` times at most, as four bytes. There is a slot for each 2**12 tokens or less.
+    met, each ``LEAST_COUNT`` times at most, as packed steps from slot to slot. There is a slot for each 2**12 tokens or less.
     """
     part_bits = max(4, (tokens >> 20).bit_length())
     below = np.uint64(32 - part_bits)
@@ -140,11 +160,11 @@ def frequent_slots(docs: DataFrame, length: int, shorter: Broadcast, tokens: int
             slots = np.repeat(slots, np.minimum(n, LEAST_COUNT))
             bounds = np.searchsorted(slots, np.arange(2**part_bits + 1, dtype=np.uint64) << np.uint64(32)).tolist()
             parts = [p for p in range(2**part_bits) if bounds[p] < bounds[p + 1]]
-            packed = [slots[bounds[p] : bounds[p + 1]].astype(np.uint32).tobytes() for p in parts]
+            packed = [_packed(_steps(slots[bounds[p] : bounds[p + 1]].astype(np.uint32))) for p in parts]
             yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int64()), pa.array(packed, pa.binary())], schema=SLOTS)
 
     def often(group: pa.Table) -> pa.Table:
-        slots = np.frombuffer(b"".join(group.column("slots").to_pylist()), np.uint32)
+        slots = np.concatenate([np.cumsum(_unpacked(s, np.uint32), dtype=np.uint32) for s in group.column("slots").to_pylist()])
         slots, n = np.unique(slots, return_counts=True)
         part = np.uint64(group.column("part")[0].as_py()) << np.uint64(32)
         return pa.table({"key": ((part + slots[n >= LEAST_COUNT]) << below).view(np.int64)})
@@ -168,6 +188,9 @@ def _sequence_counts(docs: DataFrame, length: int, slots: Broadcast) -> DataFram
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pairs in _gathered(batches, of):
             _, first, n = np.unique(joined(pairs[:, 0], pairs[:, 1]), return_index=True, return_counts=True)
+            # Rows of one context compress well side by side.
+            order = np.argsort(pairs[first, 0])
+            first, n = first[order], n[order]
             columns = [pa.array(np.ascontiguousarray(pairs[first, i]).view(np.int64)) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(n)], schema=COUNTED)
 
@@ -234,7 +257,7 @@ def learn_tree(docs: DataFrame) -> SuffixTree:
         total = level.select(F.col("key").alias("context"), F.col("n").alias("total"))
         before = level.select(F.col("key").alias("ending"), F.col("log_p").alias("before"))
         counted = _sequence_counts(docs, length, slots).join(total, "context").join(before, "ending")
-        counted = counted.withColumn("after", F.log10((F.col("n") - DISCOUNT) / F.col("total"))).drop("ending").checkpoint()
+        counted = counted.drop("ending").checkpoint().withColumn("after", F.log10((F.col("n") - DISCOUNT) / F.col("total")))
         shorter.unpersist()
         slots.unpersist()
         states = counted.groupBy("context").agg(
@@ -258,23 +281,41 @@ def learn_tree(docs: DataFrame) -> SuffixTree:
     return SuffixTree(parts.union(longer.select("key", "n", F.lit(0), "own", "rest")), tokens, log_size)
 
 
-LOOKED_UP = pa.schema(
+PACKS = pa.schema(
     [
-        ("key", pa.int64()),
-        ("times", pa.int32()),
+        ("part", pa.int64()),
+        ("pack", pa.int64()),
+        ("at", pa.int64()),
         ("n_tokens", pa.int64()),
-        ("n_known", pa.int64()),
+        ("n_known", pa.float64()),
         ("base", pa.float64()),
         ("score", pa.float64()),
+        ("keys", pa.binary()),
+        ("texts", pa.binary()),
+        ("times", pa.binary()),
+        ("scores", pa.binary()),
+        ("words", pa.binary()),
     ]
 )
+SCORED = ["n_tokens", "n_known", "base", "score"]
+ANSWERED = ["doc_id", "pack", "at", *SCORED, "texts", "scores", "words"]
+
+
+def _short(keys: np.ndarray, part_bits: int) -> np.ndarray:
+    """The 48 bits of each key that follow those naming its part."""
+    return (keys << np.uint64(part_bits)) >> np.uint64(16)
 
 
-def _look_up(docs: DataFrame, frequent: DataFrame, others: DataFrame, size: int) -> DataFrame:
-    """``row, doc_id`` of each text with what the ``frequent`` parts of the tree say of it, and further
-    rows with ``key`` and ``times`` of the sequences for which the ``others`` may have to be asked.
+def _table(names: list[str], columns: dict[str, object], size: int, like: pa.Schema) -> pa.Table:
+    """``columns`` in the order of ``names``, with nulls for those that are missing."""
+    return pa.table({c: pa.array(columns[c], like.field(c).type) if c in columns else pa.nulls(size, like.field(c).type) for c in names})
 
-    The first row of a text has a ``key`` too, drawn at random, and 0 for ``times``.
+
+def _look_up(docs: DataFrame, frequent: DataFrame, others: DataFrame, size: int, part_bits: int) -> DataFrame:
+    """What the ``frequent`` parts of the tree say of each text, and for which sequences to ask the ``others``.
+
+    Neighbouring texts make a ``pack``. It has a row for each text, with ``doc_id`` and its place ``at``,
+    and one for each ``part`` of the keys, with all sequences to look up there, in order of their keys.
     """
     held = frequent.select("key", "known", "own", "rest").toArrow()
     keys, at = np.unique(held.column("key").to_numpy().view(np.uint64), return_inverse=True)
@@ -282,7 +323,7 @@ def _look_up(docs: DataFrame, frequent: DataFrame, others: DataFrame, size: int)
     counted = np.bincount(at, held.column("known").to_numpy() * held.column("own").to_numpy(), len(keys))
     shared = docs.sparkSession.sparkContext.broadcast((keys, known.astype(bool), counted, own + rest, bitmap(others, size)))
 
-    def of(chunk: TextChunk, row: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    def of(chunk: TextChunk) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         held, known, counted, value, bits = shared.value
         texts, keys, inside = sequences(chunk)
         n_known, base, score = (np.zeros(chunk.size) for _ in range(3))
@@ -299,36 +340,98 @@ def _look_up(docs: DataFrame, frequent: DataFrame, others: DataFrame, size: int)
             other = np.flatnonzero(~found)
             other = other[_may_hold(bits, key[other])]
             rare.append(key[other])
-            whose.append(text[other])
-        rare, whose = np.concatenate(rare), np.concatenate(whose)
-        order = np.lexsort((rare, whose))
+            whose.append(text[other].astype(np.uint32))
+        return [np.bincount(texts, minlength=chunk.size), n_known, base, score], np.concatenate(rare), np.concatenate(whose)
+
+    def asked(pack: int, rare: np.ndarray, whose: np.ndarray) -> dict[str, list]:
+        # A key's texts are in order already, since all its sequences are of one length.
+        order = np.argsort(rare, kind="stable")
         rare, whose = rare[order], whose[order]
         new = np.ones(len(rare), dtype=bool)
         new[1:] = (rare[1:] != rare[:-1]) | (whose[1:] != whose[:-1])
         first = np.flatnonzero(new)
-        more = np.zeros(len(first))
-        values = [
-            np.concatenate([mix(row.view(np.uint64)), rare[first]]).view(np.int64),
-            np.concatenate([np.zeros(chunk.size), np.diff(np.append(first, len(rare)))]).astype(np.int32),
-            np.concatenate([np.bincount(texts, minlength=chunk.size), more]).astype(np.int64),
-            np.concatenate([n_known, more]).astype(np.int64),
-            np.concatenate([base, more]),
-            np.concatenate([score, more]),
-        ]
-        return np.concatenate([np.arange(chunk.size), whose[first]]), values
+        times = np.diff(np.append(first, len(rare))).astype(np.uint32)
+        rare, whose = rare[first], whose[first]
+        bounds = np.append(np.searchsorted(rare, np.arange(2**part_bits, dtype=np.uint64) << np.uint64(64 - part_bits)), len(rare)).tolist()
+        parts = [p for p in range(2**part_bits) if bounds[p] < bounds[p + 1]]
+        short = _short(rare, part_bits)
+        return {
+            "part": parts,
+            "pack": [pack] * len(parts),
+            "keys": [_packed(_steps(short[bounds[p] : bounds[p + 1]])) for p in parts],
+            "texts": [_packed(whose[bounds[p] : bounds[p + 1]]) for p in parts],
+            "times": [_packed(times[bounds[p] : bounds[p + 1]]) for p in parts],
+        }
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack, texts, rare, whose, size = None, 0, [], [], 0
         for batch in batches:
+            like = PACKS.append(batch.schema.field("doc_id"))
             for chunk in text_chunks(batch.column(0), lower=True):
                 row, doc_id = (c.slice(chunk.first, chunk.size) for c in batch.columns[1:])
-                at, values = of(chunk, row.to_numpy())
-                # The id stands in a text's first row only.
-                ids = doc_id.take(pa.array(np.where(np.arange(len(at)) < chunk.size, at, -1), mask=np.arange(len(at)) >= chunk.size))
-                columns = [row.take(pa.array(at)), ids, *map(pa.array, values)]
-                yield pa.RecordBatch.from_arrays(columns, names=["row", "doc_id", *LOOKED_UP.names])
+                pack = row[0].as_py() if pack is None else pack
+                values, keys, by = of(chunk)
+                at = np.arange(texts, texts + chunk.size)
+                part = mix(row.to_numpy().view(np.uint64)) >> np.uint64(64 - part_bits)
+                columns = {"doc_id": doc_id, "part": part.view(np.int64), "pack": np.full(chunk.size, pack), "at": at}
+                yield from _table(["doc_id", *PACKS.names], {**columns, **dict(zip(SCORED, values, strict=True))}, chunk.size, like).to_batches()
+                rare.append(keys)
+                whose.append(by + np.uint32(texts))
+                texts += chunk.size
+                size += chunk.size + len(keys)
+                if size >= TOKENS_AT_ONCE:
+                    found = asked(pack, np.concatenate(rare), np.concatenate(whose))
+                    yield from _table(["doc_id", *PACKS.names], found, len(found["part"]), like).to_batches()
+                    pack, texts, rare, whose, size = None, 0, [], [], 0
+        if rare:
+            found = asked(pack, np.concatenate(rare), np.concatenate(whose))
+            yield from _table(["doc_id", *PACKS.names], found, len(found["part"]), like).to_batches()
 
     rows = docs.select("text", F.monotonically_increasing_id().alias("row"), "doc_id")
-    return rows.mapInArrow(run, T.StructType([*rows.schema.fields[1:], *from_arrow_schema(LOOKED_UP).fields]))
+    return rows.mapInArrow(run, T.StructType([rows.schema["doc_id"], *from_arrow_schema(PACKS).fields]))
+
+
+def _answered(asked: DataFrame, others: DataFrame, part_bits: int) -> DataFrame:
+    """``doc_id`` and ``SCORED`` of each text, with what the ``others`` say of the sequences ``asked`` for."""
+
+    def answer(asked: pa.Table, tree: pa.Table) -> pa.Table:
+        texts = asked.filter(asked.column("keys").is_null())
+        keys, at = np.unique(_short(tree.column("key").to_numpy().view(np.uint64), part_bits), return_inverse=True)
+        known, own, rest = (np.bincount(at, tree.column(c).to_numpy(), len(keys)) for c in ("known", "own", "rest"))
+        counted = np.bincount(at, tree.column("known").to_numpy() * tree.column("own").to_numpy(), len(keys))
+        rows = asked.filter(asked.column("keys").is_valid()).select(["pack", "keys", "texts", "times"])
+        found = {c: [] for c in ("pack", "texts", "scores", "words")}
+        for pack, *packed in zip(*(c.to_pylist() for c in rows.columns), strict=True):
+            steps, text, times = map(_unpacked, packed, (np.uint64, np.uint32, np.uint32))
+            key = np.cumsum(steps)
+            at = np.minimum(np.searchsorted(keys, key), max(0, len(keys) - 1))
+            hit = np.flatnonzero(keys[at] == key) if len(keys) else at[:0]
+            at, text, times = at[hit], text[hit], times[hit]
+            scores = np.bincount(text, times * (own + rest)[at])
+            whose = np.flatnonzero(np.bincount(text))
+            words = np.flatnonzero(known[at])
+            said = np.stack([text[words], times[words], counted[at[words]]]).astype(np.float64)
+            found["pack"].append(pack)
+            found["texts"].append(_packed(_steps(whose.astype(np.uint32))))
+            found["scores"].append(_packed(scores[whose]))
+            found["words"].append(_packed(said.reshape(-1)))
+        return pa.concat_tables([texts, _table(texts.column_names, found, len(found["pack"]), texts.schema)]).select(ANSWERED)
+
+    def total(pack: pa.Table) -> pa.Table:
+        texts = pack.filter(pack.column("texts").is_null()).sort_by("at")
+        n_known, base, score = (texts.column(c).to_numpy().copy() for c in SCORED[1:])
+        said = pack.filter(pack.column("texts").is_valid()).select(["texts", "scores", "words"])
+        for packed in zip(*(c.to_pylist() for c in said.columns), strict=True):
+            steps, scores, words = map(_unpacked, packed, (np.uint32, np.float64, np.float64))
+            score[np.cumsum(steps)] += scores
+            text, times, counted = words.reshape(3, -1)
+            n_known += np.bincount(text.astype(np.int64), times, len(n_known))
+            base += np.bincount(text.astype(np.int64), times * counted, len(base))
+        return pa.table([texts.column("doc_id"), texts.column("n_tokens"), *map(pa.array, (n_known, base, score))], names=["doc_id", *SCORED])
+
+    tree = others.select(F.shiftrightunsigned("key", 64 - part_bits).alias("part"), "key", "known", "own", "rest")
+    answers = asked.groupBy("part").cogroup(tree.groupBy("part")).applyInArrow(answer, asked.select(*ANSWERED).schema)
+    return answers.groupBy("pack").applyInArrow(total, asked.select("doc_id", *SCORED).schema)
 
 
 def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -348,21 +451,9 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         tree = learn_tree(learned)
     frequent = F.col("n") > FREQUENT_SHARE * tree.tokens
     others = tree.parts.where(~frequent)
-    asked = _look_up(docs, tree.parts.where(frequent), others, bitmap_bits(tree.tokens))
-    answers = others.select(
-        F.col("key").alias("of"), "known", (F.col("known") * F.col("own")).alias("counted"), (F.col("own") + F.col("rest")).alias("value")
-    )
-
-    def total(column: str, answer: str) -> Column:
-        return F.sum(F.col(column) + F.coalesce(F.col("times") * F.col(answer), F.lit(0))).alias(column)
-
-    texts = asked.join(answers, F.col("key") == F.col("of"), "left").groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"),
-        F.max("n_tokens").alias("n_tokens"),
-        total("n_known", "known"),
-        total("base", "counted"),
-        total("score", "value"),
-    )
+    part_bits = max(4, (tree.tokens >> 22).bit_length())
+    asked = _look_up(docs, tree.parts.where(frequent), others, bitmap_bits(tree.tokens), part_bits)
+    texts = _answered(asked, others, part_bits)
     size = F.col("n_tokens") * tree.log_size
     return texts.select(
         "doc_id",
