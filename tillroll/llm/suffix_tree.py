@@ -398,7 +398,7 @@ def _answered(asked: DataFrame, others: DataFrame, part_bits: int) -> DataFrame:
         texts = asked.filter(asked.column("keys").is_null())
         keys, at = np.unique(_short(tree.column("key").to_numpy().view(np.uint64), part_bits), return_inverse=True)
         known, own, rest = (np.bincount(at, tree.column(c).to_numpy(), len(keys)) for c in ("known", "own", "rest"))
-        counted = np.bincount(at, tree.column("known").to_numpy() * tree.column("own").to_numpy(), len(keys))
+        counts = np.bincount(at, tree.column("known").to_numpy() * tree.column("n").to_numpy(), len(keys))
         rows = asked.filter(asked.column("keys").is_valid()).select(["pack", "keys", "texts", "times"])
         found = {c: [] for c in ("pack", "texts", "scores", "words")}
         for pack, *packed in zip(*(c.to_pylist() for c in rows.columns), strict=True):
@@ -409,12 +409,14 @@ def _answered(asked: DataFrame, others: DataFrame, part_bits: int) -> DataFrame:
             at, text, times = at[hit], text[hit], times[hit]
             scores = np.bincount(text, times * (own + rest)[at])
             whose = np.flatnonzero(np.bincount(text))
+            # Words are sent by their counts, which take a byte or so, not by the logarithms of these.
             words = np.flatnonzero(known[at])
-            said = np.stack([text[words], times[words], counted[at[words]]]).astype(np.float64)
+            words = words[np.argsort(text[words], kind="stable")]
+            said = np.concatenate([_steps(text[words]), times[words], counts[at[words]].astype(np.uint32)])
             found["pack"].append(pack)
             found["texts"].append(_packed(_steps(whose.astype(np.uint32))))
             found["scores"].append(_packed(scores[whose]))
-            found["words"].append(_packed(said.reshape(-1)))
+            found["words"].append(_packed(said))
         return pa.concat_tables([texts, _table(texts.column_names, found, len(found["pack"]), texts.schema)]).select(ANSWERED)
 
     def total(pack: pa.Table) -> pa.Table:
@@ -422,14 +424,14 @@ def _answered(asked: DataFrame, others: DataFrame, part_bits: int) -> DataFrame:
         n_known, base, score = (texts.column(c).to_numpy().copy() for c in SCORED[1:])
         said = pack.filter(pack.column("texts").is_valid()).select(["texts", "scores", "words"])
         for packed in zip(*(c.to_pylist() for c in said.columns), strict=True):
-            steps, scores, words = map(_unpacked, packed, (np.uint32, np.float64, np.float64))
+            steps, scores, words = map(_unpacked, packed, (np.uint32, np.float64, np.uint32))
             score[np.cumsum(steps)] += scores
-            text, times, counted = words.reshape(3, -1)
-            n_known += np.bincount(text.astype(np.int64), times, len(n_known))
-            base += np.bincount(text.astype(np.int64), times * counted, len(base))
+            steps, times, counts = words.reshape(3, -1)
+            n_known += np.bincount(np.cumsum(steps), times, len(n_known))
+            base += np.bincount(np.cumsum(steps), times * np.log10(counts + 1.0), len(base))
         return pa.table([texts.column("doc_id"), texts.column("n_tokens"), *map(pa.array, (n_known, base, score))], names=["doc_id", *SCORED])
 
-    tree = others.select(F.shiftrightunsigned("key", 64 - part_bits).alias("part"), "key", "known", "own", "rest")
+    tree = others.select(F.shiftrightunsigned("key", 64 - part_bits).alias("part"), "key", "n", "known", "own", "rest")
     answers = asked.groupBy("part").cogroup(tree.groupBy("part")).applyInArrow(answer, asked.select(*ANSWERED).schema)
     return answers.groupBy("pack").applyInArrow(total, asked.select("doc_id", *SCORED).schema)
 
