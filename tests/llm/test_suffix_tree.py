@@ -139,7 +139,8 @@ def test_rare_words_directly_before_predict_what_follows_in_a_corpus_of_any_size
     assert tree.rows.where(f"key = {pair} and own > 3").count() == 1
 
 
-def test_sequences_to_look_up_are_sent_together(spark):
+def test_sequences_to_look_up_are_sent_together(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "FREQUENT_SHARE", 0.01)
     rng = random.Random(8)
     texts = [" ".join(f"w{rng.randrange(5_000)}" for _ in range(500)) for _ in range(200)]
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").coalesce(1)
