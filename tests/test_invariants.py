@@ -138,7 +138,7 @@ def test_every_job_is_checked():
     per_module = defaultdict(int)
     for name in JOBS:
         per_module[name.split(".")[0]] += 1
-    assert per_module == {"loyalty": 18, "delivery": 37, "subscriptions": 20, "ledger": 30, "retail": 19}
+    assert per_module == {"loyalty": 18, "delivery": 38, "subscriptions": 21, "ledger": 30, "retail": 20}
 
 
 @pytest.mark.parametrize(
